@@ -24,7 +24,7 @@ NO_TS_MONTH = dt.date(1, 1, 1)
 
 
 def _month_key(ts: Column) -> Column:
-    return F.coalesce(F.trunc(ts.cast("date"), "MM"), F.lit(NO_TS_MONTH))
+    return F.coalesce(F.trunc(ts.cast("date"), "MM"), F.lit(NO_TS_MONTH.isoformat()).cast("date"))
 
 
 def asc_order() -> list[Column]:
