@@ -136,7 +136,11 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
     recomputed pairs through a broadcast join on record_id. All remaining
     rows, including bars without a catalogued series, pass through untouched.
     """
-    modes = bounded_broadcast(refresh_modes(series))
+    return apply_refresh(bars, bounded_broadcast(refresh_modes(series)))
+
+
+def apply_refresh(bars: DataFrame, modes: DataFrame) -> DataFrame:
+    """Bars with changes refreshed per ``modes`` (series_id, mode 'full' or 'recent')."""
     defined = F.col("close_change").isNotNull() & F.col("close_change_pct").isNotNull()
     full_src = (bars.join(modes.where(F.col("mode") == "full").select("series_id"), "series_id", "left_semi")
                 .withColumnRenamed("close_change", "_old_cc")
