@@ -153,11 +153,12 @@ def apply_refresh(bars: DataFrame, modes: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
     recent_ids = modes.where(F.col("mode") == "recent").select("series_id")
-    updates = bounded_broadcast(
-        _recent_changes(bars, modes).select(
-            "record_id", F.col("close_change").alias("_new_cc"), F.col("close_change_pct").alias("_new_ccp"),
-            F.lit(True).alias("_hit")),
-        max_rows=REFRESH_WRITE * DIMENSION_ROWS)
+    # At most ten rows per series: checkpointed once (cutting the lineage to the bar scan) so the
+    # size check and the join read the same small result instead of recomputing the tails.
+    tails = _recent_changes(bars, modes).select(
+        "record_id", F.col("close_change").alias("_new_cc"), F.col("close_change_pct").alias("_new_ccp"),
+        F.lit(True).alias("_hit")).checkpoint(eager=True)
+    updates = bounded_broadcast(tails, max_rows=REFRESH_WRITE * DIMENSION_ROWS)
     recent_out = (bars.join(recent_ids, "series_id", "left_semi")
                   .join(updates, "record_id", "left")
                   .withColumn("close_change", F.when(F.col("_hit"), F.col("_new_cc")).otherwise(F.col("close_change")))

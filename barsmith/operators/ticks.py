@@ -33,11 +33,13 @@ def series_intervals(series: DataFrame, fixed_code: str | None = None) -> DataFr
 def priced_ticks(ticks: DataFrame, series: DataFrame, fixed_code: str | None = None) -> DataFrame:
     """Catalogued, priced, de-duplicated ticks with their bar start ``bucket``."""
     codes = bounded_broadcast(series_intervals(series, fixed_code))
+    # The bucket is computed before de-duplication so that only fixed-width columns are shuffled.
     return (ticks.where(F.col("price").isNotNull())
             .select("series_id", "tick_id", "ts", "price", "size")
             .join(codes, "series_id")
-            .dropDuplicates(["tick_id"])
-            .withColumn("bucket", bucket_start(F.col("ts"), F.col("_code"))))
+            .select("series_id", "tick_id", "ts", "price", "size",
+                    bucket_start(F.col("ts"), F.col("_code")).alias("bucket"))
+            .dropDuplicates(["tick_id"]))
 
 
 def aggregate_bars(ticks: DataFrame) -> DataFrame:
