@@ -91,11 +91,13 @@ def bars_ordered(bars: DataFrame) -> DataFrame:
     The offsets come from one count per series.
     """
     counts = _keyed(bars).groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per series: a single ordered window over it stays small.
+    # One row per series: a single ordered window over it stays small. Checkpointed so the size
+    # check and the join read the offsets instead of counting the bars twice.
     offsets = counts.select(
         "series_id",
         F.coalesce(F.sum("_n").over(Window.orderBy("series_id")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    ).checkpoint(eager=True)
     ordered = with_series_order(bars)
     return (ordered.join(bounded_broadcast(offsets), "series_id")
             .select("record_id", "series_id", "ts", "close",

@@ -64,7 +64,8 @@ def attach_fx(rows: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID
     Rows of the excluded (rate) series keep NULL rate columns; a date with two
     rate bars doubles the row.
     """
-    fx = bounded_broadcast(fx_rates(bars, fx_series_id), DIMENSION_ROWS)
+    # Materialized once: the size check and the join then read the rate bars, not the bar table.
+    fx = bounded_broadcast(fx_rates(bars, fx_series_id).checkpoint(eager=True), DIMENSION_ROWS)
     cond = ((calendar_date(F.col("ts")) == F.col("_fx_date"))
             & ~F.col("series_id").isin(*excluded_ids))
     return rows.join(fx, cond, "left").drop("_fx_date")
@@ -134,8 +135,11 @@ def daily_close_report(series: DataFrame, ticks: DataFrame, fx_series_id: int =
     previous-day window per series is bounded by the length of the calendar,
     not by the number of trades.
     """
+    # One row per series and day, far smaller than the ticks: checkpointed once so the rate side's
+    # size check and the final plan read it instead of aggregating the ticks twice.
     daily = (bars_from_ticks(ticks, series, fixed_code="Day")
-             .select("series_id", F.col("ts").cast("date").alias("day"), "close"))
+             .select("series_id", F.col("ts").cast("date").alias("day"), "close")
+             .checkpoint(eager=True))
     prev = F.lag("close").over(Window.partitionBy("series_id").orderBy("day"))
     change, pct = change_pair(F.col("close"), prev)
     daily = daily.select("series_id", "day", "close", change.alias("close_change"),

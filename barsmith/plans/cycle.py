@@ -98,4 +98,6 @@ def tick_bars_load(spark: SparkSession, ticks: DataFrame, series: DataFrame, bar
     built = bars_from_ticks(ticks, series)
     for c in CHANGE_COLUMNS:
         built = built.withColumn(c, F.lit(None).cast("double"))
+    # Written first: the upsert's size check and merge then read the built bars, not the ticks.
+    built = write_and_reload(built, f"{out_path}-batch")
     return write_and_reload(bars_upsert(bars, built, run_ts), out_path, "bars")
