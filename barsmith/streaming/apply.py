@@ -56,7 +56,7 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
         return bars
     nxt = version + 1
     series = read_path(spark, load.version_path("series", version), "series") if version else base_series
-    new_rows = spark.read.schema(staged_schema).parquet(*pending)
+    new_rows = load.staged_files(staged_schema, pending)
     batch = write_and_reload(batch_of(new_rows, load.staged_table(staged_schema)),
                              load.version_path("batch", nxt))
     upserted = write_and_reload(bars_upsert(bars, batch, run_ts), load.version_path("upserted", nxt), "bars")

@@ -32,6 +32,8 @@ STAGED_FEED = StructType(
     [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
     + [StructField(c, DoubleType()) for c in PRICE_COLUMNS]
     + [StructField("fetched_at", TimestampNTZType()), StructField("seq", LongType())])
+# Largest set of touched bar keys joined to the staging table with a broadcast.
+KEY_BROADCAST_ROWS = 5_000_000
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
@@ -46,8 +48,13 @@ def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
 
 
 def latest_feed_versions(new_rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Collapsed batch: per touched (series_id, ts), the latest staged version by (fetched_at, seq)."""
-    keys = new_rows.select("series_id", "ts").distinct()
+    """Collapsed batch: per touched (series_id, ts), the latest staged version by (fetched_at, seq).
+
+    The touched keys are checkpointed and broadcast after a bounded size
+    check, so the staged history is filtered map-side while it is scanned.
+    """
+    keys = bounded_broadcast(new_rows.select("series_id", "ts").distinct().checkpoint(eager=True),
+                             KEY_BROADCAST_ROWS)
     w = Window.partitionBy("series_id", "ts").orderBy(F.col("fetched_at").desc(), F.col("seq").desc())
     latest = (staged.join(keys, ["series_id", "ts"], "left_semi")
               .withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1))

@@ -55,10 +55,16 @@ class StagedLoad:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:06d}"
 
-    def stage(self, stream: DataFrame, name: str) -> None:
-        """Stage every landed file not yet staged, then stop (``availableNow``)."""
-        query = (stream.writeStream.format("parquet")
-                 .queryName(name)
+    def stage(self, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Stage every landed file not yet staged, then stop (``availableNow``).
+
+        ``partition_by`` names staging partition columns (for example the bar's
+        day), so that an apply reads only the partitions it touches.
+        """
+        writer = stream.writeStream.format("parquet").queryName(name)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        query = (writer
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True)
                  .start(self.staged))
@@ -71,6 +77,10 @@ class StagedLoad:
         except AnalysisException:
             return None
 
+    def staged_files(self, schema: StructType, files: list[str]) -> DataFrame:
+        """Rows of some staged files, partition columns included."""
+        return self.spark.read.schema(schema).option("basePath", self.staged).parquet(*files)
+
     def _progress(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)

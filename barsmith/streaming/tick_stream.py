@@ -29,6 +29,8 @@ STAGED_TICKS = StructType([
     StructField("series_id", LongType()), StructField("tick_id", LongType()),
     StructField("ts", TimestampNTZType()), StructField("price", DoubleType()),
     StructField("size", DoubleType()), StructField("bucket", TimestampNTZType())])
+# Largest set of touched bars joined to the staging table with a broadcast.
+KEY_BROADCAST_ROWS = 5_000_000
 
 
 def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
@@ -46,14 +48,16 @@ def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
 
 def apply_ticks(load: StagedLoad) -> DataFrame | None:
     """Rebuild the buckets touched by pending staged files; returns the current bar table."""
-    spark = load.spark
     version, current = load.current()
-    table = spark.read.parquet(current) if current else None
+    table = load.spark.read.parquet(current) if current else None
     pending = load.pending_files(STAGED_TICKS)
     if not pending:
         return table
-    keys = (spark.read.schema(STAGED_TICKS).parquet(*pending)
-            .select("series_id", "bucket").distinct())
+    # Touched bars, checkpointed and broadcast after a bounded size check, so the staged history
+    # is filtered map-side while it is scanned.
+    keys = bounded_broadcast(load.staged_files(STAGED_TICKS, pending)
+                             .select("series_id", "bucket").distinct().checkpoint(eager=True),
+                             KEY_BROADCAST_ROWS)
     staged = load.staged_table(STAGED_TICKS)
     rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket"], "left_semi")
                              .dropDuplicates(["tick_id"]))
