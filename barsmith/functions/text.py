@@ -56,8 +56,7 @@ def parse_date_label(label: Column) -> Column:
 
 
 def _tooltip_value(tooltip: Column, group: int) -> Column:
-    raw = F.regexp_extract(tooltip, TOOLTIP_PATTERN, group)
-    return F.regexp_replace(raw, "[+,]", "").cast("double")
+    return clean_number(F.regexp_extract(tooltip, TOOLTIP_PATTERN, group))
 
 
 def parse_tooltip(tooltip: Column) -> dict[str, Column]:
