@@ -139,9 +139,14 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars after merging the fetched batch, written as a new bars table."""
+    """Bars after merging the fetched batch, written as a new bars table.
+
+    The accepted batch and the rows each series submitted (its load count)
+    are written beside it.
+    """
     bars, bar_batch = _t(spark, tables_dir, "bars", "bar_batch")
-    batch = upsert.batch_normalize(bar_batch)
+    batch = write_and_reload(upsert.batch_normalize(bar_batch), new_table_path(spark, "bar_batch"))
+    write_and_reload(upsert.load_counts(batch), new_table_path(spark, "load_counts"))
     merged = upsert.bars_upsert(bars, upsert.batch_collapse(batch))
     return write_and_reload(merged, new_table_path(spark, "bars"), "bars")
 
