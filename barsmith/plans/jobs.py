@@ -75,30 +75,37 @@ def mark_success(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_row_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' bars numbered oldest-first and newest-first."""
     return changes.bar_row_number(*_t(spark, tables_dir, "bars"))
 
 
 def prev_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bar with the close of the bar before it in its series, whatever the gap."""
     return changes.prev_close(*_t(spark, tables_dir, "bars"))
 
 
 def close_change_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change and percentage change of every bar against its predecessor, 6 decimals."""
     return changes.close_change_values(*_t(spark, tables_dir, "bars"))
 
 
 def close_change_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes over each series' whole history where both values are defined."""
     return changes.close_change_full(*_t(spark, tables_dir, "bars"))
 
 
 def close_change_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of each series' ten newest bars, read among its eleven newest."""
     return changes.close_change_recent(*_t(spark, tables_dir, "bars"))
 
 
 def refresh_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven newest bars of each series, the window an incremental refresh reads."""
     return changes.refresh_tail(*_t(spark, tables_dir, "bars"))
 
 
 def changes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run's change updates: full history for never-loaded series, ten newest otherwise."""
     return changes.changes_refresh(*_t(spark, tables_dir, "series", "bars"))
 
 
@@ -109,10 +116,12 @@ def changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars of the series that are active in the catalog."""
     return changes.series_semi_join(*_t(spark, tables_dir, "series", "bars"))
 
 
 def bars_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars in series-then-time order with their position."""
     return changes.bars_ordered(*_t(spark, tables_dir, "bars"))
 
 
@@ -127,14 +136,17 @@ def batch_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched batch rows the width and time checks drop, with the reason."""
     return upsert.batch_rejects(*_t(spark, tables_dir, "bar_batch"))
 
 
 def batch_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated bar times in a fetched batch resolved: last prices, first change values."""
     return upsert.batch_collapse(upsert.batch_normalize(*_t(spark, tables_dir, "bar_batch")))
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each series submits to the upsert, as its run log reports them."""
     return upsert.load_counts(upsert.batch_normalize(*_t(spark, tables_dir, "bar_batch")))
 
 
@@ -155,27 +167,33 @@ def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bars_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OHLCV bars built from trades at each series' own interval."""
     return ticks.bars_from_ticks(*_t(spark, tables_dir, "ticks", "series"))
 
 
 def tick_bars_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars built from ticks upserted into the stored bars; written as a new bars table."""
     t, series, bars = _t(spark, tables_dir, "ticks", "series", "bars")
     return cycle.tick_bars_load(spark, t, series, bars, new_table_path(spark, "bars"))
 
 
 def daily_close_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog series' daily close from ticks, day-on-day change and value in baht."""
     return report.daily_close_report(*_t(spark, tables_dir, "series", "ticks"))
 
 
 def series_bars_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog series with each of its bars; series without bars appear once."""
     return report.series_bars_join(*_t(spark, tables_dir, "series", "bars"))
 
 
 def fx_rate_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalog-bar row with the rate series' close of the same calendar date."""
     return report.fx_rate_join(*_t(spark, tables_dir, "series", "bars"))
 
 
 def calendar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar date and first day of the month of every bar."""
     return report.calendar_keys(*_t(spark, tables_dir, "bars"))
 
 
@@ -188,6 +206,7 @@ def price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active series' log lines for one run, from its delivery attempts."""
     return runlog.run_outcomes(*_t(spark, tables_dir, "series", "attempts"))
 
 
@@ -205,42 +224,52 @@ def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_latest_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed series' newest landed bars, as many as its load depth allows."""
     return feed.feed_latest_n(*_t(spark, tables_dir, "series", "feed_bars"))
 
 
 def ohlcv_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed typed: bar time plus five doubles, non-finite values as NULL."""
     return feed.ohlcv_cast(*_t(spark, tables_dir, "feed_bars"))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar batch of all feed-routed active series."""
     return feed.feed_ingest(*_t(spark, tables_dir, "series", "feed_bars"))
 
 
 def chart_latest_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart positions each chart series reads: all at a first load, the last ten otherwise."""
     return chart.chart_latest_n(*_t(spark, tables_dir, "series", "chart_points"))
 
 
 def parse_date_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chart point's date label read into a date."""
     return chart.parse_date_labels(*_t(spark, tables_dir, "chart_points"))
 
 
 def parse_tooltips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close from each chart point's tooltip, all four or none."""
     return chart.parse_tooltips(*_t(spark, tables_dir, "chart_points"))
 
 
 def points_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart points that are drawn and whose date and tooltip both parse."""
     return chart.points_filter(*_t(spark, tables_dir, "chart_points"))
 
 
 def chart_point_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart points the filter drops, with the first failing reason."""
     return chart.chart_point_rejects(*_t(spark, tables_dir, "chart_points"))
 
 
 def chart_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar batch of all chart-routed active series, volume left empty."""
     return chart.chart_ingest(*_t(spark, tables_dir, "series", "chart_points"))
 
 
 def multi_source_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every active series' adapter batch combined into one bar batch."""
     series, feed_bars, chart_points = _t(spark, tables_dir, "series", "feed_bars", "chart_points")
     return adapters.multi_source_ingest(series, {"feed_bars": feed_bars, "chart_points": chart_points})
 
@@ -255,6 +284,7 @@ def chart_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_cycle_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars table after one batch load run from the feed and chart sources."""
     series, bars, feed_bars, chart_points = _t(spark, tables_dir, "series", "bars", "feed_bars", "chart_points")
     return cycle.ingest_cycle_bars(spark, series, bars, feed_bars, chart_points,
                                    new_table_path(spark, "ingest_cycle"))
