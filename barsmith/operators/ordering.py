@@ -28,10 +28,12 @@ def _month_key(ts: Column) -> Column:
 
 
 def asc_order() -> list[Column]:
+    """Oldest first: ts ascending with NULL ts first, then record_id."""
     return [F.col("ts").asc_nulls_first(), F.col("record_id").asc_nulls_first()]
 
 
 def desc_order() -> list[Column]:
+    """Newest first: the reverse of ``asc_order``."""
     return [F.col("ts").desc_nulls_last(), F.col("record_id").desc_nulls_last()]
 
 

@@ -32,6 +32,7 @@ OUTCOME_COLUMNS = ["series_id", "line", "status", "message"]
 
 
 def unknown_source_message(source) -> F.Column:
+    """The FAILED line of a series whose source has no adapter."""
     return F.format_string("Unknown DHC_Source '%s' — no fetcher registered", source)
 
 

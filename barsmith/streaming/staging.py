@@ -42,17 +42,21 @@ class StagedLoad:
 
     @property
     def checkpoint(self) -> str:
+        """The staging stream's checkpoint folder."""
         return f"{self.root}/checkpoint"
 
     @property
     def staged(self) -> str:
+        """The staging table written by the file sink."""
         return f"{self.root}/staged"
 
     @property
     def progress(self) -> str:
+        """The table of staged files each version has absorbed."""
         return f"{self.root}/progress"
 
     def version_path(self, table: str, version: int) -> str:
+        """Folder of ``table`` as written by apply ``version``."""
         return f"{self.root}/{table}/v{version:06d}"
 
     def stage(self, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
