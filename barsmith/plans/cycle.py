@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators.catalog import DEFAULT_RUN_TS, mark_success
-from barsmith.operators.changes import changes_apply
+from barsmith.operators.changes import REFRESH_READ, apply_refresh, changes_apply, refresh_modes
+from barsmith.operators.joins import bounded_broadcast
+from barsmith.operators.ordering import desc_order, top_n_per_series
 from barsmith.operators.runlog import append_run_log, run_log_rows, run_outcomes
 from barsmith.operators.ticks import bars_from_ticks
 from barsmith.operators.upsert import batch_collapse, bars_upsert, load_counts
 from barsmith.schemas import CHANGE_COLUMNS
 from barsmith.sources.adapters import multi_source_ingest
+from barsmith.sources.bar_store import MonthlyBarStore, month_of
 from barsmith.sources.tables import write_and_reload
 
 
@@ -74,6 +77,15 @@ def ingest_run(spark: SparkSession, series: DataFrame, bars: DataFrame, landed:
     batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
     new_bars = write_and_reload(refreshed_bars(series, bars, batch, out_root, run_ts),
                                 f"{out_root}/bars", "bars")
+    new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
+                                               existing_log, run_log_path)
+    return RunResult(new_bars, new_series, log, f"{out_root}/bars", f"{out_root}/series", log_path)
+
+
+def _stamp_and_log(series: DataFrame, batch: DataFrame, out_root: str, attempts: DataFrame | None,
+                   run_ts: dt.datetime, existing_log: DataFrame | None,
+                   run_log_path: str | None) -> tuple[DataFrame, DataFrame, str]:
+    """Catalog stamp and run log of a run whose bars are already written."""
     if attempts is None:
         attempts = attempts_from_counts(load_counts(batch))
     outcomes = write_and_reload(run_outcomes(series, attempts), f"{out_root}/outcomes")
@@ -81,7 +93,45 @@ def ingest_run(spark: SparkSession, series: DataFrame, bars: DataFrame, landed:
     new_series = write_and_reload(mark_success(series, succeeded, run_ts), f"{out_root}/series", "series")
     log_path = run_log_path or f"{out_root}/run_log"
     log = append_run_log(run_log_rows(outcomes, run_ts), existing_log, log_path)
-    return RunResult(new_bars, new_series, log, f"{out_root}/bars", f"{out_root}/series", log_path)
+    return new_series, log, log_path
+
+
+def touched_months(bars: DataFrame, collapsed: DataFrame, modes: DataFrame) -> list[dt.date]:
+    """Months a run rewrites: months of batch bars, of never-loaded series' bars, and of the
+    eleven newest bars of every other refreshed series (the refresh never reaches further).
+
+    One entry per calendar month, so the list is small whatever the data size.
+    """
+    full_ids = modes.where(F.col("mode") == F.lit("full")).select("series_id")
+    recent_ids = modes.where(F.col("mode") == F.lit("recent")).select("series_id")
+    tails = top_n_per_series(bars.join(recent_ids, "series_id", "left_semi")
+                             .select("record_id", "series_id", "ts"), REFRESH_READ, desc_order())
+    months = (collapsed.select(month_of(F.col("ts")).alias("m"))
+              .unionByName(bars.join(full_ids, "series_id", "left_semi").select(month_of(F.col("ts")).alias("m")))
+              .unionByName(tails.select(month_of(F.col("ts")).alias("m")))
+              .distinct())
+    return sorted(r["m"] for r in months.collect())
+
+
+def ingest_run_into_store(spark: SparkSession, series: DataFrame, store: MonthlyBarStore,
+                          landed: dict[str, DataFrame], out_root: str, attempts: DataFrame | None = None,
+                          run_ts: dt.datetime = DEFAULT_RUN_TS, existing_log: DataFrame | None = None,
+                          run_log_path: str | None = None) -> RunResult:
+    """One whole load run against a month-partitioned bar store.
+
+    Gives the same bars as ``ingest_run`` but reads and rewrites only the
+    months the run touches; all other months keep their files.
+    """
+    batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
+    collapsed = write_and_reload(batch_collapse(batch), f"{out_root}/collapsed")
+    modes = bounded_broadcast(refresh_modes(series))
+    months = touched_months(store.read(), collapsed, modes)
+    upserted = write_and_reload(bars_upsert(store.read(months), collapsed, run_ts),
+                                f"{out_root}/upserted", "bars")
+    store.replace_months(apply_refresh(upserted, modes), months, out_root)
+    new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
+                                               existing_log, run_log_path)
+    return RunResult(store.read(), new_series, log, store.path, f"{out_root}/series", log_path)
 
 
 def ingest_cycle_bars(spark: SparkSession, series: DataFrame, bars: DataFrame, feed_bars: DataFrame,

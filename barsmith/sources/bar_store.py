@@ -1,0 +1,68 @@
+"""A bar table partitioned by month, rewritten only where a run touches it.
+
+A load run changes few bars: the newest ones of each series, plus whole
+histories of series loaded for the first time. Rewriting the entire bar table
+for that is the dominant cost once the table is large. ``MonthlyBarStore``
+keeps the bars as Parquet partitioned by the month of ``ts`` (bars without
+``ts`` in a partition of their own), reads only the months a run needs
+(partition pruning) and replaces only those months: the new month contents
+are first written to a scratch folder, then swapped in with a dynamic
+partition overwrite, so the store is never read and overwritten by the same
+job. Untouched months keep their files.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from barsmith.schemas import BAR_COLUMNS, BARS
+
+MONTH = "month"
+# Partition of bars without ts; older than every real month.
+NO_TS_MONTH = dt.date(1, 1, 1)
+STORE_SCHEMA = StructType(BARS.fields + [StructField(MONTH, DateType())])
+
+
+def month_of(ts: Column) -> Column:
+    """Partition month of a bar time."""
+    return F.coalesce(F.trunc(ts.cast("date"), "MM"), F.lit(NO_TS_MONTH.isoformat()).cast("date"))
+
+
+class MonthlyBarStore:
+    """Bars under ``path`` as Parquet partitioned by ``month``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def create(self, bars: DataFrame) -> None:
+        """Write ``bars`` as a new store (the path must not exist)."""
+        (bars.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(self.path))
+
+    def read(self, months: list[dt.date] | None = None) -> DataFrame:
+        """All bars, or only those of ``months`` (read by partition pruning)."""
+        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        if months is not None:
+            df = df.where(F.col(MONTH).isin(months))
+        return df.select(*BAR_COLUMNS)
+
+    def replace_months(self, rows: DataFrame, months: list[dt.date], scratch_root: str) -> None:
+        """Make ``rows`` the whole content of ``months``; other months are left as they are.
+
+        Every row must fall in one of ``months``. A month of ``months`` with no
+        row keeps its old files (bars are never deleted, so this cannot happen
+        for a month that had bars).
+        """
+        scratch = f"{scratch_root.rstrip('/')}/store-{uuid.uuid4().hex}"
+        (rows.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
+         .where(F.col(MONTH).isin(months))
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(scratch))
+        (self.spark.read.schema(STORE_SCHEMA).parquet(scratch)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(self.path))

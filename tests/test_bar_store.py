@@ -1,0 +1,25 @@
+"""A run against the month-partitioned store gives the same bars as a full rewrite."""
+
+import uuid
+
+from barsmith.plans import cycle
+from barsmith.sources.bar_store import MonthlyBarStore
+from barsmith.sources.tables import read_table, shared_root
+
+
+def test_store_run_equals_full_run(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    series, bars, feed, points = (read_table(spark, tables, n)
+                                  for n in ("series", "bars", "feed_bars", "chart_points"))
+    landed = {"feed_bars": feed, "chart_points": points}
+    root = f"{shared_root(spark)}/test-store-{uuid.uuid4().hex}"
+    full = cycle.ingest_run(spark, series, bars, landed, f"{root}/full")
+    store = MonthlyBarStore(spark, f"{root}/store")
+    store.create(bars)
+    before = {r.input_file for r in store.read().selectExpr("input_file_name() AS input_file").collect()}
+    result = cycle.ingest_run_into_store(spark, series, store, landed, f"{root}/run")
+    assert sorted(map(tuple, result.bars.collect())) == sorted(map(tuple, full.bars.collect()))
+    assert sorted(map(tuple, result.series.collect())) == sorted(map(tuple, full.series.collect()))
+    after = {r.input_file for r in store.read().selectExpr("input_file_name() AS input_file").collect()}
+    # Untouched months keep their files.
+    assert before & after
