@@ -102,11 +102,12 @@ def series_register(series: DataFrame, feed_bars: DataFrame,
              .agg(F.min(F.struct(*NATURAL_KEY)).alias("_req"))
              .join(known, keys, "left_anti")
              .select("_req.*"))
-    base = series.agg(F.coalesce(F.max("series_id"), F.lit(0)).alias("_base"))
+    # The largest catalog id is one number; new ids continue from it.
+    base = series.agg(F.max("series_id")).first()[0] or 0
     # The new keys are catalog-sized, so numbering them in one ordered window is cheap.
     order = Window.orderBy(*[F.col(c) for c in NATURAL_KEY])
-    return (first.crossJoin(base)
-            .select((F.col("_base") + F.row_number().over(order)).cast("long").alias("series_id"),
+    return (first
+            .select((F.lit(base) + F.row_number().over(order)).cast("long").alias("series_id"),
                     F.col("symbol").alias("name"),
                     *NATURAL_KEY,
                     F.lit(True).alias("is_active"),
