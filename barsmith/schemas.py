@@ -1,7 +1,7 @@
 """Declared schemas of the stored tables and the landed inputs.
 
 Every reader in the library passes one of these to ``spark.read.schema``, so a
-scan never infers types and a file that drifts from the contract fails loudly
+scan never infers types and a file that drifts from its declared types fails loudly
 instead of silently changing a column type.
 """
 

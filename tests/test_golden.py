@@ -14,6 +14,7 @@ D = dt.datetime
 
 
 def series_rows(spark):
+    # A made-up catalog for the tests: symbols and dates are invented, not market data.
     cols = [f.name for f in SERIES.fields]
     base = dict.fromkeys(cols)
 
@@ -185,6 +186,7 @@ def test_chart_text_parsing(spark):
 
 
 def test_chart_depth_counts_bad_points(spark):
+    # Made-up captures for the test; point 5 is hidden and point 9 is deliberately corrupted.
     def capture(symbol):
         return [(f"https://charts.example.test/{symbol}", "1d", i, i != 5, f"Jan {i + 1:02d} 2024",
                  "bad" if i == 9 else f"Open: {i} High: {i} Low: {i} Close: {i}") for i in range(12)]
@@ -222,6 +224,7 @@ def test_run_outcomes(spark):
 
 
 def test_bars_from_ticks_dedup_late_and_buckets(spark):
+    # Made-up trades for the test, with a repeated delivery, a late tick and an unpriced one.
     series = series_rows(spark)
     ticks = spark.createDataFrame([
         (4, 1, D(2024, 1, 3, 9, 10), 10.0, 1.0), (4, 2, D(2024, 1, 3, 9, 50), 12.0, 2.0),
