@@ -59,12 +59,13 @@ def feed_latest_n(series: DataFrame, feed_bars: DataFrame, initial_depth: int =
                   incremental_depth: int = INCREMENTAL_DEPTH) -> DataFrame:
     """Each feed-routed series' newest bars from the landed feed; rn 1 is the newest."""
     plan = feed_plan(series, initial_depth, incremental_depth)
-    versions = latest_versions(match_feed(plan, feed_bars))
     cols = ["series_id", "datetime", "rn", *PRICE_COLUMNS]
     parts = []
+    # One branch per load mode, each with a literal depth so the newest-n cut can run map-side;
+    # the mode filter is applied to the broadcast plan, so each feed row is shuffled by one branch.
     for mode, depth in (("initial", initial_depth), ("incremental", incremental_depth)):
-        part = versions.where(F.col("mode") == F.lit(mode))
-        parts.append(top_n_per_series(part, depth, [F.col("datetime").desc()]).select(*cols))
+        versions = latest_versions(match_feed(plan.where(F.col("mode") == F.lit(mode)), feed_bars))
+        parts.append(top_n_per_series(versions, depth, [F.col("datetime").desc()]).select(*cols))
     return parts[0].unionByName(parts[1]).withColumn("rn", F.col("rn").cast("int"))
 
 
