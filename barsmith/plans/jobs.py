@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import catalog, changes, export, report, runlog, ticks, upsert
+from barsmith.operators import catalog, changes, export, monitoring, report, runlog, ticks, upsert
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
 from barsmith.sources.tables import new_table_path, read_path, read_table, write_and_reload
@@ -220,6 +220,19 @@ def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_path(spark, path, "run_log")
 
 
+# Monitoring
+
+
+def series_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog series: stored bar count, first and last bar time and days since the last bar."""
+    return monitoring.series_freshness(*_t(spark, tables_dir, "series", "bars"))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many series ended a run in each status, per source route."""
+    return monitoring.run_summary(*_t(spark, tables_dir, "series", "attempts"))
+
+
 # Sources
 
 
