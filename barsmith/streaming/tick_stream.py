@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from barsmith.functions.calendar import bucket_start
 from barsmith.operators.joins import bounded_broadcast
@@ -25,10 +25,15 @@ from barsmith.schemas import TICKS
 from barsmith.sources.tables import write_and_reload
 from barsmith.streaming.staging import StagedLoad
 
+# Staged ticks with their bar start, partitioned by the month of the bar start: trades arrive in
+# time order (late ones by minutes or hours), so each micro-batch writes to one or two months and an
+# apply reads only the months it touches.
 STAGED_TICKS = StructType([
     StructField("series_id", LongType()), StructField("tick_id", LongType()),
     StructField("ts", TimestampNTZType()), StructField("price", DoubleType()),
-    StructField("size", DoubleType()), StructField("bucket", TimestampNTZType())])
+    StructField("size", DoubleType()), StructField("bucket", TimestampNTZType()),
+    StructField("month", DateType())])
+STAGE_PARTITIONS = ["month"]
 # Largest set of touched bars joined to the staging table with a broadcast.
 KEY_BROADCAST_ROWS = 5_000_000
 
@@ -43,6 +48,7 @@ def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
     return (reader.parquet(landing_dir).where(F.col("price").isNotNull())
             .join(codes, "series_id")
             .withColumn("bucket", bucket_start(F.col("ts"), F.col("_code")))
+            .withColumn("month", F.trunc(F.col("bucket").cast("date"), "MM"))
             .select(*[f.name for f in STAGED_TICKS.fields]))
 
 
@@ -54,15 +60,17 @@ def apply_ticks(load: StagedLoad) -> DataFrame | None:
     if not pending:
         return table
     # Touched bars, checkpointed and broadcast after a bounded size check, so the staged history
-    # is filtered map-side while it is scanned.
+    # is filtered map-side while it is scanned; only the staged months they fall in are read
+    # (one list entry per calendar month).
     keys = bounded_broadcast(load.staged_files(STAGED_TICKS, pending)
-                             .select("series_id", "bucket").distinct().checkpoint(eager=True),
+                             .select("series_id", "bucket", "month").distinct().checkpoint(eager=True),
                              KEY_BROADCAST_ROWS)
-    staged = load.staged_table(STAGED_TICKS)
-    rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket"], "left_semi")
+    months = [r["month"] for r in keys.select("month").distinct().collect()]
+    staged = load.staged_table(STAGED_TICKS).where(F.col("month").isin(months))
+    rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket", "month"], "left_semi")
                              .dropDuplicates(["tick_id"]))
     if table is not None:
-        kept = table.join(keys.withColumnRenamed("bucket", "ts"), ["series_id", "ts"], "left_anti")
+        kept = table.join(keys.select("series_id", F.col("bucket").alias("ts")), ["series_id", "ts"], "left_anti")
         rebuilt = kept.select(*BAR_OUT).unionByName(rebuilt)
     path = load.version_path("tick_bars", version + 1)
     out = write_and_reload(rebuilt, path)
@@ -75,5 +83,5 @@ def run_tick_bars(spark: SparkSession, landing_dir: str, state_root: str, series
     """Stage landed tick files not yet staged, rebuild touched bars, return the bar table."""
     load = StagedLoad(spark, state_root)
     apply_ticks(load)
-    load.stage(tick_stream(spark, landing_dir, series, max_files_per_trigger), "tick_stage")
+    load.stage(tick_stream(spark, landing_dir, series, max_files_per_trigger), "tick_stage", STAGE_PARTITIONS)
     return apply_ticks(load)
