@@ -25,7 +25,7 @@ from barsmith.operators.upsert import bars_upsert
 from barsmith.sources.tables import read_path, write_and_reload
 from barsmith.streaming.staging import StagedLoad
 
-BatchBuilder = Callable[[DataFrame, DataFrame], DataFrame]
+BatchBuilder = Callable[[StagedLoad, DataFrame, "str | None", str], DataFrame]
 
 
 def stream_log_rows(counts: DataFrame, version: int, run_ts: dt.datetime) -> DataFrame:
@@ -44,28 +44,27 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
                   quarantine: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
     """Fold every pending staged file into bars; returns the current bars table.
 
-    ``batch_of(new_rows, staged_rows)`` turns the newly staged rows (and all
-    staged rows, for versions) into a collapsed batch keyed by (series_id, ts).
+    ``batch_of(load, new_rows, previous_state, state)`` turns the newly staged
+    rows into a collapsed batch keyed by (series_id, ts); it may read side
+    tables of the previous state folder and write its own into ``state``.
     Writes, in order: bars, catalog, run log, progress.
     """
     spark = load.spark
-    version, current = load.current()
-    bars = read_path(spark, current, "bars") if current else base_bars
+    version, previous = load.current()
+    bars = read_path(spark, f"{previous}/bars", "bars") if previous else base_bars
     pending = load.pending_files(staged_schema)
     if not pending:
         return bars
     nxt = version + 1
-    series = read_path(spark, load.version_path("series", version), "series") if version else base_series
+    state = load.new_state_path(nxt)
+    series = read_path(spark, f"{previous}/series", "series") if previous else base_series
     new_rows = load.staged_files(staged_schema, pending)
-    batch = write_and_reload(batch_of(new_rows, load.staged_table(staged_schema)),
-                             load.version_path("batch", nxt))
-    upserted = write_and_reload(bars_upsert(bars, batch, run_ts), load.version_path("upserted", nxt), "bars")
+    batch = write_and_reload(batch_of(load, new_rows, previous, state), f"{state}/batch")
+    upserted = write_and_reload(bars_upsert(bars, batch, run_ts), f"{state}/upserted", "bars")
     touched = bounded_broadcast(batch.select("series_id").distinct().withColumn("mode", F.lit("full")))
-    bars_path = load.version_path("bars", nxt)
-    new_bars = write_and_reload(apply_refresh(upserted, touched), bars_path, "bars")
+    new_bars = write_and_reload(apply_refresh(upserted, touched), f"{state}/bars", "bars")
     counts = batch.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    write_and_reload(mark_success(series, counts.select("series_id"), run_ts),
-                     load.version_path("series", nxt), "series")
+    write_and_reload(mark_success(series, counts.select("series_id"), run_ts), f"{state}/series", "series")
     log_path = f"{load.root}/run_log"
     try:
         existing = read_path(spark, log_path, "run_log")
@@ -73,6 +72,6 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
         existing = None
     append_run_log(stream_log_rows(counts, nxt, run_ts), existing, log_path)
     if quarantine is not None:
-        quarantine(new_rows, load.version_path("rejects", nxt))
-    load.commit(pending, nxt, bars_path)
+        quarantine(new_rows, f"{state}/rejects")
+    load.commit(pending, nxt, state)
     return new_bars

@@ -52,9 +52,9 @@ def capture_batch(series: DataFrame, base: str = DEFAULT_CHART_BASE):
     """Batch builder: good points of every newly staged capture as collapsed bar rows."""
     plan = bounded_broadcast(chart_plan(series, base).select("series_id", "url", "interval"))
 
-    def build(new_rows: DataFrame, staged: DataFrame) -> DataFrame:
-        captures = new_rows.select("url", "interval").distinct()
-        points = (staged.join(captures, ["url", "interval"], "left_semi")
+    def build(load: StagedLoad, new_rows: DataFrame, previous: str | None, state: str) -> DataFrame:
+        captures = bounded_broadcast(new_rows.select("url", "interval").distinct())
+        points = (load.staged_table(STAGED_POINTS).join(captures, ["url", "interval"], "left_semi")
                   .dropDuplicates(["url", "interval", "point_idx"])
                   .where(F.col("reason").isNull()))
         rows = points.join(plan, ["url", "interval"]).select(

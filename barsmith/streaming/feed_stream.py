@@ -6,8 +6,8 @@ and matched to every active feed-routed series with the same exact key; the
 catalog side is static and broadcast. Matched rows are staged.
 
 Apply side: for the (series, bar time) keys in newly staged files, the
-latest landed version over everything staged so far (by fetched_at, then
-seq) is upserted into the current bars, and every series that received rows
+latest landed version so far (by fetched_at, then seq; earlier applies keep a
+compact table of the versions they applied) is upserted into the current bars, and every series that received rows
 gets its close changes recomputed over its whole history. Series that
 received rows are stamped and get one log line; quiet series are untouched.
 There is no depth cut: a bar that arrives late is still loaded.
@@ -25,6 +25,7 @@ from barsmith.operators.catalog import DEFAULT_RUN_TS
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import CHANGE_COLUMNS, FEED_BARS, PRICE_COLUMNS
 from barsmith.sources.feed import feed_plan, ohlcv_cast
+from barsmith.sources.tables import write_and_reload
 from barsmith.streaming.apply import apply_pending
 from barsmith.streaming.staging import StagedLoad
 
@@ -47,19 +48,40 @@ def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
     return typed.join(plan, ["symbol", "exchange", "interval"]).select(*[f.name for f in STAGED_FEED.fields])
 
 
-def latest_feed_versions(new_rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Collapsed batch: per touched (series_id, ts), the latest staged version by (fetched_at, seq).
+VERSION_COLUMNS = ["series_id", "ts", "fetched_at", "seq"]
 
-    The touched keys are checkpointed and broadcast after a bounded size
-    check, so the staged history is filtered map-side while it is scanned.
+
+def latest_feed_versions(load: StagedLoad, new_rows: DataFrame, previous: str | None, state: str) -> DataFrame:
+    """Collapsed batch of an apply: per (series_id, ts) in the new rows, their latest version by
+    (fetched_at, seq), kept only where it is newer than the version applied before.
+
+    The versions applied so far are kept as a compact table, one row per bar
+    key, beside each bar version; an apply reads it map-side against the
+    broadcast set of touched keys and writes the updated table into ``state``.
+    This keeps the cost of an apply independent of how often bars were
+    re-landed in the past.
     """
-    keys = bounded_broadcast(new_rows.select("series_id", "ts").distinct().checkpoint(eager=True),
-                             KEY_BROADCAST_ROWS)
     w = Window.partitionBy("series_id", "ts").orderBy(F.col("fetched_at").desc(), F.col("seq").desc())
-    latest = (staged.join(keys, ["series_id", "ts"], "left_semi")
-              .withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1))
-    return latest.select("series_id", "ts", *PRICE_COLUMNS,
-                         *[F.lit(None).cast("double").alias(c) for c in CHANGE_COLUMNS])
+    newest = write_and_reload(new_rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
+                              .drop("_v"), f"{state}/feed_newest")
+    keys = bounded_broadcast(newest.select("series_id", "ts"), KEY_BROADCAST_ROWS)
+    if previous is None:
+        winners = newest
+        versions = newest.select(*VERSION_COLUMNS)
+    else:
+        applied = load.spark.read.parquet(f"{previous}/feed_versions")
+        before = applied.join(keys, ["series_id", "ts"], "left_semi").select(
+            "series_id", "ts", F.struct("fetched_at", "seq").alias("_before"))
+        winners = (newest.join(before, ["series_id", "ts"], "left")
+                   .where(F.col("_before").isNull() | (F.struct("fetched_at", "seq") > F.col("_before")))
+                   .drop("_before"))
+        winners = write_and_reload(winners, f"{state}/feed_winners")
+        won = bounded_broadcast(winners.select("series_id", "ts"), KEY_BROADCAST_ROWS)
+        versions = (applied.join(won, ["series_id", "ts"], "left_anti")
+                    .unionByName(winners.select(*VERSION_COLUMNS)))
+    versions.write.parquet(f"{state}/feed_versions")
+    return winners.select("series_id", "ts", *PRICE_COLUMNS,
+                          *[F.lit(None).cast("double").alias(c) for c in CHANGE_COLUMNS])
 
 
 def run_feed_load(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,

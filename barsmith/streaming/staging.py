@@ -6,9 +6,11 @@ sink's commit log give exactly-once staging: after a stop, a restart picks up
 exactly the landed files not yet staged, and a file is never staged twice.
 
 The apply step then folds staged files into the target table (bars, tick
-bars). It records which staged files each table version has absorbed in a
-small progress table, written only after the new version is complete, so a
-stop at any point is recovered by applying the still-pending files again.
+bars). Each apply attempt writes its tables into a fresh version folder and
+records which staged files that version has absorbed in a small progress
+table, written only after the version is complete, so a stop at any point is
+recovered by applying the still-pending files again into a new folder (an
+unfinished folder is simply never referenced).
 Every apply is idempotent (upserts by key, recomputations from all staged
 rows of the touched keys), which makes a repeated apply harmless and the end
 result equal to processing everything in one batch.
@@ -19,6 +21,7 @@ and the apply step is ordinary batch DataFrame code.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,7 @@ from pyspark.sql.utils import AnalysisException
 PROGRESS_SCHEMA = StructType([
     StructField("file", StringType()),
     StructField("version", IntegerType()),
-    StructField("table_path", StringType()),
+    StructField("state_path", StringType()),
 ])
 
 
@@ -55,9 +58,9 @@ class StagedLoad:
         """The table of staged files each version has absorbed."""
         return f"{self.root}/progress"
 
-    def version_path(self, table: str, version: int) -> str:
-        """Folder of ``table`` as written by apply ``version``."""
-        return f"{self.root}/{table}/v{version:06d}"
+    def new_state_path(self, version: int) -> str:
+        """A fresh folder for the tables of one apply attempt producing ``version``."""
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
 
     def stage(self, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Stage every landed file not yet staged, then stop (``availableNow``).
@@ -92,11 +95,11 @@ class StagedLoad:
             return None
 
     def current(self) -> tuple[int, str | None]:
-        """Latest committed version number and its table path (0 and None before the first)."""
+        """Latest committed version number and its state folder (0 and None before the first)."""
         progress = self._progress()
         if progress is None:
             return 0, None
-        row = progress.agg(F.max_by("table_path", "version").alias("p"), F.max("version").alias("v")).first()
+        row = progress.agg(F.max_by("state_path", "version").alias("p"), F.max("version").alias("v")).first()
         if row is None or row["v"] is None:
             return 0, None
         return int(row["v"]), row["p"]
@@ -113,7 +116,7 @@ class StagedLoad:
             files -= done
         return sorted(files)
 
-    def commit(self, files: list[str], version: int, table_path: str) -> None:
-        """Record that ``version`` at ``table_path`` has absorbed ``files``."""
-        rows = [(f, version, table_path) for f in files]
+    def commit(self, files: list[str], version: int, state_path: str) -> None:
+        """Record that ``version``, with its tables under ``state_path``, has absorbed ``files``."""
+        rows = [(f, version, state_path) for f in files]
         self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress)

@@ -54,8 +54,8 @@ def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
 
 def apply_ticks(load: StagedLoad) -> DataFrame | None:
     """Rebuild the buckets touched by pending staged files; returns the current bar table."""
-    version, current = load.current()
-    table = load.spark.read.parquet(current) if current else None
+    version, previous = load.current()
+    table = load.spark.read.parquet(f"{previous}/tick_bars") if previous else None
     pending = load.pending_files(STAGED_TICKS)
     if not pending:
         return table
@@ -72,9 +72,9 @@ def apply_ticks(load: StagedLoad) -> DataFrame | None:
     if table is not None:
         kept = table.join(keys.select("series_id", F.col("bucket").alias("ts")), ["series_id", "ts"], "left_anti")
         rebuilt = kept.select(*BAR_OUT).unionByName(rebuilt)
-    path = load.version_path("tick_bars", version + 1)
-    out = write_and_reload(rebuilt, path)
-    load.commit(pending, version + 1, path)
+    state = load.new_state_path(version + 1)
+    out = write_and_reload(rebuilt, f"{state}/tick_bars")
+    load.commit(pending, version + 1, state)
     return out
 
 
