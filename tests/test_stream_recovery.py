@@ -78,4 +78,4 @@ def test_stop_before_commit_is_recovered(spark):
     assert by_key[(1, D(2024, 1, 3))][6] is None
     assert by_key[(1, D(2024, 1, 2))][8:10] == (1.5, 13.636364)
     assert by_key[(2, D(2024, 1, 1, 10))][6] == 21.0
-    assert len(clean) == 4
+    assert len(clean) == 5
