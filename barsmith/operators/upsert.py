@@ -104,3 +104,19 @@ def bars_upsert(bars: DataFrame, collapsed: DataFrame,
                         "series_id", "ts", *PRICE_COLUMNS, *CHANGE_COLUMNS,
                         F.lit(run_ts).cast("timestamp_ntz").alias("created_at")))
     return stored.select(*BAR_COLUMNS).unionByName(inserted.select(*BAR_COLUMNS))
+
+
+def upsert_for_refresh(bars: DataFrame, collapsed: DataFrame, spill_path: str,
+                       run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """``bars_upsert`` prepared to be read several times by a change refresh.
+
+    With a batch small enough to broadcast, the merge is map-side work that
+    is cheaper to repeat than to write, so the plan is returned as is. A
+    larger batch merges through a shuffle join; that result is written to
+    ``spill_path`` once and read back.
+    """
+    merged = bars_upsert(bars, collapsed, run_ts)
+    if collapsed.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS:
+        return merged
+    merged.write.mode("errorifexists").parquet(spill_path)
+    return merged.sparkSession.read.schema(merged.schema).parquet(spill_path)

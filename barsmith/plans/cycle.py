@@ -6,9 +6,10 @@ bars, the catalog and its log rows, in this order, so a crash at any point
 leaves the previous state readable and a rerun reproduces the same result
 (ids are derived from keys, times from ``run_ts``).
 
-1. bars: upsert of the combined batch, written once (which cuts the lineage
-   before the refresh reads it several times), then the change refresh for all
-   active series with the modes of the catalog as it was before the run;
+1. bars: upsert of the combined batch (map-side when the batch is small, and
+   only then recomputed by each branch of the refresh; a large batch's merge is
+   written once), then the change refresh for all active series with the modes
+   of the catalog as it was before the run;
 2. catalog: ``last_success`` stamped for series whose delivery succeeded;
 3. run log: the run's lines appended, keyed so a rerun adds nothing.
 
@@ -30,7 +31,7 @@ from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ordering import desc_order, top_n_per_series
 from barsmith.operators.runlog import append_run_log, run_log_rows, run_outcomes
 from barsmith.operators.ticks import bars_from_ticks
-from barsmith.operators.upsert import batch_collapse, bars_upsert, load_counts
+from barsmith.operators.upsert import batch_collapse, bars_upsert, load_counts, upsert_for_refresh
 from barsmith.schemas import CHANGE_COLUMNS
 from barsmith.sources.adapters import multi_source_ingest
 from barsmith.sources.bar_store import MonthlyBarStore, month_of
@@ -59,9 +60,8 @@ def attempts_from_counts(counts: DataFrame) -> DataFrame:
 def refreshed_bars(series: DataFrame, bars: DataFrame, batch: DataFrame, work: str,
                    run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Bars after upserting ``batch`` and refreshing changes; the upsert is written under ``work``."""
-    upserted = write_and_reload(bars_upsert(bars, batch_collapse(batch), run_ts),
-                                f"{work}/upserted", "bars")
-    return changes_apply(series, upserted)
+    collapsed = write_and_reload(batch_collapse(batch), f"{work}/collapsed")
+    return changes_apply(series, upsert_for_refresh(bars, collapsed, f"{work}/upserted", run_ts))
 
 
 def ingest_run(spark: SparkSession, series: DataFrame, bars: DataFrame, landed: dict[str, DataFrame],
@@ -126,8 +126,7 @@ def ingest_run_into_store(spark: SparkSession, series: DataFrame, store: Monthly
     collapsed = write_and_reload(batch_collapse(batch), f"{out_root}/collapsed")
     modes = bounded_broadcast(refresh_modes(series))
     months = touched_months(store.read(), collapsed, modes)
-    upserted = write_and_reload(bars_upsert(store.read(months), collapsed, run_ts),
-                                f"{out_root}/upserted", "bars")
+    upserted = upsert_for_refresh(store.read(months), collapsed, f"{out_root}/upserted", run_ts)
     store.replace_months(apply_refresh(upserted, modes), months, out_root)
     new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
                                                existing_log, run_log_path)

@@ -21,7 +21,7 @@ from barsmith.operators.catalog import DEFAULT_RUN_TS, mark_success
 from barsmith.operators.changes import apply_refresh
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.runlog import append_run_log
-from barsmith.operators.upsert import bars_upsert
+from barsmith.operators.upsert import upsert_for_refresh
 from barsmith.sources.tables import read_path, write_and_reload
 from barsmith.streaming.staging import StagedLoad
 
@@ -60,7 +60,7 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
     series = read_path(spark, f"{previous}/series", "series") if previous else base_series
     new_rows = load.staged_files(staged_schema, pending)
     batch = write_and_reload(batch_of(load, new_rows, previous, state), f"{state}/batch")
-    upserted = write_and_reload(bars_upsert(bars, batch, run_ts), f"{state}/upserted", "bars")
+    upserted = upsert_for_refresh(bars, batch, f"{state}/upserted", run_ts)
     touched = bounded_broadcast(batch.select("series_id").distinct().withColumn("mode", F.lit("full")))
     new_bars = write_and_reload(apply_refresh(upserted, touched), f"{state}/bars", "bars")
     counts = batch.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
