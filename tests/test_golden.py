@@ -241,3 +241,37 @@ def test_bars_from_ticks_dedup_late_and_buckets(spark):
         (2, "2024-01-01 00:00:00"): (30.0, 31.0, 30.0, 31.0, 2.0),
         (6, "2024-02-01 00:00:00"): (1.0, 1.0, 1.0, 1.0, 1.0),
     }
+
+
+def test_csv_export_text_and_round_trip(spark):
+    import glob
+    import uuid
+
+    from barsmith.operators.export import chart_csv_export
+    from barsmith.sources.tables import shared_root
+
+    # Made-up captures for the test: one good point, one capture whose only point is hidden.
+    pts = spark.createDataFrame([
+        ("https://charts.example.test/commodity/crude-oil", "1d", 0, True, "Jan 05 2024",
+         "Open: 75.170\nHigh: 76.700\nLow: 74.900\nClose: 76.100"),
+        ("https://charts.example.test/commodity/crude-oil", "1d", 1, True, "Jan 08 2024",
+         "Open: 12,345,678.5 High: 12,345,679 Low: 0.000001 Close: 3"),
+        ("https://charts.example.test/index/x", "1w", 0, False, "Jan 05 2024",
+         "Open: 1 High: 1 Low: 1 Close: 1"),
+        ("https://elsewhere.test/y", "1d", 0, True, "Jan 05 2024", "Open: 1 High: 1 Low: 1 Close: 1"),
+    ], CHART_POINTS)
+    out = f"{shared_root(spark)}/test-export-{uuid.uuid4().hex}"
+    back = chart_csv_export(pts, out)
+    files = glob.glob(f"{out.removeprefix('file:')}/interval=*/export_name=*/*.csv")
+    folders = {f.split("/interval=")[1].rsplit("/", 1)[0] for f in files}
+    assert folders == {"1d/export_name=commodity_crude-oil.csv"}
+    lines = []
+    for f in files:
+        with open(f) as fh:
+            text = fh.read().splitlines()
+        assert text[0] == "DateTime,Open,High,Low,Close,Volume"
+        lines += text[1:]
+    assert lines == ["2024-01-05T00:00:00,75.17,76.7,74.9,76.1,",
+                     "2024-01-08T00:00:00,12345678.5,12345679,0.000001,3,"]
+    rows = sorted((r.DateTime.day, r.Open, r.High, r.Low, r.Close, r.Volume) for r in back.collect())
+    assert rows == [(5, 75.17, 76.7, 74.9, 76.1, None), (8, 12345678.5, 12345679.0, 0.000001, 3.0, None)]
