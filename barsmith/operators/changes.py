@@ -141,12 +141,25 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
     return apply_refresh(bars, bounded_broadcast(refresh_modes(series)))
 
 
-def apply_refresh(bars: DataFrame, modes: DataFrame) -> DataFrame:
-    """Bars with changes refreshed per ``modes`` (series_id, mode 'full' or 'recent')."""
+def apply_refresh(bars: DataFrame, modes: DataFrame, kept_pairs: DataFrame | None = None) -> DataFrame:
+    """Bars with changes refreshed per ``modes`` (series_id, mode 'full' or 'recent').
+
+    Where a fully refreshed bar's change is undefined, its stored pair stays.
+    ``kept_pairs`` (record_id, close_change, close_change_pct) overrides which
+    pair that is: a continuous load passes the pairs stored before it started,
+    so that applying its input in several steps ends where one step would
+    (a bar missing from ``kept_pairs`` keeps NULLs, as a newly inserted bar).
+    """
     defined = F.col("close_change").isNotNull() & F.col("close_change_pct").isNotNull()
-    full_src = (bars.join(modes.where(F.col("mode") == "full").select("series_id"), "series_id", "left_semi")
+    full_ids = modes.where(F.col("mode") == "full").select("series_id")
+    full_src = (bars.join(full_ids, "series_id", "left_semi")
                 .withColumnRenamed("close_change", "_old_cc")
                 .withColumnRenamed("close_change_pct", "_old_ccp"))
+    if kept_pairs is not None:
+        kept = kept_pairs.select("record_id", F.col("close_change").alias("_kept_cc"),
+                                 F.col("close_change_pct").alias("_kept_ccp"))
+        full_src = (full_src.drop("_old_cc", "_old_ccp").join(kept, "record_id", "left")
+                    .withColumnRenamed("_kept_cc", "_old_cc").withColumnRenamed("_kept_ccp", "_old_ccp"))
     full_new = _with_changes(with_series_order(full_src))
     full_out = full_new.select(
         *[F.col(c) for c in BAR_COLUMNS if c not in ("close_change", "close_change_pct")],

@@ -62,7 +62,11 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
     batch = write_and_reload(batch_of(load, new_rows, previous, state), f"{state}/batch")
     upserted = upsert_for_refresh(bars, batch, f"{state}/upserted", run_ts)
     touched = bounded_broadcast(batch.select("series_id").distinct().withColumn("mode", F.lit("full")))
-    new_bars = write_and_reload(apply_refresh(upserted, touched), f"{state}/bars", "bars")
+    # Undefined changes fall back to the pairs stored before the load began (bars of touched
+    # series only), so the end state does not depend on how the input was split into applies.
+    kept = base_bars.join(touched.select("series_id"), "series_id", "left_semi").select(
+        "record_id", "close_change", "close_change_pct")
+    new_bars = write_and_reload(apply_refresh(upserted, touched, kept), f"{state}/bars", "bars")
     counts = batch.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
     write_and_reload(mark_success(series, counts.select("series_id"), run_ts), f"{state}/series", "series")
     log_path = f"{load.root}/run_log"
