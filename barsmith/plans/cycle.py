@@ -35,7 +35,7 @@ from barsmith.operators.upsert import batch_collapse, bars_upsert, load_counts,
 from barsmith.schemas import CHANGE_COLUMNS
 from barsmith.sources.adapters import multi_source_ingest
 from barsmith.sources.bar_store import MonthlyBarStore, month_of
-from barsmith.sources.tables import write_and_reload
+from barsmith.sources.tables import write_and_reload, write_bars
 
 
 @dataclass
@@ -75,8 +75,7 @@ def ingest_run(spark: SparkSession, series: DataFrame, bars: DataFrame, landed:
     without rows failed every attempt.
     """
     batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
-    new_bars = write_and_reload(refreshed_bars(series, bars, batch, out_root, run_ts),
-                                f"{out_root}/bars", "bars")
+    new_bars = write_bars(refreshed_bars(series, bars, batch, out_root, run_ts), f"{out_root}/bars")
     new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
                                                existing_log, run_log_path)
     return RunResult(new_bars, new_series, log, f"{out_root}/bars", f"{out_root}/series", log_path)
@@ -149,4 +148,4 @@ def tick_bars_load(spark: SparkSession, ticks: DataFrame, series: DataFrame, bar
         built = built.withColumn(c, F.lit(None).cast("double"))
     # Written first: the upsert's size check and merge then read the built bars, not the ticks.
     built = write_and_reload(built, f"{out_path}-batch")
-    return write_and_reload(bars_upsert(bars, built, run_ts), out_path, "bars")
+    return write_bars(bars_upsert(bars, built, run_ts), out_path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import catalog, changes, export, monitoring, report, runlog, ticks, upsert
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
-from barsmith.sources.tables import new_table_path, read_path, read_table, write_and_reload
+from barsmith.sources.tables import new_table_path, read_path, read_table, write_and_reload, write_bars
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -112,7 +112,7 @@ def changes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars with this run's refreshed changes, written as a new bars table."""
     out = changes.changes_apply(*_t(spark, tables_dir, "series", "bars"))
-    return write_and_reload(out, new_table_path(spark, "bars"), "bars")
+    return write_bars(out, new_table_path(spark, "bars"))
 
 
 def series_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = write_and_reload(upsert.batch_normalize(bar_batch), new_table_path(spark, "bar_batch"))
     write_and_reload(upsert.load_counts(batch), new_table_path(spark, "load_counts"))
     merged = upsert.bars_upsert(bars, upsert.batch_collapse(batch))
-    return write_and_reload(merged, new_table_path(spark, "bars"), "bars")
+    return write_bars(merged, new_table_path(spark, "bars"))
 
 
 # Ticks and reports

@@ -43,6 +43,7 @@ class MonthlyBarStore:
     def create(self, bars: DataFrame) -> None:
         """Write ``bars`` as a new store (the path must not exist)."""
         (bars.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
+         .sortWithinPartitions(MONTH, "series_id", "ts")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(self.path))
 
     def read(self, months: list[dt.date] | None = None) -> DataFrame:
@@ -62,6 +63,7 @@ class MonthlyBarStore:
         scratch = f"{scratch_root.rstrip('/')}/store-{uuid.uuid4().hex}"
         (rows.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
          .where(F.col(MONTH).isin(months))
+         .sortWithinPartitions(MONTH, "series_id", "ts")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(scratch))
         (self.spark.read.schema(STORE_SCHEMA).parquet(scratch)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

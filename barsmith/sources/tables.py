@@ -67,3 +67,13 @@ def write_and_reload(df: DataFrame, path: str, name: str | None = None,
     if name is not None and not partition_by:
         return read_path(spark, path, name)
     return spark.read.parquet(path)
+
+
+def write_bars(df: DataFrame, path: str) -> DataFrame:
+    """Write a bars table to a new folder, each file sorted by (series_id, ts), and read it back.
+
+    Sorting inside each task costs no shuffle and makes every file's row
+    groups cover narrow series ranges, so scans filtered on a series (the rate
+    series, a set of series) skip most row groups by their min/max statistics.
+    """
+    return write_and_reload(df.sortWithinPartitions("series_id", "ts"), path, "bars")

@@ -22,7 +22,7 @@ from barsmith.operators.changes import apply_refresh
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.runlog import append_run_log
 from barsmith.operators.upsert import upsert_for_refresh
-from barsmith.sources.tables import read_path, write_and_reload
+from barsmith.sources.tables import read_path, write_and_reload, write_bars
 from barsmith.streaming.staging import StagedLoad
 
 BatchBuilder = Callable[[StagedLoad, DataFrame, "str | None", str], DataFrame]
@@ -66,7 +66,7 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
     # series only), so the end state does not depend on how the input was split into applies.
     kept = base_bars.join(touched.select("series_id"), "series_id", "left_semi").select(
         "record_id", "close_change", "close_change_pct")
-    new_bars = write_and_reload(apply_refresh(upserted, touched, kept), f"{state}/bars", "bars")
+    new_bars = write_bars(apply_refresh(upserted, touched, kept), f"{state}/bars")
     counts = batch.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
     write_and_reload(mark_success(series, counts.select("series_id"), run_ts), f"{state}/series", "series")
     log_path = f"{load.root}/run_log"
