@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from barsmith.schemas import BAR_COLUMNS, BARS
+from barsmith.schemas import BARS
 
 MONTH = "month"
 # Partition of bars without ts; older than every real month.
 NO_TS_MONTH = dt.date(1, 1, 1)
-STORE_SCHEMA = StructType(BARS.fields + [StructField(MONTH, DateType())])
 
 
 def month_of(ts: Column) -> Column:
@@ -33,25 +32,27 @@ def month_of(ts: Column) -> Column:
     return F.coalesce(F.trunc(ts.cast("date"), "MM"), F.lit(NO_TS_MONTH.isoformat()).cast("date"))
 
 
-class MonthlyBarStore:
-    """Bars under ``path`` as Parquet partitioned by ``month``."""
+class MonthlyStore:
+    """A table with ``series_id`` and ``ts`` under ``path``, as Parquet partitioned by ``month``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = BARS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.columns = [f.name for f in schema.fields]
+        self.store_schema = StructType(schema.fields + [StructField(MONTH, DateType())])
 
-    def create(self, bars: DataFrame) -> None:
-        """Write ``bars`` as a new store (the path must not exist)."""
-        (bars.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
+    def create(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new store (the path must not exist)."""
+        (rows.select(*self.columns, month_of(F.col("ts")).alias(MONTH))
          .sortWithinPartitions(MONTH, "series_id", "ts")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(self.path))
 
     def read(self, months: list[dt.date] | None = None) -> DataFrame:
-        """All bars, or only those of ``months`` (read by partition pruning)."""
-        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        """All rows, or only those of ``months`` (read by partition pruning)."""
+        df = self.spark.read.schema(self.store_schema).parquet(self.path)
         if months is not None:
             df = df.where(F.col(MONTH).isin(months))
-        return df.select(*BAR_COLUMNS)
+        return df.select(*self.columns)
 
     def replace_months(self, rows: DataFrame, months: list[dt.date], scratch_root: str) -> None:
         """Make ``rows`` the whole content of ``months``; other months are left as they are.
@@ -61,10 +62,17 @@ class MonthlyBarStore:
         for a month that had bars).
         """
         scratch = f"{scratch_root.rstrip('/')}/store-{uuid.uuid4().hex}"
-        (rows.select(*BAR_COLUMNS, month_of(F.col("ts")).alias(MONTH))
+        (rows.select(*self.columns, month_of(F.col("ts")).alias(MONTH))
          .where(F.col(MONTH).isin(months))
          .sortWithinPartitions(MONTH, "series_id", "ts")
          .write.mode("errorifexists").partitionBy(MONTH).parquet(scratch))
-        (self.spark.read.schema(STORE_SCHEMA).parquet(scratch)
+        (self.spark.read.schema(self.store_schema).parquet(scratch)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.path))
+
+
+class MonthlyBarStore(MonthlyStore):
+    """Bars under ``path`` as Parquet partitioned by ``month``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, BARS)

@@ -8,7 +8,8 @@ Apply side: only the (series, bar start) buckets that received ticks in
 newly staged files are rebuilt, each from all of its staged ticks with
 repeated deliveries of a trade counted once; a late tick therefore updates
 its own past bar however late it comes. Rebuilt bars replace their keys in
-the bar table and every other bar stays. The rebuild is a partial-combining
+the bar table, which is partitioned by month so that only the touched months
+are rewritten; every other bar stays. The rebuild is a partial-combining
 aggregate, so a hot bucket is never gathered on one task.
 """
 
@@ -22,7 +23,7 @@ from barsmith.functions.calendar import bucket_start
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ticks import BAR_OUT, aggregate_bars, series_intervals
 from barsmith.schemas import TICKS
-from barsmith.sources.tables import write_and_reload
+from barsmith.sources.bar_store import MonthlyStore
 from barsmith.streaming.staging import StagedLoad
 
 # Staged ticks with their bar start, partitioned by the month of the bar start: trades arrive in
@@ -34,6 +35,10 @@ STAGED_TICKS = StructType([
     StructField("size", DoubleType()), StructField("bucket", TimestampNTZType()),
     StructField("month", DateType())])
 STAGE_PARTITIONS = ["month"]
+# The bar table kept by the continuous tick load.
+TICK_BARS = StructType(
+    [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
+    + [StructField(c, DoubleType()) for c in BAR_OUT[2:]])
 # Largest set of touched bars joined to the staging table with a broadcast.
 KEY_BROADCAST_ROWS = 5_000_000
 
@@ -53,12 +58,17 @@ def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
 
 
 def apply_ticks(load: StagedLoad) -> DataFrame | None:
-    """Rebuild the buckets touched by pending staged files; returns the current bar table."""
+    """Rebuild the bars touched by pending staged files; returns the current bar table.
+
+    The bar table is a month-partitioned store: the first apply creates it in
+    its own state folder, later applies replace only the months they touch.
+    """
+    spark = load.spark
     version, previous = load.current()
-    table = load.spark.read.parquet(f"{previous}/tick_bars") if previous else None
+    store = MonthlyStore(spark, f"{previous}/tick_bars", TICK_BARS) if previous else None
     pending = load.pending_files(STAGED_TICKS)
     if not pending:
-        return table
+        return store.read() if store else None
     # Touched bars, checkpointed and broadcast after a bounded size check, so the staged history
     # is filtered map-side while it is scanned; only the staged months they fall in are read
     # (one list entry per calendar month).
@@ -69,13 +79,18 @@ def apply_ticks(load: StagedLoad) -> DataFrame | None:
     staged = load.staged_table(STAGED_TICKS).where(F.col("month").isin(months))
     rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket", "month"], "left_semi")
                              .dropDuplicates(["tick_id"]))
-    if table is not None:
-        kept = table.join(keys.select("series_id", F.col("bucket").alias("ts")), ["series_id", "ts"], "left_anti")
-        rebuilt = kept.select(*BAR_OUT).unionByName(rebuilt)
-    state = load.new_state_path(version + 1)
-    out = write_and_reload(rebuilt, f"{state}/tick_bars")
+    scratch = load.new_state_path(version + 1)
+    if store is None:
+        state = scratch
+        store = MonthlyStore(spark, f"{state}/tick_bars", TICK_BARS)
+        store.create(rebuilt)
+    else:
+        state = previous
+        kept = store.read(months).join(keys.select("series_id", F.col("bucket").alias("ts")),
+                                       ["series_id", "ts"], "left_anti")
+        store.replace_months(kept.unionByName(rebuilt), months, scratch)
     load.commit(pending, version + 1, state)
-    return out
+    return store.read()
 
 
 def run_tick_bars(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,

@@ -79,3 +79,26 @@ def test_stop_before_commit_is_recovered(spark):
     assert by_key[(1, D(2024, 1, 2))][8:10] == (1.5, 13.636364)
     assert by_key[(2, D(2024, 1, 1, 10))][6] == 21.0
     assert len(clean) == 5
+
+
+def test_tick_bars_over_several_applies_equal_one_build(spark):
+    from barsmith.operators.ticks import bars_from_ticks
+    from barsmith.schemas import TICKS
+    from barsmith.streaming.tick_stream import run_tick_bars
+
+    series, _, _ = _inputs(spark)
+    # Made-up trades for the test: the second landing repeats a trade, adds a late trade to an
+    # old bar and opens a new month.
+    first = [(1, 1, D(2024, 1, 1, 9), 10.0, 1.0), (1, 2, D(2024, 1, 2, 9), 11.0, 2.0),
+             (2, 3, D(2024, 1, 1, 9, 30), 20.0, None), (2, 4, D(2024, 1, 1, 10, 5), 21.0, 1.0)]
+    second = [(1, 2, D(2024, 1, 2, 9), 11.0, 2.0), (1, 5, D(2024, 1, 1, 8), 9.0, 3.0),
+              (2, 6, D(2024, 1, 1, 9, 59), 25.0, 1.0), (1, 7, D(2024, 2, 1, 9), 12.0, 1.0),
+              (9, 8, D(2024, 2, 1, 9), 1.0, 1.0)]
+    root = f"{shared_root(spark)}/test-ticks-{uuid.uuid4().hex}"
+    spark.createDataFrame(first, TICKS).coalesce(1).write.parquet(f"{root}/landing/a")
+    run_tick_bars(spark, f"{root}/landing/*", f"{root}/state", series)
+    spark.createDataFrame(second, TICKS).coalesce(1).write.parquet(f"{root}/landing/b")
+    got = run_tick_bars(spark, f"{root}/landing/*", f"{root}/state", series)
+    expected = bars_from_ticks(spark.createDataFrame(first + second, TICKS), series)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() == 5
