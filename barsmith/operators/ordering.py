@@ -37,33 +37,37 @@ def desc_order() -> list[Column]:
     return [F.col("ts").desc_nulls_last(), F.col("record_id").desc_nulls_last()]
 
 
-def with_series_order(bars: DataFrame) -> DataFrame:
-    """Bars with non-NULL series_id plus rn_asc, rn_desc and prev_close.
+def with_series_order(bars: DataFrame, lag_cols: tuple[str, ...] = ("close",)) -> DataFrame:
+    """Bars with non-NULL series_id plus rn_asc, rn_desc and ``prev_<c>`` for each of ``lag_cols``.
 
-    prev_close is the close of the bar just before in the series, NULL for
-    the first bar and when that close is NULL (NULLs are not skipped).
+    ``prev_<c>`` is the value of the bar just before in the series, NULL for
+    the first bar and when that value is NULL (NULLs are not skipped).
     """
     keyed = bars.where(F.col("series_id").isNotNull()).withColumn("_month", _month_key(F.col("ts")))
     in_month = Window.partitionBy("series_id", "_month").orderBy(*asc_order())
-    ranked = (keyed
-              .withColumn("_rn", F.row_number().over(in_month))
-              .withColumn("_prev", F.lag("close").over(in_month)))
+    ranked = keyed.withColumn("_rn", F.row_number().over(in_month))
+    for c in lag_cols:
+        ranked = ranked.withColumn(f"_prev_{c}", F.lag(c).over(in_month))
     months = (ranked.groupBy("series_id", "_month")
-              .agg(F.count(F.lit(1)).alias("_n"), F.max_by("close", "_rn").alias("_last")))
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   *[F.max_by(c, "_rn").alias(f"_last_{c}") for c in lag_cols]))
     by_month = Window.partitionBy("series_id").orderBy("_month")
-    stitched = (months
-                .withColumn("_month_prev", F.lag("_last").over(by_month))
-                .withColumn("_offset", F.coalesce(
-                    F.sum("_n").over(by_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                .withColumn("_total", F.sum("_n").over(Window.partitionBy("series_id")))
-                .select("series_id", "_month", "_month_prev", "_offset", "_total"))
+    stitched = months.select(
+        "series_id", "_month",
+        *[F.lag(f"_last_{c}").over(by_month).alias(f"_month_prev_{c}") for c in lag_cols],
+        F.coalesce(F.sum("_n").over(by_month.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy("series_id")).alias("_total"))
     rn_asc = (F.col("_offset") + F.col("_rn")).cast("int")
-    return (ranked.join(stitched, ["series_id", "_month"])
-            .withColumn("prev_close", F.when(F.col("_rn") == 1, F.col("_month_prev"))
-                        .otherwise(F.col("_prev")))
-            .withColumn("rn_asc", rn_asc)
+    out = ranked.join(stitched, ["series_id", "_month"])
+    for c in lag_cols:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_month_prev_{c}"))
+                             .otherwise(F.col(f"_prev_{c}")))
+    helpers = ["_month", "_rn", "_offset", "_total"] + [f"_prev_{c}" for c in lag_cols] \
+        + [f"_month_prev_{c}" for c in lag_cols]
+    return (out.withColumn("rn_asc", rn_asc)
             .withColumn("rn_desc", (F.col("_total") - rn_asc + 1).cast("int"))
-            .drop("_month", "_rn", "_prev", "_month_prev", "_offset", "_total"))
+            .drop(*helpers))
 
 
 def top_n_per_series(df: DataFrame, n: int, order: list[Column], rank_name: str = "rn",

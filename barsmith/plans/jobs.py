@@ -228,6 +228,11 @@ def series_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.series_freshness(*_t(spark, tables_dir, "series", "bars"))
 
 
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose previous bar lies more than one interval step back."""
+    return monitoring.bar_gaps(*_t(spark, tables_dir, "series", "bars"))
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many series ended a run in each status, per source route."""
     return monitoring.run_summary(*_t(spark, tables_dir, "series", "attempts"))

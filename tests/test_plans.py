@@ -16,7 +16,7 @@ PLAN_JOBS = [
     "series_bars_join", "fx_rate_join", "calendar_keys", "price_report", "run_outcomes",
     "feed_latest_n", "ohlcv_cast", "feed_ingest", "chart_latest_n", "parse_date_labels",
     "parse_tooltips", "points_filter", "chart_point_rejects", "chart_ingest", "multi_source_ingest",
-    "series_freshness", "run_summary",
+    "series_freshness", "run_summary", "bar_gaps",
 ]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 PAIR_JOINS = ["BroadcastNestedLoopJoin", "CartesianProduct"]
