@@ -126,7 +126,7 @@ def ingest_run_into_store(spark: SparkSession, series: DataFrame, store: Monthly
     modes = bounded_broadcast(refresh_modes(series))
     months = touched_months(store.read(), collapsed, modes)
     upserted = upsert_for_refresh(store.read(months), collapsed, f"{out_root}/upserted", run_ts)
-    store.replace_months(apply_refresh(upserted, modes), months, out_root)
+    store.replace_months(apply_refresh(upserted, modes), months)
     new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
                                                existing_log, run_log_path)
     return RunResult(store.read(), new_series, log, store.path, f"{out_root}/series", log_path)

@@ -1,14 +1,15 @@
-"""A bar table partitioned by month, rewritten only where a run touches it.
+"""A table kept by month, where a run rewrites only the months it touches.
 
 A load run changes few bars: the newest ones of each series, plus whole
 histories of series loaded for the first time. Rewriting the entire bar table
-for that is the dominant cost once the table is large. ``MonthlyBarStore``
-keeps the bars as Parquet partitioned by the month of ``ts`` (bars without
-``ts`` in a partition of their own), reads only the months a run needs
-(partition pruning) and replaces only those months: the new month contents
-are first written to a scratch folder, then swapped in with a dynamic
-partition overwrite, so the store is never read and overwritten by the same
-job. Untouched months keep their files.
+for that is the dominant cost once the table is large. ``MonthlyStore`` keeps
+a table with ``series_id`` and ``ts`` as month folders: every write puts the
+months it touches (partitioned by the month of ``ts``, bars without ``ts`` in
+a month of their own) into a new folder, and appends to a small index which
+folder now holds each of those months. Reading takes, per month, the folder
+of its latest write, so a run reads and writes only the months it needs and
+untouched months keep their files. Nothing is ever deleted or overwritten: a
+write stopped before its index rows leaves an unreferenced folder.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 
 from barsmith.schemas import BARS
 
 MONTH = "month"
-# Partition of bars without ts; older than every real month.
+# Partition of rows without ts; older than every real month.
 NO_TS_MONTH = dt.date(1, 1, 1)
 
+INDEX_SCHEMA = StructType([
+    StructField("version", IntegerType()),
+    StructField(MONTH, DateType()),
+    StructField("path", StringType()),
+])
+
 
 def month_of(ts: Column) -> Column:
     """Partition month of a bar time."""
@@ -33,46 +41,75 @@ def month_of(ts: Column) -> Column:
 
 
 class MonthlyStore:
-    """A table with ``series_id`` and ``ts`` under ``path``, as Parquet partitioned by ``month``."""
+    """A table with ``series_id`` and ``ts`` under ``root``, kept as month folders plus an index."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = BARS):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = BARS):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.root = root.rstrip("/")
+        self.schema = schema
         self.columns = [f.name for f in schema.fields]
-        self.store_schema = StructType(schema.fields + [StructField(MONTH, DateType())])
+
+    @property
+    def path(self) -> str:
+        """Root folder of the store."""
+        return self.root
+
+    def _index(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(INDEX_SCHEMA).parquet(f"{self.root}/index")
+        except AnalysisException:
+            return None
+
+    def current(self) -> tuple[int, dict[dt.date, str]]:
+        """Latest index version and, per month, the folder holding it (one entry per month)."""
+        index = self._index()
+        if index is None:
+            return 0, {}
+        latest = index.groupBy(MONTH).agg(F.max_by("path", "version").alias("path"),
+                                          F.max("version").alias("version"))
+        rows = latest.collect()
+        version = max((r["version"] for r in rows), default=0)
+        return version, {r[MONTH]: r["path"] for r in rows}
 
     def create(self, rows: DataFrame) -> None:
-        """Write ``rows`` as a new store (the path must not exist)."""
-        (rows.select(*self.columns, month_of(F.col("ts")).alias(MONTH))
-         .sortWithinPartitions(MONTH, "series_id", "ts")
-         .write.mode("errorifexists").partitionBy(MONTH).parquet(self.path))
+        """Write ``rows`` as the first content of a new store."""
+        self._write(rows, None)
 
     def read(self, months: list[dt.date] | None = None) -> DataFrame:
-        """All rows, or only those of ``months`` (read by partition pruning)."""
-        df = self.spark.read.schema(self.store_schema).parquet(self.path)
-        if months is not None:
-            df = df.where(F.col(MONTH).isin(months))
-        return df.select(*self.columns)
-
-    def replace_months(self, rows: DataFrame, months: list[dt.date], scratch_root: str) -> None:
+        """All rows, or only those of ``months`` (only their folders are read)."""
+        _, parts = self.current()
+        paths = [p for m, p in sorted(parts.items()) if months is None or m in months]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns)
+
+    def replace_months(self, rows: DataFrame, months: list[dt.date]) -> None:
         """Make ``rows`` the whole content of ``months``; other months are left as they are.
 
-        Every row must fall in one of ``months``. A month of ``months`` with no
-        row keeps its old files (bars are never deleted, so this cannot happen
-        for a month that had bars).
+        Every row must fall in one of ``months``. ``rows`` may be computed from
+        the store itself: the new content goes to a new folder.
         """
-        scratch = f"{scratch_root.rstrip('/')}/store-{uuid.uuid4().hex}"
-        (rows.select(*self.columns, month_of(F.col("ts")).alias(MONTH))
-         .where(F.col(MONTH).isin(months))
-         .sortWithinPartitions(MONTH, "series_id", "ts")
-         .write.mode("errorifexists").partitionBy(MONTH).parquet(scratch))
-        (self.spark.read.schema(self.store_schema).parquet(scratch)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.path))
+        self._write(rows, months)
+
+    def _write(self, rows: DataFrame, months: list[dt.date] | None) -> None:
+        out = f"{self.root}/parts/{uuid.uuid4().hex}"
+        keyed = rows.select(*self.columns, month_of(F.col("ts")).alias(MONTH))
+        if months is not None:
+            keyed = keyed.where(F.col(MONTH).isin(months))
+        (keyed.sortWithinPartitions(MONTH, "series_id", "ts")
+         .write.mode("errorifexists").partitionBy(MONTH).parquet(out))
+        with_month = StructType(self.schema.fields + [StructField(MONTH, DateType())])
+        written = [r[MONTH] for r in self.spark.read.schema(with_month).parquet(out)
+                   .select(MONTH).distinct().collect()]
+        version, _ = self.current()
+        entries = [(version + 1, m, f"{out}/{MONTH}={m.isoformat()}") for m in sorted(written)]
+        if entries:
+            (self.spark.createDataFrame(entries, INDEX_SCHEMA).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/index"))
 
 
 class MonthlyBarStore(MonthlyStore):
-    """Bars under ``path`` as Parquet partitioned by ``month``."""
+    """Bars kept as month folders plus an index."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, BARS)
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, BARS)

@@ -70,7 +70,7 @@ def quarantine_rejects(new_rows: DataFrame, path: str) -> None:
     """Write the newly staged points that fail a check, with their reason."""
     (new_rows.where(F.col("reason").isNotNull())
      .select("url", "interval", "point_idx", "reason")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def run_chart_load(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,

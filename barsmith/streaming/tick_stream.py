@@ -60,8 +60,8 @@ def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
 def apply_ticks(load: StagedLoad) -> DataFrame | None:
     """Rebuild the bars touched by pending staged files; returns the current bar table.
 
-    The bar table is a month-partitioned store: the first apply creates it in
-    its own state folder, later applies replace only the months they touch.
+    The bar table is a month store: the first apply creates it in its own
+    state folder, later applies write only the months they touch.
     """
     spark = load.spark
     version, previous = load.current()
@@ -79,16 +79,15 @@ def apply_ticks(load: StagedLoad) -> DataFrame | None:
     staged = load.staged_table(STAGED_TICKS).where(F.col("month").isin(months))
     rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket", "month"], "left_semi")
                              .dropDuplicates(["tick_id"]))
-    scratch = load.new_state_path(version + 1)
     if store is None:
-        state = scratch
+        state = load.new_state_path(version + 1)
         store = MonthlyStore(spark, f"{state}/tick_bars", TICK_BARS)
         store.create(rebuilt)
     else:
         state = previous
         kept = store.read(months).join(keys.select("series_id", F.col("bucket").alias("ts")),
                                        ["series_id", "ts"], "left_anti")
-        store.replace_months(kept.unionByName(rebuilt), months, scratch)
+        store.replace_months(kept.unionByName(rebuilt), months)
     load.commit(pending, version + 1, state)
     return store.read()
 
