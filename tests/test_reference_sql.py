@@ -12,7 +12,7 @@ NAMES = sorted(sql_files())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, data_root, name, folder):
-    tables = f"{data_root}/{folder}"
+def test_matches_reference_sql(spark, tables_in, name, folder):
+    tables = tables_in(folder)
     got = getattr(jobs, name)(spark, tables)
     assert_same_rows(got, duckdb_result(tables, reference_sql(name)))

@@ -6,8 +6,8 @@ from barsmith.plans import cycle
 from barsmith.sources.tables import read_path, read_table, shared_root
 
 
-def test_repeated_run_adds_no_log_rows_and_same_bars(spark, data_root):
-    tables = f"{data_root}/odd"
+def test_repeated_run_adds_no_log_rows_and_same_bars(spark, tables_in):
+    tables = tables_in("odd")
     series, bars, feed, points, attempts = (read_table(spark, tables, n) for n in
                                             ("series", "bars", "feed_bars", "chart_points", "attempts"))
     landed = {"feed_bars": feed, "chart_points": points}
