@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -45,3 +46,12 @@ def test_bar_scans_read_only_needed_columns(spark, data_root):
 def test_refresh_tail_limits_rows_before_the_shuffle(spark, data_root):
     plan = _plan(jobs.refresh_tail(spark, f"{data_root}/sf0.01"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,()]+? (ASC|DESC) NULLS")
+
+
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_no_window_gathers_a_whole_table(spark, data_root, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+    assert not UNPARTITIONED_WINDOW.search(plan)
