@@ -67,7 +67,11 @@ def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBu
     kept = base_bars.join(touched.select("series_id"), "series_id", "left_semi").select(
         "record_id", "close_change", "close_change_pct")
     new_bars = write_bars(apply_refresh(upserted, touched, kept), f"{state}/bars")
-    counts = batch.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
+    # Series present in the new rows are stamped and logged, with the rows they delivered, even
+    # when none of their rows was newer than what is stored. Staged rows without a series (chart
+    # points) are counted through the batch.
+    present = new_rows if "series_id" in new_rows.columns else batch
+    counts = present.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
     write_and_reload(mark_success(series, counts.select("series_id"), run_ts), f"{state}/series", "series")
     log_path = f"{load.root}/run_log"
     try:

@@ -79,6 +79,11 @@ def test_stop_before_commit_is_recovered(spark):
     assert by_key[(1, D(2024, 1, 2))][8:10] == (1.5, 13.636364)
     assert by_key[(2, D(2024, 1, 1, 10))][6] == 21.0
     assert len(clean) == 5
+    # One log line per series present in the applied rows, not repeated by the redone apply.
+    for run in ("clean", "recovered"):
+        log = spark.read.parquet(f"{root}/{run}/state/run_log")
+        assert sorted((r.series_id, r.status, r.message) for r in log.collect()) == [
+            ("1", "SUCCESS", "Inserted 5 rows"), ("2", "SUCCESS", "Inserted 1 rows")]
 
 
 def test_tick_bars_over_several_applies_equal_one_build(spark):
