@@ -275,3 +275,20 @@ def test_csv_export_text_and_round_trip(spark):
                      "2024-01-08T00:00:00,12345678.5,12345679,0.000001,3,"]
     rows = sorted((r.DateTime.day, r.Open, r.High, r.Low, r.Close, r.Volume) for r in back.collect())
     assert rows == [(5, 75.17, 76.7, 74.9, 76.1, None), (8, 12345678.5, 12345679.0, 0.000001, 3.0, None)]
+
+
+def test_bar_gaps_counts_interval_steps(spark):
+    from barsmith.operators.monitoring import bar_gaps
+
+    series = series_rows(spark)
+    bars = bars_df(spark, [
+        ("h1", 4, D(2024, 1, 3, 9), 1.0, None), ("h2", 4, D(2024, 1, 3, 10), 1.0, None),
+        ("h3", 4, D(2024, 1, 3, 13, 30), 1.0, None),
+        ("w1", 2, D(2024, 1, 1), 1.0, None), ("w2", 2, D(2024, 1, 8), 1.0, None),
+        ("w3", 2, D(2024, 1, 29), 1.0, None),
+        ("m1", 6, D(2024, 1, 1), 1.0, None), ("m2", 6, D(2024, 3, 1), 1.0, None),
+        ("d1", 1, D(2024, 1, 5), 1.0, None), ("d2", 1, D(2024, 1, 8), 1.0, None),
+        ("n1", 1, None, 1.0, None), ("x1", 99, D(2024, 1, 1), 1.0, None), ("x2", 99, D(2024, 2, 1), 1.0, None),
+    ])
+    got = sorted((r.record_id, r.interval, r.steps) for r in bar_gaps(series, bars).collect())
+    assert got == [("d2", "Day", 3), ("h3", "1H", 3), ("m2", "Month", 2), ("w3", "Week", 3)]
