@@ -24,3 +24,11 @@ def test_repeated_run_adds_no_log_rows_and_same_bars(spark, tables_in):
     ok = {int(r.series_id) for r in first.run_log.where("status = 'SUCCESS'").collect()}
     stamped = {r.series_id for r in first.series.where("last_success = TIMESTAMP_NTZ'2024-07-01 00:00:00'").collect()}
     assert ok <= stamped
+
+
+def test_whole_run_logs_the_outcomes_of_its_attempts(spark, data_root):
+    from barsmith.plans import jobs
+
+    tables = f"{data_root}/sf0.01"
+    run_log = sorted(map(tuple, jobs.ingest_cycle(spark, tables).collect()))
+    assert run_log == sorted(map(tuple, jobs.run_log_append(spark, tables).collect()))
