@@ -68,7 +68,8 @@ class StagedLoad:
         ``partition_by`` names staging partition columns (for example the bar's
         day), so that an apply reads only the partitions it touches.
         """
-        writer = stream.writeStream.format("parquet").queryName(name)
+        # A unique name, so that several loads can stage in one session at the same time.
+        writer = stream.writeStream.format("parquet").queryName(f"{name}_{uuid.uuid4().hex[:8]}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         query = (writer
