@@ -49,14 +49,6 @@ class _ByteLetters(dict):
         return out
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES):
-    """Consecutive (first row, row count) ranges of about ``max_bytes`` of text each."""
-    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
-    group = np.cumsum(sizes) // max_bytes
-    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
-    return [(a, b - a) for a, b in zip(starts, starts[1:]) if b > a]
-
-
 class ByteTokenizer:
     """Encodes string arrays to unsigned 32-bit ids; null texts count as empty."""
 

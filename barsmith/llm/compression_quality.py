@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm.logistic import Logistic, fit_logistic
-from barsmith.llm.shared import bounded_sample, held_out, read
+from barsmith.llm.shared import add_from_arrow, bounded_sample, held_out, read
 
 PER_LABEL = 1000  # labelled texts of each label that dictionaries and calibration use at most
 DICTIONARY_BYTES = 100_000
@@ -133,16 +133,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, per_label: int = PER_
 
 def score_quality(documents: DataFrame, scorer: CompressionScorer, score_col: str = "quality_score") -> DataFrame:
     """``documents`` with the score of each text in a new column; all other columns stay as they are."""
-    schema = documents.schema.add(score_col, "double")
-    names = schema.names
-    at = documents.columns.index("text")
-
-    def score(batches):
-        for batch in batches:
-            found = pa.array(scorer.scores(batch.column(at).to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=names)
-
-    return documents.mapInArrow(score, schema)
+    return add_from_arrow(documents, f"`{score_col}` double",
+                          lambda batch: [pa.array(scorer.scores(batch.column("text").to_pylist()), pa.float64())])
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,14 @@ and intermediate tables in the cluster's shared folder."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from barsmith.sources.tables import new_table_path, table_path, write_and_reload
@@ -43,3 +49,37 @@ def bounded_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int)
               .withColumn("_rank", F.row_number().over(order))
               .filter(F.col("_rank") <= per_label).select(id_col).distinct())
     return rows.join(F.broadcast(chosen), id_col, "left_semi")
+
+
+def add_from_arrow(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch], list[pa.Array]],
+                   max_bytes: int | None = None) -> DataFrame:
+    """``df`` with the columns declared in ``new``, computed from Arrow batches.
+
+    ``compute`` gets a batch of all columns of ``df`` and returns one array for each new column. As
+    with ``withColumn``, a column of the same name is replaced. With ``max_bytes``, batches are cut so
+    that their ``text`` column holds about so much.
+    """
+    added = StructType.fromDDL(new)
+    taken = {name.lower() for name in added.names}
+    df = df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in taken])
+    schema = StructType([*df.schema.fields, *added.fields])
+    names = schema.names
+
+    def run(batches):
+        for batch in batches:
+            for start, rows in slices(batch.column("text"), max_bytes) if max_bytes else [(0, batch.num_rows)]:
+                part = batch.slice(start, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
+
+    return df.mapInArrow(run, schema)
+
+
+def slices(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
+    """Consecutive (first row, row count) ranges of about ``max_bytes`` of text each.
+
+    A longer single text gets a range of its own.
+    """
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    group = np.cumsum(sizes) // max_bytes
+    starts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    return [(a, b - a) for a, b in zip(starts, starts[1:]) if b > a]
