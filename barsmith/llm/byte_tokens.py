@@ -1,28 +1,28 @@
-"""Byte-level BPE token ids for whole Arrow batches, each distinct word encoded once per worker.
-
-The tokenizer first cuts a text into words and then merges bytes inside each word, so a word's ids
-do not depend on its neighbours. A cut before a space that is followed by a visible character is
-always such a word border: the split pattern attaches exactly that space to the word behind it, and
-ends every run of white space before it. ``ByteTokenizer`` cuts a batch at its spaces, looks the
-distinct words up in a bounded cache, hands only unseen ones to the ``tokenizers`` library and
-gathers the ids with Arrow. The ids equal the library's ids for the whole text.
+"""Byte-level BPE token ids, equal to those of the ``tokenizers`` library for the whole text.
+
+The tokenizer first cuts a text into words and then merges bytes inside each word. A space that is
+followed by a visible character always starts a word: the split pattern attaches exactly that space
+to what stands behind it, and ends every run of white space before it.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from functools import lru_cache
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
+from barsmith.llm.wordwise import LONG_WORD, WordwiseEncoder
+
 FILE_NAME = "byte_bpe_50k.json"
-SLICE_BYTES = 32_000_000  # text encoded at once; a longer single document is encoded alone
+SLICE_BYTES = 12_000_000  # text encoded at once; a longer single document is encoded alone
 
 _BORDER = re.compile(r"(?= \S)")
+_WHITE_SPACE = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())
+_MARKS = ".,;:!?"
 # The tokenizer's own split pattern.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -49,87 +49,63 @@ class _ByteLetters(dict):
         return out
 
 
-class ByteTokenizer:
-    """Encodes string arrays to unsigned 32-bit ids; null texts count as empty."""
+class ByteTokenizer(WordwiseEncoder):
+    """Encodes string arrays to unsigned 32-bit ids."""
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
-        self._model = self._tokenizer.model
+        super().__init__(max_words)
+        self._model = Tokenizer.from_file(path).model
         self._letters = _ByteLetters()
-        self._max_words = max_words
-        self._words: dict[str, bytes] = {}  # ids of a word with a space before it
         self._pieces: dict[str, bytes] = {}  # ids of what the split pattern finds
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in one array, and the offsets at which each text's ids start and end."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        parts = pc.split_pattern(texts, " ")
-        first = np.asarray(parts.offsets, dtype=np.int64)
-        first = first - first[0]
-        words = parts.flatten().dictionary_encode()
-        codes = np.array(words.indices, dtype=np.int64)
-        distinct = words.dictionary.to_pylist()
-        heads = first[:-1]
-
-        # White space behind a space belongs to a longer run: such texts are cut at true borders only.
-        odd = np.fromiter((not w or w[0].isspace() for w in distinct), bool, len(distinct))
-        in_run = odd[codes]
-        in_run[heads] = False
-        irregular = np.unique(np.searchsorted(first, np.flatnonzero(in_run), side="right") - 1)
-
-        table = self._lookup([" " if o else w for w, o in zip(distinct, odd)])
-        empty = len(table)
-        table.append(b"")
-        for doc in irregular.tolist():
-            codes[first[doc]:first[doc + 1]] = empty
-        whole = set(irregular.tolist())
-        starts_with = [distinct[c] if i not in whole else "" for i, c in enumerate(codes[heads].tolist())]
-        codes[heads] = len(table) + np.arange(len(heads))
-        table += [self._by_borders(texts[i].as_py()) if i in whole else self._encode_pieces(w)
-                  for i, w in enumerate(starts_with)]
-
-        lengths = np.fromiter(map(len, table), np.int64, len(table)) // 4
-        ids = pa.LargeListArray.from_arrays(
-            np.concatenate([[0], np.cumsum(lengths)]), pa.array(np.frombuffer(b"".join(table), "<u4")))
-        flat = np.asarray(ids.take(pa.array(codes)).flatten())
-        ends = np.concatenate([[0], np.cumsum(lengths[codes])])
-        return flat, ends[first]
-
-    def _by_borders(self, text: str) -> bytes:
-        head, *words = _BORDER.split(text)
-        return self._encode_pieces(head) + b"".join(self._lookup([w[1:] for w in words]))
-
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it."""
-        if len(self._words) > self._max_words:
-            self._words = {}
-        if len(self._pieces) > self._max_words:
-            self._pieces = {}
-        known = self._words
-        found = list(map(known.get, words))
-        for i, ids in enumerate(found):
-            if ids is None:
-                word = words[i]
-                found[i] = ids = self._encode_pieces(" " + word)
-                if len(word) <= 40:
-                    known[word] = ids
-        return found
-
-    def _encode_pieces(self, text: str) -> bytes:
-        out = []
+    def is_irregular(self, word: str) -> bool:
+        return word[:1] in _WHITE_SPACE  # so is an empty word: white space behind a space is one run
+
+    def split(self, text: str) -> tuple[str, list[str]]:
+        start, *words = _BORDER.split(text)
+        return start, [w[1:] for w in words]
+
+    def encode_start(self, text: str) -> bytes:
+        known, out = self._pieces, []
         for piece in _SPLIT.findall(text):
-            ids = self._pieces.get(piece)
+            ids = known.get(piece)
             if ids is None:
-                shown = "\u0120" + piece[1:] if piece[0] == " " and piece[1:].isalpha() and piece.isascii() else piece.translate(self._letters)
-                ids = np.array([t.id for t in self._model.tokenize(shown)], "<u4").tobytes()
-                if len(piece) <= 40:
-                    self._pieces[piece] = ids
+                ids = self._encode_piece(piece)
+                if len(piece) <= LONG_WORD:
+                    known[piece] = ids
             out.append(ids)
         return b"".join(out)
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        if len(self._pieces) > self._max_words:
+            self._pieces = {}
+        known, pieces, out = self._words, self._pieces, []
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            if not letters.isalpha():
+                out.append(self.encode_start(" " + word))
+                continue
+            ids = known.get(letters)
+            if ids is None:
+                ids = self._encode_piece(" " + letters)
+                if len(letters) <= LONG_WORD:
+                    known[letters] = ids
+            if len(letters) < len(word):
+                marks = word[len(letters):]
+                ids += pieces.get(marks) or self.encode_start(marks)
+            out.append(ids)
+        return out
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of what one match of the split pattern holds."""
+        if piece.isascii() and piece[0] == " " and piece[1:].isalpha():
+            shown = "Ġ" + piece[1:]
+        else:
+            shown = piece.translate(self._letters)
+        return array("I", [t.id for t in self._model.tokenize(shown)]).tobytes()
+
 
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str) -> ByteTokenizer:
