@@ -33,7 +33,8 @@ DICTIONARY_BYTES = 100_000
 EXCERPT = 1500  # bytes that one labelled text gives to a dictionary at most
 BLOCK = 800
 LEVEL = 3
-ACCEPT = 0.7
+ACCEPT = 0.7  # from here on a text counts as good
+FILTER = 0.5  # below it, a filter that must spare good texts drops a text
 
 _LOWER = re.compile(rb"(?:[a-z]|[\xc3-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2})+")
 _UPPER = re.compile(rb"(?:[A-Z]|\xc3[\x80-\x9e])+")
