@@ -18,7 +18,7 @@ import regex
 from barsmith.llm.wordwise import LONG_WORD, WordwiseEncoder
 
 FILE_NAME = "byte_bpe_50k.json"
-SLICE_BYTES = 12_000_000  # text encoded at once; a longer single document is encoded alone
+SLICE_BYTES = 6_000_000  # text encoded at once; a longer single document is encoded alone
 
 _BORDER = re.compile(r"(?= \S)")
 _WHITE_SPACE = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())
@@ -52,7 +52,7 @@ class _ByteLetters(dict):
 class ByteTokenizer(WordwiseEncoder):
     """Encodes string arrays to unsigned 32-bit ids."""
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         super().__init__(max_words)

@@ -30,7 +30,7 @@ NGRAM_BYTES = 5
 SLOTS = 1 << 18
 HASHES = 3
 MAX_LANGUAGES = 64  # bits of a slot; the languages with the most documents are learned
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def letters_only(texts: pa.Array) -> pa.Array:

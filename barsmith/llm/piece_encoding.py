@@ -27,7 +27,7 @@ from barsmith.llm.shared import read, slices
 from barsmith.llm.wordwise import WordwiseEncoder
 
 FILE_NAME = "piece_bpe_32k.model"
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 SPACE = "▁"  # the visible mark for a space
 
 
@@ -131,7 +131,7 @@ class PieceEncoder(WordwiseEncoder):
     separator = SPACE
     width = 2
 
-    def __init__(self, path: str, max_words: int = 300_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         super().__init__(max_words)

@@ -115,6 +115,7 @@ class SequencePacker:
             yield self._fill()
 
     def _wait(self, part: _Part) -> None:
+        part.ids = part.ids.copy()  # or the whole batch that it comes from would stay in memory
         self._needs[len(self._parts)] = len(part.ids), 1, part.loss(len(part.ids))
         self._parts.append(part)
 
