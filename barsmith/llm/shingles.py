@@ -26,8 +26,10 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     sizes = np.diff(offsets)
     place = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
     letters = _mix((place.astype(np.uint64) << np.uint64(8)) + data + np.uint64(1))
-    sums = np.add.reduceat(letters, offsets[:-1]) if len(data) else np.zeros(len(sizes), np.uint64)
-    return _mix(np.where(sizes > 0, sums, 0).astype(np.uint64))[np.asarray(coded.indices)]
+    sums, filled = np.zeros(len(sizes), np.uint64), np.flatnonzero(sizes)
+    if len(filled):
+        sums[filled] = np.add.reduceat(letters, offsets[:-1][filled])
+    return _mix(sums)[np.asarray(coded.indices)]
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,7 @@ class NeighbourIndex:
         text, term, count = term_counts(pa.array(texts, pa.string()), terms)
         weights[term, text] = (1 + np.log(count)) * idf[term]
         weights /= np.maximum(np.sqrt((weights ** 2).sum(0)), 1e-12)
-        return cls(terms, idf, weights, weights.reshape(len(terms), -1, BLOCK).max(2), labels, ids)
+        return cls(terms, idf, weights, weights.reshape(len(terms), weights.shape[1] // BLOCK, BLOCK).max(2), labels, ids)
 
     def nearest(self, terms: np.ndarray, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the k nearest examples with a positive cosine."""
