@@ -7,15 +7,24 @@ same ids instead of new ones.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+def run_time(run_ts: dt.datetime) -> Column:
+    """A run's time as a TIMESTAMP_NTZ, the same whatever the time zones of driver and session."""
+    return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def ts_text(ts: Column) -> Column:
-    """Timestamp as fixed-width text with microseconds, for hashing."""
-    return F.date_format(ts, TS_TEXT)
+    """Timestamp as text with six digits of a second, for hashing.
+
+    The cast of a time without zone uses no zone, so each bar time keeps a text of its own even where
+    clocks change.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def key_id(*parts: Column) -> Column:

@@ -30,21 +30,6 @@ TOOLTIP_PATTERN = (
     + r").*?Low:\s*(" + TOOLTIP_NUMBER + r").*?Close:\s*(" + TOOLTIP_NUMBER + r")"
 )
 
-# Characters a display number may carry around its digits: sign, percent, brackets, commas, spaces.
-NUMBER_DECORATION = r"(?U)[+%(),\s]"
-PLAIN_NUMBER = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-
-
-def clean_number(text: Column) -> Column:
-    """Strip display decoration and read the rest as a decimal number, NULL on failure.
-
-    Parentheses are removed, not read as a minus, and a comma is a thousands
-    mark, never a decimal mark: '(1.5%)' is 1.5 and '1,5' is 15.
-    """
-    stripped = F.regexp_replace(text, NUMBER_DECORATION, "")
-    return F.when(stripped.rlike(PLAIN_NUMBER), stripped.cast("double"))
-
-
 def parse_date_label(label: Column) -> Column:
     """DATE from a label such as 'Jun 05 2024'; NULL when it does not parse or is impossible."""
     month = F.lower(F.regexp_extract(label, DATE_LABEL_PATTERN, 1))
@@ -56,7 +41,9 @@ def parse_date_label(label: Column) -> Column:
 
 
 def _tooltip_value(tooltip: Column, group: int) -> Column:
-    return clean_number(F.regexp_extract(tooltip, TOOLTIP_PATTERN, group))
+    """The labelled number; a plus sign and thousands commas are only for display."""
+    number = F.regexp_extract(tooltip, TOOLTIP_PATTERN, group)
+    return F.translate(number, "+,", "").try_cast("double")
 
 
 def parse_tooltip(tooltip: Column) -> dict[str, Column]:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.ids import run_time
 from barsmith.functions.intervals import CHART, FEED, resolved_interval, route
 from barsmith.functions.locators import DEFAULT_CHART_BASE, chart_url, export_name
 from barsmith.schemas import SERIES_COLUMNS
@@ -112,7 +113,7 @@ def series_register(series: DataFrame, feed_bars: DataFrame,
                     *NATURAL_KEY,
                     F.lit(True).alias("is_active"),
                     F.lit(DEFAULT_RETRY_MAX).cast("int").alias("retry_max"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("created_at")))
+                    run_time(run_ts).alias("created_at")))
 
 
 def register_into(series: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -163,6 +164,6 @@ def mark_success(series: DataFrame, succeeded: DataFrame,
     ok = succeeded.select("series_id").distinct().withColumn("_ok", F.lit(True))
     return (series.join(ok, "series_id", "left")
             .withColumn("last_success",
-                        F.when(F.col("_ok"), F.lit(run_ts).cast("timestamp_ntz"))
+                        F.when(F.col("_ok"), run_time(run_ts))
                         .otherwise(F.col("last_success")))
             .select(*SERIES_COLUMNS))

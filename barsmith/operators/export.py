@@ -27,9 +27,8 @@ EXPORT_READ_SCHEMA = StructType(
 
 def plain_decimal(x) -> F.Column:
     """A double as plain decimal text (no exponent), shortest digits that read back equal."""
-    as_decimal = x.cast("string").try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, r"0+$", ""), r"\.$", "")
-    return F.when(F.abs(x) >= F.lit(1e20), x.cast("string")).otherwise(trimmed)
+    digits = F.format_string("%.340f", x)  # a double has no digit beyond the 340th place
+    return F.when(x.isNotNull(), F.regexp_replace(F.regexp_replace(digits, r"0+$", ""), r"\.$", ""))
 
 
 def export_rows(chart_points: DataFrame, base: str = DEFAULT_CHART_BASE) -> DataFrame:

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.functions.ids import run_time
 from barsmith.functions.intervals import INTRADAY_MINUTES, feed_interval, route
 from barsmith.operators.catalog import DEFAULT_RUN_TS
 from barsmith.operators.joins import bounded_broadcast
@@ -33,7 +34,7 @@ def series_freshness(series: DataFrame, bars: DataFrame, run_ts: dt.datetime = D
              .groupBy("series_id")
              .agg(F.count(F.lit(1)).alias("n_bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     cat = series.select("series_id", "is_active", "last_success")
-    run_day = F.lit(run_ts).cast("timestamp_ntz").cast("date")
+    run_day = run_time(run_ts).cast("date")
     return (cat.join(stats, "series_id", "left")
             .select("series_id", "is_active",
                     F.coalesce(F.col("n_bars"), F.lit(0)).cast("long").alias("n_bars"),

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.ids import key_id, ts_text
+from barsmith.functions.ids import key_id, run_time, ts_text
 from barsmith.operators.catalog import DEFAULT_RETRY_MAX, DEFAULT_RUN_TS, plan_with_keys
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import RUN_LOG
@@ -79,7 +79,7 @@ def run_outcomes(series: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def run_log_rows(outcomes: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Run log rows: series id as text, message cut to 2000 characters, id fixed by run and line."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     return outcomes.select(
         key_id(F.lit("log"), ts_text(ts), F.col("series_id"), F.col("line")).alias("log_id"),
         F.col("series_id").cast("string").alias("series_id"),

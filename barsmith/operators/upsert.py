@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.ids import bar_record_id
+from barsmith.functions.ids import bar_record_id, run_time
 from barsmith.operators.catalog import DEFAULT_RUN_TS
 from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import BAR_COLUMNS, BATCH_COLUMNS, CHANGE_COLUMNS, PRICE_COLUMNS
@@ -102,7 +102,7 @@ def bars_upsert(bars: DataFrame, collapsed: DataFrame,
     inserted = (small.join(stored_keys, ["series_id", "ts"], "left_anti")
                 .select(bar_record_id(F.col("series_id"), F.col("ts")).alias("record_id"),
                         "series_id", "ts", *PRICE_COLUMNS, *CHANGE_COLUMNS,
-                        F.lit(run_ts).cast("timestamp_ntz").alias("created_at")))
+                        run_time(run_ts).alias("created_at")))
     return stored.select(*BAR_COLUMNS).unionByName(inserted.select(*BAR_COLUMNS))
 
 

@@ -10,7 +10,8 @@ leaves the previous state readable and a rerun reproduces the same result
    only then recomputed by each branch of the refresh; a large batch's merge is
    written once), then the change refresh for all active series with the modes
    of the catalog as it was before the run;
-2. catalog: ``last_success`` stamped for series whose delivery succeeded;
+   Only rows of series with a successful attempt are loaded;
+2. catalog: ``last_success`` stamped for these series;
 3. run log: the run's lines appended, keyed so a rerun adds nothing.
 
 A series that delivers nothing, or whose source is unknown, only affects its
@@ -74,20 +75,32 @@ def ingest_run(spark: SparkSession, series: DataFrame, bars: DataFrame, landed:
     attempt 1 of each series delivered the rows it submitted, and a series
     without rows failed every attempt.
     """
-    batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
+    batch, outcomes = _delivered(series, landed, attempts, out_root)
     new_bars = write_bars(refreshed_bars(series, bars, batch, out_root, run_ts), f"{out_root}/bars")
-    new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
-                                               existing_log, run_log_path)
+    new_series, log, log_path = _stamp_and_log(series, outcomes, out_root, run_ts, existing_log, run_log_path)
     return RunResult(new_bars, new_series, log, f"{out_root}/bars", f"{out_root}/series", log_path)
 
 
-def _stamp_and_log(series: DataFrame, batch: DataFrame, out_root: str, attempts: DataFrame | None,
-                   run_ts: dt.datetime, existing_log: DataFrame | None,
-                   run_log_path: str | None) -> tuple[DataFrame, DataFrame, str]:
+def _delivered(series: DataFrame, landed: dict[str, DataFrame], attempts: DataFrame | None,
+               out_root: str) -> tuple[DataFrame, DataFrame]:
+    """The batch rows of series with a successful attempt, and every series' outcome lines.
+
+    A success line names the number of rows that the series submits to the upsert.
+    """
+    batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
+    submitted = load_counts(batch)
+    outcomes = run_outcomes(series, attempts_from_counts(submitted) if attempts is None else attempts)
+    success = F.col("status") == F.lit("SUCCESS")
+    inserted = F.format_string("Inserted %d rows", F.coalesce("n_submitted", F.lit(0)))
+    outcomes = write_and_reload(
+        outcomes.join(submitted, "series_id", "left").withColumn("message", F.when(success, inserted).otherwise(F.col("message")))
+        .drop("n_submitted"), f"{out_root}/outcomes")
+    return batch.join(outcomes.where(success).select("series_id").distinct(), "series_id", "left_semi"), outcomes
+
+
+def _stamp_and_log(series: DataFrame, outcomes: DataFrame, out_root: str, run_ts: dt.datetime,
+                   existing_log: DataFrame | None, run_log_path: str | None) -> tuple[DataFrame, DataFrame, str]:
     """Catalog stamp and run log of a run whose bars are already written."""
-    if attempts is None:
-        attempts = attempts_from_counts(load_counts(batch))
-    outcomes = write_and_reload(run_outcomes(series, attempts), f"{out_root}/outcomes")
     succeeded = outcomes.where(F.col("status") == F.lit("SUCCESS")).select("series_id")
     new_series = write_and_reload(mark_success(series, succeeded, run_ts), f"{out_root}/series", "series")
     log_path = run_log_path or f"{out_root}/run_log"
@@ -121,14 +134,13 @@ def ingest_run_into_store(spark: SparkSession, series: DataFrame, store: Monthly
     Gives the same bars as ``ingest_run`` but reads and rewrites only the
     months the run touches; all other months keep their files.
     """
-    batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
+    batch, outcomes = _delivered(series, landed, attempts, out_root)
     collapsed = write_and_reload(batch_collapse(batch), f"{out_root}/collapsed")
     modes = bounded_broadcast(refresh_modes(series))
     months = touched_months(store.read(), collapsed, modes)
     upserted = upsert_for_refresh(store.read(months), collapsed, f"{out_root}/upserted", run_ts)
     store.replace_months(apply_refresh(upserted, modes), months)
-    new_series, log, log_path = _stamp_and_log(series, batch, out_root, attempts, run_ts,
-                                               existing_log, run_log_path)
+    new_series, log, log_path = _stamp_and_log(series, outcomes, out_root, run_ts, existing_log, run_log_path)
     return RunResult(store.read(), new_series, log, store.path, f"{out_root}/series", log_path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from barsmith.functions.ids import key_id
+from barsmith.functions.ids import key_id, run_time
 from barsmith.operators.catalog import DEFAULT_RUN_TS, mark_success
 from barsmith.operators.changes import apply_refresh
 from barsmith.operators.joins import bounded_broadcast
@@ -30,7 +30,7 @@ BatchBuilder = Callable[[StagedLoad, DataFrame, "str | None", str], DataFrame]
 
 def stream_log_rows(counts: DataFrame, version: int, run_ts: dt.datetime) -> DataFrame:
     """One SUCCESS line per series that received rows in an apply, id fixed by (apply, series)."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = run_time(run_ts)
     return counts.select(
         key_id(F.lit("stream"), F.lit(version), F.col("series_id")).alias("log_id"),
         F.col("series_id").cast("string").alias("series_id"),

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barsmith.functions.text import clean_number
+from barsmith.functions.text import parse_tooltip
 from barsmith.operators import changes, upsert
 from barsmith.schemas import BAR_BATCH_LANDED, BARS
 
@@ -80,8 +80,7 @@ def test_change_refresh_does_not_depend_on_partitioning(spark, rows, parts):
     assert a == b
 
 
-def test_clean_number_rules(spark):
-    cases = ["+1,234.50", "(1.5%)", "-0.25 %", "1,5", "1e3", "1.5d", "N/A", "", None, "0x1p3", " 12"]
-    df = spark.createDataFrame([(c,) for c in cases], "t string")
-    got = [r.v for r in df.select(clean_number(F.col("t")).alias("v")).collect()]
-    assert got == [1234.5, 1.5, -0.25, 15.0, 1000.0, None, None, None, None, None, 12.0]
+def test_tooltip_numbers_drop_signs_and_commas(spark):
+    tooltip = "Open: +2,060 (+0.2%) High: 1,5 Low: -3.25 Close: 1e3"
+    df = spark.createDataFrame([(tooltip,)], "t string")
+    assert tuple(df.select(*[c.alias(n) for n, c in parse_tooltip(F.col("t")).items()]).first()) == (2060.0, 15.0, -3.25, 1.0)
