@@ -85,7 +85,8 @@ def _delivered(series: DataFrame, landed: dict[str, DataFrame], attempts: DataFr
                out_root: str) -> tuple[DataFrame, DataFrame]:
     """The batch rows of series with a successful attempt, and every series' outcome lines.
 
-    A success line names the number of rows that the series submits to the upsert.
+    A success line names the number of rows that the series submits to the upsert. Without recorded
+    attempts, all landed rows count as delivered.
     """
     batch = write_and_reload(multi_source_ingest(series, landed), f"{out_root}/batch")
     submitted = load_counts(batch)
@@ -95,6 +96,8 @@ def _delivered(series: DataFrame, landed: dict[str, DataFrame], attempts: DataFr
     outcomes = write_and_reload(
         outcomes.join(submitted, "series_id", "left").withColumn("message", F.when(success, inserted).otherwise(F.col("message")))
         .drop("n_submitted"), f"{out_root}/outcomes")
+    if attempts is None:
+        return batch, outcomes
     return batch.join(outcomes.where(success).select("series_id").distinct(), "series_id", "left_semi"), outcomes
 
 
