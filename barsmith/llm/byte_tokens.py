@@ -60,6 +60,10 @@ class ByteTokenizer(WordwiseEncoder):
         self._letters = _ByteLetters()
         self._pieces: dict[str, bytes] = {}  # ids of what the split pattern finds
 
+    def forget(self) -> None:
+        self._pieces = {}
+        super().forget()
+
     def is_irregular(self, word: str) -> bool:
         return word[:1] in _WHITE_SPACE  # so is an empty word: white space behind a space is one run
 
@@ -109,5 +113,5 @@ class ByteTokenizer(WordwiseEncoder):
 
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str) -> ByteTokenizer:
-    """The worker process's tokenizer for ``path``; its word cache lasts from task to task."""
+    """The worker process's tokenizer for ``path``."""
     return ByteTokenizer(path)

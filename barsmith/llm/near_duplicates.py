@@ -44,6 +44,7 @@ def _per_slice(documents: DataFrame, schema: str, compute) -> DataFrame:
             for first, rows in slices(whole.column(1), SLICE_BYTES):
                 batch = whole.slice(first, rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names)
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
 

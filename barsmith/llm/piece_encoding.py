@@ -221,7 +221,7 @@ class PieceEncoder(WordwiseEncoder):
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:
-    """The worker process's encoder for ``path``; its word cache lasts from task to task."""
+    """The worker process's encoder for ``path``."""
     return PieceEncoder(path)
 
 
@@ -240,6 +240,7 @@ def encoded_batches(batches, path: str):
             decoded = encoder.library.decode([ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])], num_threads=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), *lists, pa.array(decoded, pa.string())],
                                              ["doc_id", "piece_ids", "span_starts", "span_ends", "decoded"])
+    encoder.forget()
 
 
 def _texts(documents: DataFrame) -> DataFrame:

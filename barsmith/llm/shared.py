@@ -70,6 +70,7 @@ def add_from_arrow(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch],
             for start, rows in slices(batch.column("text"), max_bytes) if max_bytes else [(0, batch.num_rows)]:
                 part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     return df.mapInArrow(run, schema)
 

@@ -54,6 +54,7 @@ def _token_rows(tokenizer: str, end_id: int):
                      pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32)))],
                     ["doc_id", "file_no", "file_start", "n_tokens", "token_ids"])
                 before += int(offsets[-1])
+        byte_tokenizer(tokenizer).forget()
     return run
 
 

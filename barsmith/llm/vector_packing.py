@@ -195,6 +195,7 @@ def tokenized(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) ->
             offsets = (offsets + np.arange(rows + 1)).tolist()
             for doc, a, b in zip(batch.column(0).to_pylist(), offsets, offsets[1:]):
                 yield doc, ids[a:b], 0
+    byte_tokenizer(tokenizer).forget()
 
 
 def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:

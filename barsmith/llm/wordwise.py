@@ -1,4 +1,4 @@
-"""Encoding texts word by word, each distinct word once per worker process.
+"""Encoding texts word by word, each distinct word once per task.
 
 A subword tokenizer that never merges across a word border gives a word the same ids wherever it
 stands. ``WordwiseEncoder`` cuts a batch of texts at a separator, looks the distinct words up in a
@@ -44,6 +44,11 @@ class WordwiseEncoder:
         """Tokens of words with a separator before each."""
         raise NotImplementedError
 
+    def forget(self) -> None:
+        """Free the remembered words; called at the end of a task, as its worker process lives on."""
+        self._words, self._older = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of ``texts`` in one array, and the offsets at which each text's tokens start and end.
 
