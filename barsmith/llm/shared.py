@@ -3,6 +3,7 @@ and intermediate tables in the cluster's shared folder."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 import numpy as np
@@ -70,11 +71,19 @@ def add_from_arrow(df: DataFrame, new: str, compute: Callable[[pa.RecordBatch],
             for start, rows in slices(batch.column("text"), max_bytes) if max_bytes else [(0, batch.num_rows)]:
                 part = batch.slice(start, rows)
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part)], names=names)
-        pa.default_memory_pool().release_unused()  # the worker process lives on
+        free_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def free_memory() -> None:
+    """Give unused memory back to the system; called at a task's end, as its worker process lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
     """Consecutive (first row, row count) ranges of about ``max_bytes`` of text each.
 

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from barsmith.llm.shared import free_memory
+
 LONG_WORD = 40  # longer words are rare and aren't remembered
 
 
@@ -47,7 +49,7 @@ class WordwiseEncoder:
     def forget(self) -> None:
         """Free the remembered words; called at the end of a task, as its worker process lives on."""
         self._words, self._older = {}, {}
-        pa.default_memory_pool().release_unused()
+        free_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of ``texts`` in one array, and the offsets at which each text's tokens start and end.
