@@ -9,8 +9,10 @@ Documents with equal shingle sets are one node from the start, so groups of copi
 each table bucket the members are compared with a few of them only. Half of these are the most central
 ones, which share most keys with others: the text from which a group was copied is central, so the
 copies meet there. The other half are different members in each of the many tables, for texts that are
-close to another copy but not to the centre. The work stays in proportion to the bucket. Every link is
-confirmed on the full shingle sets.
+close to another copy but not to the centre. The work stays in proportion to the bucket. Where the
+members of a large bucket are not all in one component by then, those outside its largest component
+are compared with all other members. If they are many, the bucket is first dealt again by further half
+keys, which parts texts that merely share a passage. Every link is confirmed on the full shingle sets.
 
 Defined results: null and wordless texts have an empty set and are linked with nothing. A text with
 fewer words than a shingle has its whole word sequence as its one shingle. Rows that share an id count
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barsmith.llm.shared import read, slices, staged
+from barsmith.llm.shared import free_memory, read, slices, staged
 from barsmith.llm.shingles import minimum_hashes, shingle_sets
 from barsmith.operators.joins import bounded_broadcast
 
@@ -33,7 +35,8 @@ HALVES = 8  # half keys in each of the two collections
 HASHES = 2  # minimum hashes of a half key
 CENTRES = 4  # central members of a bucket with which the others are compared
 OTHERS = 4  # further members with which they are compared, other ones in each bucket
-SLICE_BYTES = 4_000_000
+OUTSIDERS = 64  # members outside a bucket's largest component that are compared with all others
+SLICE_BYTES = 1_000_000
 
 
 def _per_slice(documents: DataFrame, schema: str, compute) -> DataFrame:
@@ -44,7 +47,7 @@ def _per_slice(documents: DataFrame, schema: str, compute) -> DataFrame:
             for first, rows in slices(whole.column(1), SLICE_BYTES):
                 batch = whole.slice(first, rows)
                 yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], names)
-        pa.default_memory_pool().release_unused()  # the worker process lives on
+        free_memory()
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
 
@@ -70,12 +73,11 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                       compute)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a table key, each with a central member of the bucket.
+def table_keys(nodes: DataFrame) -> DataFrame:
+    """The table keys of ``nodes`` (id, n_shingles, halves): one row for each node and table it may meet others in.
 
-    ``nodes`` has id, n_shingles and halves. Half keys that only one node has can't make a shared
-    table key, so nodes without a shared half in both collections leave before the pairs of halves,
-    the actual table keys, are formed.
+    Half keys that only one node has can't make a shared table key, so nodes without a shared half in
+    both collections leave before the pairs of halves, the actual table keys, are formed.
     """
     halves = nodes.select("id", "n_shingles", F.posexplode("halves").alias("place", "half"))
     shared = staged(halves.groupBy("place", "half").agg(F.count("*").alias("members")).filter("members > 1"), "shared_halves")
@@ -84,19 +86,62 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
               .agg(F.sum("members").alias("central"),
                    F.collect_list(F.when(first, F.xxhash64("place", "half"))).alias("firsts"),
                    F.collect_list(F.when(second, F.xxhash64("place", "half"))).alias("seconds")))
-    rows = staged(active.withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
+    return staged(active.withColumn("first", F.explode("firsts")).withColumn("second", F.explode("seconds"))
                   .select(F.xxhash64("first", "second").alias("key"), "id", "n_shingles", "central"), "table_keys")
+
+
+def bucket_pairs(keys: DataFrame, centres: DataFrame, per_cent: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's members and its ``centres`` that belong to different components so far.
+
+    Sets of which one is too small to reach the similarity are left out.
+    """
+    centres = staged(centres.select("key", F.col("id").alias("centre"), F.col("n_shingles").alias("centre_size"),
+                                    F.col("component").alias("centre_component")), "bucket_centres")
+    smaller, larger = F.least("n_shingles", "centre_size"), F.greatest("n_shingles", "centre_size")
+    return (keys.join(centres, "key")
+            .filter((F.col("component") != F.col("centre_component")) & (100 * smaller >= per_cent * larger))
+            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+
+
+def leading_members(keys: DataFrame) -> DataFrame:
+    """The members of each bucket with which all others are compared at first."""
     def leading(count: int, *order) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("key").orderBy(*order, "id"))
-        return rows.withColumn("rank", rank).filter(F.col("rank") <= count).drop("rank")
+        return keys.withColumn("rank", rank).filter(F.col("rank") <= count).drop("rank")
+
+    return leading(CENTRES, F.desc("central")).union(leading(OTHERS, F.xxhash64("key", "id")))
 
-    centres = staged(leading(CENTRES, F.desc("central")).union(leading(OTHERS, F.xxhash64("key", "id")))
-                     .select("key", F.col("id").alias("centre"), F.col("n_shingles").alias("centre_size")), "bucket_centres")
-    # Sets of which one is too small to reach the similarity can't be linked.
-    return (rows.join(centres, "key").filter(F.col("id") != F.col("centre"))
-            .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"),
-                    F.least("n_shingles", "centre_size").alias("smaller"), F.greatest("n_shingles", "centre_size").alias("larger"))
-            .distinct())
+
+def mixed_buckets(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose bucket holds more than one component.
+
+    ``main`` is the bucket's largest component and ``outside`` the number of members in others.
+    """
+    keys = keys.drop("main", "outside")
+    mixed = (keys.groupBy("key", "component").count()
+             .groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("members"))
+             .select("key", F.col("most.component").alias("main"), (F.col("members") - F.col("most.count")).alias("outside"))
+             .filter("outside > 0"))
+    return staged(keys.join(staged(mixed, "mixed_buckets"), "key"), "mixed_bucket_members")
+
+
+def remaining_pairs(keys: DataFrame, found: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
+    """What ``leading_members`` leaves uncompared in large buckets: outsiders with all members of other components.
+
+    A bucket with many outsiders is first dealt again by two further half keys, other ones in each
+    table. Similar texts share many tables and so stay together in some; texts that merely share a
+    passage part.
+    """
+    large = staged(keys.groupBy("key").count().filter(F.col("count") > CENTRES + 1).select("key"), "large_buckets")
+    known = (keys.drop("component").join(large, "key", "left_semi").join(found, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    members = mixed_buckets(staged(known, "large_bucket_members"))
+    crowded = F.col("outside") > OUTSIDERS
+    further = [F.get("halves", F.pmod(F.xxhash64("key", F.lit(i)), F.lit(2 * HALVES)).cast("int")) for i in range(2)]
+    finer = (members.filter(crowded).join(nodes.select("id", "halves"), "id")
+             .withColumn("key", F.xxhash64("key", *further)).drop("halves"))
+    members = mixed_buckets(members.filter(~crowded).unionByName(finer))
+    return bucket_pairs(members, members.filter("component != main"), per_cent)
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame, words: int, per_cent: int) -> DataFrame:
@@ -160,13 +205,17 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, per_cent: in
                    .select("doc_id", "n_shingles", "halves", F.coalesce("node", "doc_id").alias("node")), "nodes")
     nodes = (named.filter((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
              .select(F.col("node").alias("id"), "n_shingles", "halves"))
-    links = confirmed_links(documents, candidate_pairs(nodes).filter(100 * F.col("smaller") >= per_cent * F.col("larger"))
-                            .select("a", "b").distinct(), words, per_cent)
+    keys = table_keys(nodes).withColumn("component", F.col("id"))
+    links = confirmed_links(documents, bucket_pairs(keys, leading_members(keys), per_cent), words, per_cent)
     # A repeated id may stand for several sets; its rows belong together.
     own = named.filter("doc_id > node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     repeated = named.groupBy("doc_id").agg(F.count_distinct("node").alias("n")).filter("n > 1")
     links = links.union(own.join(repeated.select(F.col("doc_id").alias("b")), "b", "left_semi").select("a", "b"))
     found = staged(connected(links), "components")
+    rest = remaining_pairs(keys, found, nodes, per_cent)
+    further = staged(confirmed_links(documents, rest, words, per_cent), "further_links")
+    if not further.isEmpty():
+        found = staged(connected(further.union(found.select("component", "id"))), "components")
     return (named.join(found.withColumnRenamed("id", "node"), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")))
 
