@@ -6,13 +6,13 @@ give 64 tables from 32 hashes instead of 256. Two texts of similarity 0.8 share
 keys and miss all of them once in 2,000 cases; at 0.85 it is once in 20,000, at 0.9 once in 300,000.
 
 Documents with equal shingle sets are one node from the start, so groups of copies cost one row. In
-each table bucket the members are compared with a few of them only. Half of these are the most central
-ones, which share most keys with others: the text from which a group was copied is central, so the
-copies meet there. The other half are different members in each of the many tables, for texts that are
-close to another copy but not to the centre. The work stays in proportion to the bucket. Where the
-members of a large bucket are not all in one component by then, those outside its largest component
-are compared with all other members. If they are many, the bucket is first dealt again by further half
-keys, which parts texts that merely share a passage. Every link is confirmed on the full shingle sets.
+each table bucket the members are first compared with a few of them only. Half of these are the most
+central ones, which share most keys with others: the text from which a group was copied is central, so
+the copies meet there. The other half are different members in each of the many tables. Where the
+members of a large bucket are not all in one component by then, those outside its largest component are
+compared with all members of other components. If they are many, the bucket is first dealt again by
+further half keys, which parts texts that merely share a passage. Every link is confirmed on the full
+shingle sets.
 
 Defined results: null and wordless texts have an empty set and are linked with nothing. A text with
 fewer words than a shingle has its whole word sequence as its one shingle. Rows that share an id count
