@@ -9,13 +9,16 @@ here are narrow projections and filters over it, plus the two catalog writes
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.ids import run_time
 from barsmith.functions.intervals import CHART, FEED, resolved_interval, route
 from barsmith.functions.locators import DEFAULT_CHART_BASE, chart_url, export_name
+from barsmith.operators.ordering import sum_before
 from barsmith.schemas import SERIES_COLUMNS
 
 DEFAULT_RUN_TS = dt.datetime(2024, 7, 1)
@@ -55,9 +58,10 @@ def interval_resolve(series: DataFrame) -> DataFrame:
                     resolved_interval(F.col("route"), F.col("interval")).alias("resolved_interval")))
 
 
-def load_plan(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
-              incremental_depth: int = INCREMENTAL_DEPTH) -> DataFrame:
-    """Active series with route, resolved interval, load mode and load depth.
+def plan_with_keys(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
+                   incremental_depth: int = INCREMENTAL_DEPTH) -> DataFrame:
+    """Active series with route, resolved interval, load mode, load depth and the columns that
+    adapters and the run log need.
 
     mode depends only on whether last_success is NULL. n_bars is NULL for an
     unknown route and for a first chart load (every point is read).
@@ -71,15 +75,15 @@ def load_plan(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
                     r.alias("route"),
                     resolved_interval(r, F.col("interval")).alias("resolved_interval"),
                     F.when(initial, F.lit("initial")).otherwise(F.lit("incremental")).alias("mode"),
-                    n_bars.cast("int").alias("n_bars")))
+                    n_bars.cast("int").alias("n_bars"),
+                    "symbol", "exchange", "retry_max", "source", "last_success"))
 
 
-def plan_with_keys(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
-                   incremental_depth: int = INCREMENTAL_DEPTH) -> DataFrame:
-    """load_plan plus the symbol, exchange and retry_max that adapters and the run log need."""
-    plan = load_plan(series, initial_depth, incremental_depth)
-    return plan.join(series.select("series_id", "symbol", "exchange", "retry_max", "source",
-                                   "last_success"), "series_id")
+def load_plan(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
+              incremental_depth: int = INCREMENTAL_DEPTH) -> DataFrame:
+    """Active series with route, resolved interval, load mode and load depth."""
+    return plan_with_keys(series, initial_depth, incremental_depth).select(
+        "series_id", "route", "resolved_interval", "mode", "n_bars")
 
 
 def key_text(c: Column) -> Column:
@@ -105,10 +109,8 @@ def series_register(series: DataFrame, feed_bars: DataFrame,
              .select("_req.*"))
     # The largest catalog id is one number; new ids continue from it.
     base = series.agg(F.max("series_id")).first()[0] or 0
-    # The new keys are catalog-sized, so numbering them in one ordered window is cheap.
-    order = Window.orderBy(*[F.col(c) for c in NATURAL_KEY])
-    return (first
-            .select((F.lit(base) + F.row_number().over(order)).cast("long").alias("series_id"),
+    return (sum_before(first, NATURAL_KEY, F.lit(1), "_before")
+            .select((F.lit(base + 1) + F.col("_before")).cast("long").alias("series_id"),
                     F.col("symbol").alias("name"),
                     *NATURAL_KEY,
                     F.lit(True).alias("is_active"),
@@ -123,33 +125,33 @@ def register_into(series: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def constraint_audit(series: DataFrame, bars: DataFrame) -> DataFrame:
     """One row per (table, row, rule) broken by the stored catalog and bars."""
-    s_not_null = F.greatest(*[F.col(c).isNull() for c in SERIES_REQUIRED])
-    s_too_long = F.greatest(*[F.coalesce(F.length(F.col(c)) > F.lit(n), F.lit(False))
-                              for c, n in SERIES_TEXT_LIMITS.items()])
-    nk = [key_text(F.col(c)) for c in NATURAL_KEY]
-    s = series.select(
-        F.col("series_id").cast("string").alias("row_id"),
-        s_not_null.alias("not_null"),
-        s_too_long.alias("too_long"),
-        (F.count(F.lit(1)).over(Window.partitionBy(*nk)) > 1).alias("duplicate_key"),
-        (F.count(F.lit(1)).over(Window.partitionBy("series_id")) > 1).alias("duplicate_id"),
-    )
-    b = bars.select(
-        F.col("record_id").alias("row_id"),
-        F.col("record_id").isNull().alias("not_null"),
-        F.lit(False).alias("too_long"),
-        (F.count(F.lit(1)).over(Window.partitionBy("series_id", "ts")) > 1).alias("duplicate_key"),
-        (F.col("record_id").isNotNull()
-         & (F.count(F.lit(1)).over(Window.partitionBy("record_id")) > 1)).alias("duplicate_id"),
-    )
-    rules = ["not_null", "too_long", "duplicate_key", "duplicate_id"]
-
-    def broken(df: DataFrame, table: str) -> DataFrame:
-        per_rule = F.array(*[F.when(F.col(r), F.lit(r)) for r in rules])
-        return (df.select(F.lit(table).alias("table_name"), "row_id",
-                          F.explode(F.array_compact(per_rule)).alias("rule")))
-
-    return broken(s, "series").unionByName(broken(b, "bars"))
+    too_long = [F.coalesce(F.length(c) > F.lit(n), F.lit(False)) for c, n in SERIES_TEXT_LIMITS.items()]
+    broken = [
+        ("series", "not_null", series.where(F.greatest(*[F.col(c).isNull() for c in SERIES_REQUIRED]))),
+        ("series", "too_long", series.where(F.greatest(*too_long))),
+        ("series", "duplicate_key", _sharing(series, *[key_text(F.col(c)) for c in NATURAL_KEY])),
+        ("series", "duplicate_id", _sharing(series, F.col("series_id"))),
+        ("bars", "not_null", bars.where(F.col("record_id").isNull())),
+        ("bars", "duplicate_key", _sharing(bars, F.col("series_id"), F.col("ts"))),
+        ("bars", "duplicate_id", _sharing(bars.where(F.col("record_id").isNotNull()), F.col("record_id"))),
+    ]
+    ids = {"series": "series_id", "bars": "record_id"}
+    return functools.reduce(DataFrame.unionByName, [
+        rows.select(F.lit(table).alias("table_name"), F.col(ids[table]).cast("string").alias("row_id"),
+                    F.lit(rule).alias("rule")) for table, rule, rows in broken])
+
+
+def _sharing(df: DataFrame, *keys: Column) -> DataFrame:
+    """Rows of ``df`` that have all ``keys`` in common with another row; NULL equals NULL.
+
+    Keys are counted, which combines inside each map task, and only those found twice are looked up.
+    """
+    names = [f"_key_{i}" for i in range(len(keys))]
+    rows = df.select("*", *[k.alias(n) for k, n in zip(keys, names)])
+    twice = (rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+             .select(*[F.col(n).alias(f"{n}_twice") for n in names]))
+    same = functools.reduce(operator.and_, [F.col(n).eqNullSafe(F.col(f"{n}_twice")) for n in names])
+    return rows.join(twice, same, "left_semi").drop(*names)
 
 
 def series_locators(series: DataFrame, base: str = DEFAULT_CHART_BASE) -> DataFrame:

@@ -8,8 +8,7 @@ a NULL or zero close) are never written, so the stored pair stays as it was.
 
 At scale the recent mode is the common one and touches eleven rows per
 series: those are found with a top-n that Spark cuts down inside each map
-task, and written back with a broadcast join whose size is bounded by ten rows
-per active series. Only never-loaded series are shuffled in full.
+task, and written back with a join to all bars outside the full mode. Only never-loaded series are shuffled in full.
 """
 
 from __future__ import annotations
@@ -19,13 +18,13 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import change_pair
 from barsmith.operators.catalog import is_active
-from barsmith.operators.joins import DIMENSION_ROWS, bounded_broadcast
-from barsmith.operators.ordering import asc_order, desc_order, top_n_per_series, with_series_order
+from barsmith.operators.joins import bounded_broadcast
+from barsmith.operators.ordering import asc_order, desc_order, sum_before, top_n_per_series, with_series_order
 from barsmith.schemas import BAR_COLUMNS
+from barsmith.sources.tables import new_table_path, write_and_reload
 
-# Rows read and rows written per series by an incremental refresh; fixed, not a load depth.
+# Newest rows that an incremental refresh reads of each series; fixed, not a load depth. All but the oldest are written.
 REFRESH_READ = 11
-REFRESH_WRITE = 10
 
 CHANGE_OUT = ["record_id", "series_id", "ts", "close_change", "close_change_pct"]
 
@@ -91,13 +90,7 @@ def bars_ordered(bars: DataFrame) -> DataFrame:
     The offsets come from one count per series.
     """
     counts = _keyed(bars).groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per series: a single ordered window over it stays small. Checkpointed so the size
-    # check and the join read the offsets instead of counting the bars twice.
-    offsets = counts.select(
-        "series_id",
-        F.coalesce(F.sum("_n").over(Window.orderBy("series_id")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
-    ).checkpoint(eager=True)
+    offsets = sum_before(counts, ["series_id"], F.col("_n"), "_off")
     ordered = with_series_order(bars)
     return (ordered.join(bounded_broadcast(offsets), "series_id")
             .select("record_id", "series_id", "ts", "close",
@@ -134,9 +127,8 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
     """The whole bars table with this run's refreshed changes written in.
 
     Rows of never-loaded active series are recomputed in one pass over their
-    history. Rows of the other active series take their (at most ten)
-    recomputed pairs through a broadcast join on record_id. All remaining
-    rows, including bars without a catalogued series, pass through untouched.
+    history. All other rows are read once: those of active series take their (at
+    most ten) recomputed pairs through a join, the rest pass through untouched.
     """
     return apply_refresh(bars, bounded_broadcast(refresh_modes(series)))
 
@@ -167,20 +159,15 @@ def apply_refresh(bars: DataFrame, modes: DataFrame, kept_pairs: DataFrame | Non
         F.when(defined, F.col("close_change_pct")).otherwise(F.col("_old_ccp")).alias("close_change_pct"),
     ).select(*BAR_COLUMNS)
 
-    recent_ids = modes.where(F.col("mode") == "recent").select("series_id")
-    # At most ten rows per series: checkpointed once (cutting the lineage to the bar scan) so the
-    # size check and the join read the same small result instead of recomputing the tails.
-    tails = _recent_changes(bars, modes).select(
-        "record_id", F.col("close_change").alias("_new_cc"), F.col("close_change_pct").alias("_new_ccp"),
-        F.lit(True).alias("_hit")).checkpoint(eager=True)
-    updates = bounded_broadcast(tails, max_rows=REFRESH_WRITE * DIMENSION_ROWS)
-    recent_out = (bars.join(recent_ids, "series_id", "left_semi")
-                  .join(updates, "record_id", "left")
-                  .withColumn("close_change", F.when(F.col("_hit"), F.col("_new_cc")).otherwise(F.col("close_change")))
-                  .withColumn("close_change_pct",
-                              F.when(F.col("_hit"), F.col("_new_ccp")).otherwise(F.col("close_change_pct")))
-                  .select(*BAR_COLUMNS))
-
-    all_ids = modes.select("series_id")
-    rest = bars.join(all_ids, "series_id", "left_anti").select(*BAR_COLUMNS)
-    return full_out.unionByName(recent_out).unionByName(rest)
+    # At most ten rows per series, written once: Spark then knows their size when it joins them.
+    updates = write_and_reload(
+        _recent_changes(bars, modes).select("series_id", "record_id", F.col("close_change").alias("_new_cc"),
+                                            F.col("close_change_pct").alias("_new_ccp"), F.lit(True).alias("_hit")),
+        new_table_path(bars.sparkSession, "recent_changes"))
+    others = (bars.join(full_ids, "series_id", "left_anti")
+              .join(updates, ["series_id", "record_id"], "left")
+              .withColumn("close_change", F.when(F.col("_hit"), F.col("_new_cc")).otherwise(F.col("close_change")))
+              .withColumn("close_change_pct",
+                          F.when(F.col("_hit"), F.col("_new_ccp")).otherwise(F.col("close_change_pct")))
+              .select(*BAR_COLUMNS))
+    return full_out.unionByName(others)

@@ -15,10 +15,13 @@ Order within a series is by ts with NULL ts oldest, then by record_id.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.sources.tables import new_table_path, write_and_reload
+
 # Month of a bar, with one key older than every real month for bars without ts.
 NO_TS_MONTH = dt.date(1, 1, 1)
 
@@ -91,3 +94,22 @@ def top_n_per_series(df: DataFrame, n: int, order: list[Column], rank_name: str
     cut = (salted.withColumn("_r", F.row_number().over(w_salt)).where(F.col("_r") <= n)
            .drop("_r", "_salt"))
     return cut.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
+
+
+def sum_before(df: DataFrame, order: list[str], amount: Column, name: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` over all rows that come earlier in ``order``, whose keys must be unique.
+
+    Rows are dealt into ranges of the order. Each range is summed on its own and shifted by the totals
+    of the ranges before it; only these totals, one for each range, pass through the driver.
+    """
+    spark = df.sparkSession
+    # Written once, as a second evaluation could cut the ranges elsewhere.
+    ranges = write_and_reload(df.withColumn("_amount", amount).repartitionByRange(*order)
+                              .withColumn("_range", F.spark_partition_id()), new_table_path(spark, "ranges"))
+    totals = ranges.groupBy("_range").agg(F.sum("_amount").alias("total")).orderBy("_range").collect()
+    starts = itertools.accumulate((r["total"] for r in totals), initial=0)
+    shifts = spark.createDataFrame([(r["_range"], start) for r, start in zip(totals, starts)], "_range int, _start bigint")
+    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranges.join(F.broadcast(shifts), "_range")
+            .withColumn(name, F.col("_start") + F.coalesce(F.sum("_amount").over(earlier), F.lit(0)))
+            .drop("_range", "_start", "_amount"))

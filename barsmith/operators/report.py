@@ -15,6 +15,8 @@ after a bounded size check.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,15 +59,24 @@ def fx_rates(bars: DataFrame, fx_series_id: int = FX_SERIES_ID) -> DataFrame:
                     F.col("close").alias("fx_rate")))
 
 
+def daily_fx_rates(bars: DataFrame, fx_series_id: int = FX_SERIES_ID) -> DataFrame:
+    """``fx_rates`` with one rate for each date: that of the date's last bar, even when it has no close."""
+    last = F.max_by(F.struct("record_id", "close"), F.struct("ts", "record_id"))
+    return (bars.where((F.col("series_id") == F.lit(fx_series_id)) & F.col("ts").isNotNull())
+            .groupBy(calendar_date(F.col("ts")).alias("_fx_date")).agg(last.alias("_last"))
+            .select("_fx_date", F.col("_last.record_id").alias("fx_record_id"), F.col("_last.close").alias("fx_rate")))
+
+
 def attach_fx(rows: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID,
-              excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS) -> DataFrame:
-    """Left-join each row to every rate bar on the same calendar date as its ts.
+              excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS,
+              rates: Callable[[DataFrame, int], DataFrame] = fx_rates) -> DataFrame:
+    """Left-join each row to the rates of the same calendar date as its ts.
 
-    Rows of the excluded (rate) series keep NULL rate columns; a date with two
-    rate bars doubles the row.
+    Rows of the excluded (rate) series keep NULL rate columns. With ``fx_rates``, a date with two
+    rate bars doubles the row; with ``daily_fx_rates`` each date has one rate.
     """
     # Materialized once: the size check and the join then read the rate bars, not the bar table.
-    fx = bounded_broadcast(fx_rates(bars, fx_series_id).checkpoint(eager=True), DIMENSION_ROWS)
+    fx = bounded_broadcast(rates(bars, fx_series_id).checkpoint(eager=True), DIMENSION_ROWS)
     cond = ((calendar_date(F.col("ts")) == F.col("_fx_date"))
             & ~F.col("series_id").isin(*excluded_ids))
     return rows.join(fx, cond, "left").drop("_fx_date")
@@ -85,14 +96,15 @@ def calendar_keys(bars: DataFrame) -> DataFrame:
 
 
 def price_report(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID,
-                 excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS) -> DataFrame:
+                 excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS,
+                 rates: Callable[[DataFrame, int], DataFrame] = fx_rates) -> DataFrame:
     """The 23-column report: catalog, bar values, calendar keys and baht conversions."""
     rows = catalog_bars(series, bars,
                         ["name", "symbol", "exchange", "interval", "currency", "unit"],
                         ["ts", "open", "high", "low", "close", "close_change",
                          "close_change_pct", "volume"])
     rate = F.col("fx_rate")
-    return attach_fx(rows, bars, fx_series_id, excluded_ids).select(
+    return attach_fx(rows, bars, fx_series_id, excluded_ids, rates).select(
         F.col("series_id").alias("ID"),
         F.col("name").alias("Name"),
         F.col("symbol").alias("Symbol"),
@@ -119,6 +131,12 @@ def price_report(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERI
     )
 
 
+def report_daily_fx(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID,
+                    excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS) -> DataFrame:
+    """The report with one rate for each date, so that every bar gives exactly one row."""
+    return price_report(series, bars, fx_series_id, excluded_ids, daily_fx_rates)
+
+
 def register_report(series: DataFrame, bars: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
     """Build the report and register it as a temporary view so SQL clients can query it."""
     report = price_report(series, bars)

@@ -88,12 +88,16 @@ def run_log_rows(outcomes: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> D
         ts.alias("created_at"))
 
 
-def append_run_log(rows: DataFrame, existing: DataFrame | None, path: str) -> DataFrame:
+def append_run_log(rows: DataFrame, existing: DataFrame | None, path: str,
+                   run_ts: dt.datetime | None = None) -> DataFrame:
     """Append the rows whose log_id is not yet in ``existing`` to the run log at ``path``.
 
-    Returns the run's rows. Appending the same run again writes nothing.
+    Returns the run's rows. Appending the same run again writes nothing. With ``run_ts``, the time of
+    the run that all ``rows`` belong to, only that run's part of the log is read.
     """
     cols = [f.name for f in RUN_LOG.fields]
+    if existing is not None and run_ts is not None:
+        existing = existing.where(F.col("created_at") == run_time(run_ts))
     new = rows if existing is None else rows.join(existing.select("log_id"), "log_id", "left_anti")
     new.select(*cols).write.mode("append").parquet(path)
     return rows.select(*cols)

@@ -7,11 +7,11 @@ a repeated bar time the last record's prices win while the change values of
 the first insert stay; ``batch_collapse`` reproduces that set-wise with
 ``max_by``/``min_by`` over the list position ``seq``.
 
-The merge never shuffles the stored bars when the batch is small: the
-collapsed batch is broadcast (after a bounded size check) and joined to the
-stored rows map-side; new keys are found by a semi join of the stored keys
-against the broadcast batch. Large batches fall back to a full outer join on
-(series_id, ts), whose keys are unique and so spread evenly.
+Stored rows take the batch's prices through a join on (series_id, ts); new
+keys are those left after a semi join of the stored keys with the batch. Pass
+a collapsed batch that was written and read back: Spark then knows its size in
+bytes, joins a small one map-side without shuffling the stored bars, and
+shuffles on the evenly spread keys for a large one.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import BAR_COLUMNS, BATCH_COLUMNS, CHANGE_COLUMNS, PRICE_COLUMNS
 
 VALID_WIDTHS = (6, 8)
-# Largest collapsed batch merged with a broadcast join instead of a shuffle.
-BROADCAST_BATCH_ROWS = 5_000_000
 
 
 def _bad_series(bar_batch: DataFrame) -> DataFrame:
@@ -88,9 +86,8 @@ def bars_upsert(bars: DataFrame, collapsed: DataFrame,
     Nothing is deleted; rows with NULL series_id or ts never match.
     """
     batch = collapsed.select("series_id", "ts", *PRICE_COLUMNS, *CHANGE_COLUMNS)
-    small = bounded_broadcast(batch, BROADCAST_BATCH_ROWS)
     new_cols = [F.col(f"_new_{c}") for c in PRICE_COLUMNS]
-    renamed = small.select("series_id", "ts", *[F.col(c).alias(f"_new_{c}") for c in PRICE_COLUMNS],
+    renamed = batch.select("series_id", "ts", *[F.col(c).alias(f"_new_{c}") for c in PRICE_COLUMNS],
                            F.lit(True).alias("_hit"))
     stored = (bars.join(renamed, ["series_id", "ts"], "left")
               .select("record_id", "series_id", "ts",
@@ -98,8 +95,8 @@ def bars_upsert(bars: DataFrame, collapsed: DataFrame,
                         for c, n in zip(PRICE_COLUMNS, new_cols)],
                       *CHANGE_COLUMNS, "created_at"))
     stored_keys = (bars.select("series_id", "ts")
-                   .join(small.select("series_id", "ts"), ["series_id", "ts"], "left_semi"))
-    inserted = (small.join(stored_keys, ["series_id", "ts"], "left_anti")
+                   .join(batch.select("series_id", "ts"), ["series_id", "ts"], "left_semi"))
+    inserted = (batch.join(stored_keys, ["series_id", "ts"], "left_anti")
                 .select(bar_record_id(F.col("series_id"), F.col("ts")).alias("record_id"),
                         "series_id", "ts", *PRICE_COLUMNS, *CHANGE_COLUMNS,
                         run_time(run_ts).alias("created_at")))
@@ -108,15 +105,7 @@ def bars_upsert(bars: DataFrame, collapsed: DataFrame,
 
 def upsert_for_refresh(bars: DataFrame, collapsed: DataFrame, spill_path: str,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """``bars_upsert`` prepared to be read several times by a change refresh.
-
-    With a batch small enough to broadcast, the merge is map-side work that
-    is cheaper to repeat than to write, so the plan is returned as is. A
-    larger batch merges through a shuffle join; that result is written to
-    ``spill_path`` once and read back.
-    """
+    """``bars_upsert`` written to ``spill_path`` once, as a change refresh reads it several times."""
     merged = bars_upsert(bars, collapsed, run_ts)
-    if collapsed.limit(BROADCAST_BATCH_ROWS + 1).count() <= BROADCAST_BATCH_ROWS:
-        return merged
     merged.write.mode("errorifexists").parquet(spill_path)
     return merged.sparkSession.read.schema(merged.schema).parquet(spill_path)

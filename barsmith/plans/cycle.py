@@ -6,10 +6,8 @@ bars, the catalog and its log rows, in this order, so a crash at any point
 leaves the previous state readable and a rerun reproduces the same result
 (ids are derived from keys, times from ``run_ts``).
 
-1. bars: upsert of the combined batch (map-side when the batch is small, and
-   only then recomputed by each branch of the refresh; a large batch's merge is
-   written once), then the change refresh for all active series with the modes
-   of the catalog as it was before the run;
+1. bars: upsert of the combined batch, written once, then the change refresh
+   for all active series with the modes of the catalog as it was before the run;
    Only rows of series with a successful attempt are loaded;
 2. catalog: ``last_success`` stamped for these series;
 3. run log: the run's lines appended, keyed so a rerun adds nothing.
@@ -107,7 +105,7 @@ def _stamp_and_log(series: DataFrame, outcomes: DataFrame, out_root: str, run_ts
     succeeded = outcomes.where(F.col("status") == F.lit("SUCCESS")).select("series_id")
     new_series = write_and_reload(mark_success(series, succeeded, run_ts), f"{out_root}/series", "series")
     log_path = run_log_path or f"{out_root}/run_log"
-    log = append_run_log(run_log_rows(outcomes, run_ts), existing_log, log_path)
+    log = append_run_log(run_log_rows(outcomes, run_ts), existing_log, log_path, run_ts)
     return new_series, log, log_path
 
 

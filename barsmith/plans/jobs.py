@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import catalog, changes, export, monitoring, report, runlog, ticks, upsert
+from barsmith.operators import catalog, changes, export, monitoring, report, runlog, summaries, ticks, upsert
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
 from barsmith.sources.tables import new_table_path, read_path, read_table, write_and_reload, write_bars
@@ -159,7 +159,8 @@ def bars_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     bars, bar_batch = _t(spark, tables_dir, "bars", "bar_batch")
     batch = write_and_reload(upsert.batch_normalize(bar_batch), new_table_path(spark, "bar_batch"))
     write_and_reload(upsert.load_counts(batch), new_table_path(spark, "load_counts"))
-    merged = upsert.bars_upsert(bars, upsert.batch_collapse(batch))
+    collapsed = write_and_reload(upsert.batch_collapse(batch), new_table_path(spark, "collapsed_batch"))
+    merged = upsert.bars_upsert(bars, collapsed)
     return write_bars(merged, new_table_path(spark, "bars"))
 
 
@@ -202,6 +203,21 @@ def price_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.register_report(*_t(spark, tables_dir, "series", "bars"))
 
 
+def report_daily_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with one USD/THB rate per day, so that no bar appears twice."""
+    return report.report_daily_fx(*_t(spark, tables_dir, "series", "bars"))
+
+
+def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' monthly prices, change on the month before and average prices, also in baht."""
+    return summaries.monthly_report(*_t(spark, tables_dir, "series", "bars"))
+
+
+def market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' latest price, its changes over a week, a month and a year, and its value in baht."""
+    return summaries.market_snapshot(*_t(spark, tables_dir, "series", "bars"))
+
+
 # Run log
 
 
@@ -216,7 +232,7 @@ def run_log_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = runlog.run_log_rows(runlog.run_outcomes(series, attempts))
     path = new_table_path(spark, "run_log")
     runlog.append_run_log(rows, None, path)
-    runlog.append_run_log(rows, read_path(spark, path, "run_log"), path)
+    runlog.append_run_log(rows, read_path(spark, path, "run_log"), path, catalog.DEFAULT_RUN_TS)
     return read_path(spark, path, "run_log")
 
 

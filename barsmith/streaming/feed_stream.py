@@ -33,8 +33,6 @@ STAGED_FEED = StructType(
     [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
     + [StructField(c, DoubleType()) for c in PRICE_COLUMNS]
     + [StructField("fetched_at", TimestampNTZType()), StructField("seq", LongType())])
-# Largest set of touched bar keys joined to the staging table with a broadcast.
-KEY_BROADCAST_ROWS = 5_000_000
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
@@ -56,15 +54,15 @@ def latest_feed_versions(load: StagedLoad, new_rows: DataFrame, previous: str |
     (fetched_at, seq), kept only where it is newer than the version applied before.
 
     The versions applied so far are kept as a compact table, one row per bar
-    key, beside each bar version; an apply reads it map-side against the
-    broadcast set of touched keys and writes the updated table into ``state``.
+    key, beside each bar version; an apply joins it with the touched keys and
+    writes the updated table into ``state``.
     This keeps the cost of an apply independent of how often bars were
     re-landed in the past.
     """
     w = Window.partitionBy("series_id", "ts").orderBy(F.col("fetched_at").desc(), F.col("seq").desc())
     newest = write_and_reload(new_rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
                               .drop("_v"), f"{state}/feed_newest")
-    keys = bounded_broadcast(newest.select("series_id", "ts"), KEY_BROADCAST_ROWS)
+    keys = newest.select("series_id", "ts")
     if previous is None:
         winners = newest
         versions = newest.select(*VERSION_COLUMNS)
@@ -76,7 +74,7 @@ def latest_feed_versions(load: StagedLoad, new_rows: DataFrame, previous: str |
                    .where(F.col("_before").isNull() | (F.struct("fetched_at", "seq") > F.col("_before")))
                    .drop("_before"))
         winners = write_and_reload(winners, f"{state}/feed_winners")
-        won = bounded_broadcast(winners.select("series_id", "ts"), KEY_BROADCAST_ROWS)
+        won = winners.select("series_id", "ts")
         versions = (applied.join(won, ["series_id", "ts"], "left_anti")
                     .unionByName(winners.select(*VERSION_COLUMNS)))
     versions.write.parquet(f"{state}/feed_versions")

@@ -24,6 +24,7 @@ from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ticks import BAR_OUT, aggregate_bars, series_intervals
 from barsmith.schemas import TICKS
 from barsmith.sources.bar_store import MonthlyStore
+from barsmith.sources.tables import write_and_reload
 from barsmith.streaming.staging import StagedLoad
 
 # Staged ticks with their bar start, partitioned by the month of the bar start: trades arrive in
@@ -39,8 +40,6 @@ STAGE_PARTITIONS = ["month"]
 TICK_BARS = StructType(
     [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
     + [StructField(c, DoubleType()) for c in BAR_OUT[2:]])
-# Largest set of touched bars joined to the staging table with a broadcast.
-KEY_BROADCAST_ROWS = 5_000_000
 
 
 def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
@@ -69,12 +68,10 @@ def apply_ticks(load: StagedLoad) -> DataFrame | None:
     pending = load.pending_files(STAGED_TICKS)
     if not pending:
         return store.read() if store else None
-    # Touched bars, checkpointed and broadcast after a bounded size check, so the staged history
-    # is filtered map-side while it is scanned; only the staged months they fall in are read
-    # (one list entry per calendar month).
-    keys = bounded_broadcast(load.staged_files(STAGED_TICKS, pending)
-                             .select("series_id", "bucket", "month").distinct().checkpoint(eager=True),
-                             KEY_BROADCAST_ROWS)
+    # Touched bars, written once so that Spark knows their size when it joins them with the staged
+    # history; only the staged months they fall in are read (one list entry per calendar month).
+    keys = write_and_reload(load.staged_files(STAGED_TICKS, pending).select("series_id", "bucket", "month").distinct(),
+                            f"{load.new_state_path(version + 1)}/touched")
     months = [r["month"] for r in keys.select("month").distinct().collect()]
     staged = load.staged_table(STAGED_TICKS).where(F.col("month").isin(months))
     rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket", "month"], "left_semi")

@@ -22,13 +22,12 @@ def test_bounded_broadcast_marks_only_small_sides(spark):
     assert "strategy=broadcast" not in _plan(bounded_broadcast(small, 4), extended=True)
 
 
-def test_upsert_through_shuffle_equals_broadcast(spark, tables_in, monkeypatch):
+def test_upsert_through_shuffle_equals_broadcast(spark, tables_in):
     tables = tables_in("odd")
     bars, bar_batch = read_table(spark, tables, "bars"), read_table(spark, tables, "bar_batch")
     collapsed = upsert.batch_collapse(upsert.batch_normalize(bar_batch))
     broadcast_rows = sorted(map(tuple, upsert.bars_upsert(bars, collapsed).collect()))
-    monkeypatch.setattr(upsert, "BROADCAST_BATCH_ROWS", 0)
-    # Also stop Spark from broadcasting the small test batch on its own size estimate.
+    # Stop Spark from broadcasting the small test batch on its own size estimate.
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

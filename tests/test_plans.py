@@ -5,8 +5,12 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from barsmith.operators import changes
+from barsmith.operators.ordering import sum_before
 from barsmith.plans import jobs
+from barsmith.sources.tables import read_table
 
 # Jobs whose result is a plan over the input tables (writing jobs return a re-read table).
 PLAN_JOBS = [
@@ -17,7 +21,7 @@ PLAN_JOBS = [
     "series_bars_join", "fx_rate_join", "calendar_keys", "price_report", "run_outcomes",
     "feed_latest_n", "ohlcv_cast", "feed_ingest", "chart_latest_n", "parse_date_labels",
     "parse_tooltips", "points_filter", "chart_point_rejects", "chart_ingest", "multi_source_ingest",
-    "series_freshness", "run_summary", "bar_gaps",
+    "series_freshness", "run_summary", "bar_gaps", "report_daily_fx", "monthly_report", "market_snapshot",
 ]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 PAIR_JOINS = ["BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -55,3 +59,24 @@ UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\([^,()]+? (ASC|DESC) NU
 def test_no_window_gathers_a_whole_table(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
     assert not UNPARTITIONED_WINDOW.search(plan)
+
+
+def test_change_refresh_scans_the_bars_three_times_at_most(spark, tables_in):
+    tables = tables_in("sf0.01")
+    plan = _plan(changes.changes_apply(read_table(spark, tables, "series"), read_table(spark, tables, "bars")))
+    bar_scans = [line for line in plan.splitlines() if line.startswith("Location") and "/bars.parquet" in line]
+    assert 1 <= len(bar_scans) <= 3
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_sums_before_each_row_follow_the_order(spark, partitions):
+    rows = [(f"k{i:03d}", i % 5) for i in range(200)]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.k: r.before for r in sum_before(spark.createDataFrame(rows, "k string, n long"), ["k"], F.col("n"), "before").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert got == {k: sum(n for _, n in rows[:i]) for i, (k, _) in enumerate(rows)}
+    empty = spark.createDataFrame([], "k string, n long")
+    assert sum_before(empty, ["k"], F.col("n"), "before").count() == 0
