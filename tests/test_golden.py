@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import round6
-from barsmith.operators import catalog, changes, report, runlog, upsert
+from barsmith.operators import catalog, changes, report, runlog, summaries, upsert
 from barsmith.schemas import ATTEMPTS, BAR_BATCH_LANDED, BARS, CHART_POINTS, SERIES, TICKS
 from barsmith.sources import chart
 from barsmith.operators.ticks import bars_from_ticks
@@ -91,6 +91,32 @@ def test_report_joins_rate_on_exact_date(spark):
     assert report.price_report(series_rows(spark), extra).count() == 17
 
 
+def test_daily_rate_month_and_snapshot(spark):
+    # Made-up bars: two rates on January 31, and a leap-day month before March 31.
+    bars = bars_df(spark, [
+        ("a", 1, D(2024, 1, 31, 5), 30.0, None), ("b", 1, D(2024, 1, 31, 6), 35.0, None),
+        ("c", 1, D(2024, 3, 31, 5), 36.0, None),
+        ("d", 3, D(2023, 3, 31), 50.0, None), ("e", 3, D(2024, 1, 31), 80.0, None), ("f", 3, D(2024, 2, 29), 90.0, None),
+        ("g", 3, D(2024, 3, 24), 120.0, None), ("h", 3, D(2024, 3, 31), 100.0, None), ("i", 3, D(2024, 4, 2), None, None),
+        ("j", 3, None, 7.0, None),
+    ])
+    series = series_rows(spark)
+    one_rate = [r["Close_THB"] for r in report.report_daily_fx(series, bars).where("ID = 3").collect()]
+    assert len(one_rate) == 7 and sorted(x for x in one_rate if x is not None) == [2800.0, 3600.0]
+    months = {str(r.YM1): (r.Open, r.High, r.Close, r.CloseChange, r.CloseChangePct, r.AvgClose, r.AvgClose_THB)
+              for r in summaries.monthly_report(series, bars).where("ID = 3").collect()}
+    assert months == {
+        "2023-03-01": (50.0, 50.0, 50.0, None, None, 50.0, None),
+        "2024-01-01": (80.0, 80.0, 80.0, 30.0, 60.0, 80.0, 2800.0),
+        "2024-02-01": (90.0, 90.0, 90.0, 10.0, 12.5, 90.0, None),
+        "2024-03-01": (120.0, 120.0, 100.0, 10.0, 11.111111, 110.0, 3600.0),
+        "2024-04-01": (None, None, None, None, None, None, None),
+    }
+    latest = {r.series_id: tuple(r)[1:] for r in summaries.market_snapshot(series, bars).collect()}
+    assert latest[3] == (D(2024, 3, 31), 100.0, -16.666667, 11.111111, 100.0, 120.0, 80.0, 3600.0)
+    assert latest[9] == (None,) * 8 and latest[1][-1] is None and len(latest) == 9
+
+
 def test_upsert_last_prices_first_changes_and_replay(spark):
     target = bars_df(spark, [("r1", 1, D(2024, 1, 1), 10.0, None), ("r2", 1, D(2024, 1, 2), 11.0, 1.0)])
     target = target.withColumn("volume", F.when(F.col("record_id") == "r1", 100.0).otherwise(200.0))
