@@ -2,12 +2,14 @@
 
 For each site, the pages that hold a line are counted and divided by the site's page total. A line
 above the boilerplate ratio (menus, notices, licences) is dropped from all pages of that site, and
-stays wherever it is rare. Everything runs as DataFrame functions.
+stays wherever it is rare. Copies of a page count as one page, both for its lines and in the site's
+total; otherwise a text with many copies would lose all its lines on all of them. Everything runs as
+DataFrame functions.
 
 Defined results: lines are compared without blanks at their ends and a page counts once however often
 it repeats a line. Blank lines stay. A null text stays null, an empty one empty, and a text of which
-every line is dropped becomes empty. Pages without a site form one site of their own. Repeated rows
-are pages like any others. Other columns, whatever their names, pass through unchanged, but for
+every line is dropped becomes empty. Pages without a site form one site of their own. Pages with the
+same lines in the same order, blank ones aside, are copies. Other columns, whatever their names, pass through unchanged, but for
 ``n_lines_dropped``, which is replaced.
 """
 
@@ -35,9 +37,10 @@ def site_boilerplate(pages: DataFrame, site: Column, max_ratio: float = MAX_RATI
     Lines are reduced to hashes and counted within each task before they are shuffled. A site has at
     most (lines of an average page / ``max_ratio``) keys, however many pages it has.
     """
+    keys = F.array_distinct(F.array_compact(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_key)))
+    different = pages.select(F.coalesce(site, F.lit("")).alias("site"), keys.alias("keys")).distinct()
     # The null key, once on every page, counts the site's pages.
-    keys = F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_key))
-    counts = (pages.select(F.coalesce(site, F.lit("")).alias("site"), F.explode(F.array_union(keys, F.array(F.lit(None).cast("bigint")))).alias("key"))
+    counts = (different.select("site", F.explode(F.array_append("keys", F.lit(None).cast("bigint"))).alias("key"))
               .groupBy("site", "key").agg(F.count("*").alias("pages")))
     frequent = staged(counts.filter((F.col("pages") >= min_pages) | F.col("key").isNull()), "site_lines")
     totals = frequent.filter(F.col("key").isNull()).select("site", F.col("pages").alias("total"))

@@ -141,6 +141,14 @@ def test_site_lines(spark, odd, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    copied = "Menu\nfirst line of the copied text\nits second line"
+    pages = [(i, copied if i % 3 == 0 else f"Menu\nown {i}", f"site{i % 2}") for i in range(300)]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id bigint, text string, source string")).collect()
+    assert {r.text for r in rows if r.doc_id % 3 == 0} == {copied.removeprefix("Menu\n")}
+    assert all(r.text == f"own {r.doc_id}" for r in rows if r.doc_id % 3)
+
+
 def test_repeated_words_and_host_verdicts(spark, odd, empty):
     def covered(text):
         words, at, places = re.findall(r"[^\x20\x09-\x0D]+", text or ""), {}, set()
