@@ -10,9 +10,10 @@ each table bucket the members are first compared with a few of them only. Half o
 central ones, which share most keys with others: the text from which a group was copied is central, so
 the copies meet there. The other half are different members in each of the many tables. Where the
 members of a large bucket are not all in one component by then, those outside its largest component are
-compared with all members of other components. If they are many, the bucket is first dealt again by
-further half keys, which parts texts that merely share a passage. Every link is confirmed on the full
-shingle sets.
+compared with all members of other components. If they are many, blocks of them are compared by their
+minimum hashes first, which leaves out texts that merely share a passage: a pair needs so many equal
+ones that a similar pair falls short once in 10,000 cases. Every link is confirmed on the full shingle
+sets.
 
 Defined results: null and wordless texts have an empty set and are linked with nothing. A text with
 fewer words than a shingle has its whole word sequence as its one shingle. Rows that share an id count
@@ -21,6 +22,8 @@ as one document. Rows without an id keep a null component and are not linked.
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,8 @@ HALVES = 8  # half keys in each of the two collections
 HASHES = 2  # minimum hashes of a half key
 CENTRES = 4  # central members of a bucket with which the others are compared
 OTHERS = 4  # further members with which they are compared, other ones in each bucket
-OUTSIDERS = 64  # members outside a bucket's largest component that are compared with all others
+OUTSIDERS = 64  # with more members outside its largest component, a bucket is compared in blocks
+BLOCK = 1000  # members on each side of a block, on average
 SLICE_BYTES = 1_000_000
 
 
@@ -53,7 +57,8 @@ def _per_slice(documents: DataFrame, schema: str, compute) -> DataFrame:
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, size and 128-bit digest of its shingle set, and the half keys of both collections."""
+    """``doc_id``, size and 128-bit digest of its shingle set, the half keys of both collections and the
+    last 16 bits of each minimum hash."""
     def compute(texts):
         sets, bounds = shingle_sets(texts, words)
         hashes = minimum_hashes(sets, bounds, 2 * HALVES * HASHES)
@@ -67,10 +72,13 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 digest[filled, i] = np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), bounds[:-1][filled]).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, halves.size + 1, halves.shape[1], dtype=np.int32)),
                                          pa.array(halves.ravel().view(np.int64)))
-        return pa.array(np.diff(bounds), pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), lists
+        ends = hashes.astype(np.uint16)
+        places = np.arange(0, ends.nbytes + 1, 2 * ends.shape[1], dtype=np.int32)
+        minima = pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(places), pa.py_buffer(ends.tobytes())])
+        return pa.array(np.diff(bounds), pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]), lists, minima
 
-    return _per_slice(documents, "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, halves array<bigint>",
-                      compute)
+    return _per_slice(documents, "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, halves array<bigint>, "
+                      "minima binary", compute)
 
 
 def table_keys(nodes: DataFrame) -> DataFrame:
@@ -115,33 +123,74 @@ def leading_members(keys: DataFrame) -> DataFrame:
 def mixed_buckets(keys: DataFrame) -> DataFrame:
     """The rows of ``keys`` whose bucket holds more than one component.
 
-    ``main`` is the bucket's largest component and ``outside`` the number of members in others.
+    ``main`` is the bucket's largest component, ``outside`` the number of members in others and
+    ``members`` that of all.
     """
-    keys = keys.drop("main", "outside")
     mixed = (keys.groupBy("key", "component").count()
              .groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("members"))
-             .select("key", F.col("most.component").alias("main"), (F.col("members") - F.col("most.count")).alias("outside"))
+             .select("key", F.col("most.component").alias("main"), (F.col("members") - F.col("most.count")).alias("outside"), "members")
              .filter("outside > 0"))
     return staged(keys.join(staged(mixed, "mixed_buckets"), "key"), "mixed_bucket_members")
 
 
-def remaining_pairs(keys: DataFrame, found: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
-    """What ``leading_members`` leaves uncompared in large buckets: outsiders with all members of other components.
+def least_equal(per_cent: int) -> int:
+    """How many minimum hashes of two texts are equal at least, but for one in 10,000 pairs of that similarity."""
+    count, share, below = 2 * HALVES * HASHES, per_cent / 100, 0.0
+    for equal in range(count):
+        below += comb(count, equal) * share ** equal * (1 - share) ** (count - equal)
+        if below > 1e-4:
+            return equal
+    return count
+
+
+def block_pairs(members: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
+    """Pairs (a, b) of outsiders and members of other components in large buckets, by size and minimum hashes.
 
-    A bucket with many outsiders is first dealt again by two further half keys, other ones in each
-    table. Similar texts share many tables and so stay together in some; texts that merely share a
-    passage part.
+    Outsiders and members are dealt into blocks, and each pair of blocks is compared by itself, so one
+    bucket is spread over many tasks and only pairs that may be similar leave them.
     """
+    enough = least_equal(per_cent)
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, sizes, components = (block.column(c).to_numpy() for c in ("id", "n_shingles", "component"))
+        minima = np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(len(ids), -1)
+        outsider = block.column("outsider").to_numpy()
+        all_left, right, found = np.flatnonzero(outsider), np.flatnonzero(~outsider), []
+        columns = np.ascontiguousarray(minima[right].T)
+        for first in range(0, len(all_left), 256):
+            left = all_left[first:first + 256]
+            equal = np.zeros((len(left), len(right)), np.uint8)
+            for own, others in zip(minima[left].T, columns):
+                equal += own[:, None] == others
+            i, j = np.nonzero(equal >= enough)
+            i, j = left[i], right[j]
+            wanted = ((components[i] != components[j])
+                      & (100 * np.minimum(sizes[i], sizes[j]) >= per_cent * np.maximum(sizes[i], sizes[j])))
+            found.append(np.stack([ids[i[wanted]], ids[j[wanted]]]))
+        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.table({"a": pairs.min(0), "b": pairs.max(0)})
+
+    rows = members.join(nodes.select("id", "minima"), "id")
+    lefts, rights = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("outside", "members"))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    own = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    columns = ["key", "id", "n_shingles", "component", "minima"]
+    outsiders = (rows.filter("component != main")
+                 .select(*columns, F.lit(True).alias("outsider"), own(lefts).alias("left"), every(rights).alias("right")))
+    others = rows.select(*columns, F.lit(False).alias("outsider"), every(lefts).alias("left"), own(rights).alias("right"))
+    return (outsiders.unionByName(others).groupBy("key", "left", "right")
+            .applyInArrow(compare, "a bigint, b bigint").distinct())
+
+
+def remaining_pairs(keys: DataFrame, found: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
+    """What ``leading_members`` leaves uncompared in large buckets: outsiders with all members of other components."""
     large = staged(keys.groupBy("key").count().filter(F.col("count") > CENTRES + 1).select("key"), "large_buckets")
     known = (keys.drop("component").join(large, "key", "left_semi").join(found, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     members = mixed_buckets(staged(known, "large_bucket_members"))
-    crowded = F.col("outside") > OUTSIDERS
-    further = [F.get("halves", F.pmod(F.xxhash64("key", F.lit(i)), F.lit(2 * HALVES)).cast("int")) for i in range(2)]
-    finer = (members.filter(crowded).join(nodes.select("id", "halves"), "id")
-             .withColumn("key", F.xxhash64("key", *further)).drop("halves"))
-    members = mixed_buckets(members.filter(~crowded).unionByName(finer))
-    return bucket_pairs(members, members.filter("component != main"), per_cent)
+    few = members.filter(F.col("outside") <= OUTSIDERS)
+    return (bucket_pairs(few, few.filter("component != main"), per_cent)
+            .union(block_pairs(members.filter(F.col("outside") > OUTSIDERS), nodes, per_cent)).distinct())
 
 
 def confirmed_links(documents: DataFrame, pairs: DataFrame, words: int, per_cent: int) -> DataFrame:
@@ -202,9 +251,9 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, per_cent: in
     copies = staged(filled.groupBy(*set_key).agg(F.min("doc_id").alias("node"), F.count("*").alias("rows"))
                     .filter("rows > 1").drop("rows"), "copies")
     named = staged(rows.join(copies, set_key, "left")
-                   .select("doc_id", "n_shingles", "halves", F.coalesce("node", "doc_id").alias("node")), "nodes")
+                   .select("doc_id", "n_shingles", "halves", "minima", F.coalesce("node", "doc_id").alias("node")), "nodes")
     nodes = (named.filter((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
-             .select(F.col("node").alias("id"), "n_shingles", "halves"))
+             .select(F.col("node").alias("id"), "n_shingles", "halves", "minima"))
     keys = table_keys(nodes).withColumn("component", F.col("id"))
     links = confirmed_links(documents, bucket_pairs(keys, leading_members(keys), per_cent), words, per_cent)
     # A repeated id may stand for several sets; its rows belong together.

@@ -129,6 +129,20 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
     assert near_duplicates.near_duplicate_components(empty).count() == 0
 
 
+def test_crowded_buckets_compare_all_similar_texts(spark):
+    texts = {}
+    for i in range(100):
+        words = [f"w{i}x{j}" for j in range(200)]
+        texts[2 * i] = " ".join(words)
+        texts[2 * i + 1] = " ".join(words[:182] + [f"new{j}" for j in range(18)])
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    nodes = near_duplicates.signatures(documents, 5).withColumnRenamed("doc_id", "id")
+    keys = nodes.select(F.lit(1).cast("bigint").alias("key"), "id", "n_shingles", F.lit(1).alias("central"))
+    keys = keys.withColumn("component", F.col("id"))
+    found = near_duplicates.remaining_pairs(keys, keys.select("id", "component").limit(0), nodes, 80)
+    assert {(r.a, r.b) for r in found.collect()} == {(2 * i, 2 * i + 1) for i in range(100)}
+
+
 def test_site_lines(spark, odd, empty):
     pages = [(i, f"Menu\nown {i}\n{'rare' if i < 4 else 'x' + str(i)}", "a") for i in range(300)]
     pages += [(1000 + i, "Menu\n only here", "b") for i in range(3)]
