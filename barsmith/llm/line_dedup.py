@@ -1,15 +1,18 @@
 """Removal of lines that a site repeats on many of its pages.
 
 For each site, the pages that hold a line are counted and divided by the site's page total. A line
-above the boilerplate ratio (menus, notices, licences) is dropped from all pages of that site, and
-stays wherever it is rare. Copies of a page count as one page, both for its lines and in the site's
+above the boilerplate ratio (menus, notices) is dropped from all pages of that site, and stays wherever
+it is rare. The longer a line, the less likely it recurs by chance, so for lines of more than 20
+characters (licences, pasted passages) the ratio falls with the square of the length. As near copies of
+a text share long lines too, this lower ratio counts only pages that differ in their longest other line.
+Copies of a page count as one page, both for its lines and in the site's
 total; otherwise a text with many copies would lose all its lines on all of them. Everything runs as
 DataFrame functions.
 
 Defined results: lines are compared without blanks at their ends and a page counts once however often
 it repeats a line. Blank lines stay. A null text stays null, an empty one empty, and a text of which
 every line is dropped becomes empty. Pages without a site form one site of their own. Pages with the
-same lines in the same order, blank ones aside, are copies. Other columns, whatever their names, pass through unchanged, but for
+same lines, blank ones aside, are copies. Other columns, whatever their names, pass through unchanged, but for
 ``n_lines_dropped``, which is replaced.
 """
 
@@ -22,6 +25,8 @@ from barsmith.llm.shared import read, staged
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5  # on fewer pages a line is no boilerplate, however small the site
+SHORT = 20  # characters of a line up to which the ratio holds in full
+MIN_CONTEXTS = 3  # the same for longer lines, in pages with different longest other lines
 
 
 def _line_key(line: Column) -> Column:
@@ -34,18 +39,27 @@ def site_boilerplate(pages: DataFrame, site: Column, max_ratio: float = MAX_RATI
                      min_pages: int = MIN_PAGES) -> DataFrame:
     """One row for each site that has boilerplate: the site and the keys of those lines.
 
-    Lines are reduced to hashes and counted within each task before they are shuffled. A site has at
-    most (lines of an average page / ``max_ratio``) keys, however many pages it has.
+    Lines are reduced to hashes and counted within each task before they are shuffled.
     """
-    keys = F.array_distinct(F.array_compact(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_key)))
-    different = pages.select(F.coalesce(site, F.lit("")).alias("site"), keys.alias("keys")).distinct()
-    # The null key, once on every page, counts the site's pages.
-    counts = (different.select("site", F.explode(F.array_append("keys", F.lit(None).cast("bigint"))).alias("key"))
-              .groupBy("site", "key").agg(F.count("*").alias("pages")))
-    frequent = staged(counts.filter((F.col("pages") >= min_pages) | F.col("key").isNull()), "site_lines")
+    measured = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"),
+                           lambda x: F.when(F.trim(x) != "", F.struct(F.length(F.trim(x)).alias("size"), _line_key(x).alias("key"))))
+    lines = F.sort_array(F.array_distinct(F.array_compact(measured)), asc=False)
+    different = pages.select(F.coalesce(site, F.lit("")).alias("site"), lines.alias("lines")).distinct()
+    longest, second = (F.coalesce(F.get("lines", F.lit(i))["key"], F.lit(0)) for i in range(2))
+    # The null line, once on every page, counts the site's pages.
+    rows = (different.select("site", longest.alias("longest"), second.alias("second"),
+                             F.explode(F.array_append("lines", F.lit(None))).alias("line"))
+            .select("site", "line.size", "line.key", F.when(F.col("line.key") == F.col("longest"), F.col("second"))
+                    .otherwise(F.col("longest")).alias("other")))
+    counts = (rows.groupBy("site", "key", "size", "other").agg(F.count("*").alias("pages"))
+              .groupBy("site", "key", "size").agg(F.sum("pages").alias("pages"), F.count("*").alias("contexts")))
+    frequent = staged(counts.filter((F.col("pages") >= min_pages) | (F.col("contexts") >= MIN_CONTEXTS) | F.col("key").isNull()),
+                      "site_lines")
     totals = frequent.filter(F.col("key").isNull()).select("site", F.col("pages").alias("total"))
-    return (frequent.filter(F.col("key").isNotNull()).join(totals, "site")
-            .filter(F.col("pages") > max_ratio * F.col("total"))
+    lower = max_ratio * F.pow(SHORT / F.col("size"), F.lit(2))
+    often = (F.col("pages") >= min_pages) & (F.col("pages") > max_ratio * F.col("total"))
+    long = (F.col("size") > SHORT) & (F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") > lower * F.col("total"))
+    return (frequent.filter(F.col("key").isNotNull()).join(totals, "site").filter(often | long)
             .groupBy("site").agg(F.collect_list("key").alias("keys")))
 
 

@@ -163,6 +163,17 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert all(r.text == f"own {r.doc_id}" for r in rows if r.doc_id % 3)
 
 
+def test_long_lines_need_fewer_pages(spark):
+    passage, notice = invented(1, 60), "Released under the terms of the Example License, version 3."
+    shared = [invented(10 + i, 30) for i in range(6)]
+    pages = [(i, f"{invented(1000 + i, 40)}\n{'seldom' if i < 6 else i}", "a") for i in range(600)]
+    pages += [(1000 + i, f"{invented(3000 + i, 80)}\n{passage}\n{notice}", "a") for i in range(4)]
+    # Near copies: the same lines but for a short last one.
+    pages += [(2000 + i, "\n".join([*shared, f"copy {i}"]), "a") for i in range(8)]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id bigint, text string, source string")).collect()
+    assert {r.doc_id: r.n_lines_dropped for r in rows if r.n_lines_dropped} == {1000 + i: 2 for i in range(4)}
+
+
 def test_repeated_words_and_host_verdicts(spark, odd, empty):
     def covered(text):
         words, at, places = re.findall(r"[^\x20\x09-\x0D]+", text or ""), {}, set()
