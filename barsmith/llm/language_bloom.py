@@ -1,7 +1,7 @@
 """Language identification with one bit-sliced Bloom filter for all languages.
 
 The most widespread letter n-grams of each language are stored in a table of bitmasks: slot ``s``
-holds one bit for each language. An n-gram's few slots, combined with AND, give all languages that
+holds one bit for each language, in as many 64-bit words as the languages need. An n-gram's few slots, combined with AND, give all languages that
 contain it at once. Over a whole text the bits of each language are counted, the count is corrected
 for the hits that a filter of that fill gives by chance, and the largest share of known n-grams wins.
 
@@ -29,7 +29,7 @@ NGRAMS = 8000  # n-grams that a language's filter holds at most
 NGRAM_BYTES = 5
 SLOTS = 1 << 18
 HASHES = 3
-MAX_LANGUAGES = 64  # bits of a slot; the languages with the most documents are learned
+WORD = 64  # languages in one word of a slot
 SLICE_BYTES = 1_000_000
 
 
@@ -71,18 +71,18 @@ class LanguageFilters:
     """The languages, most frequent first, and their shared table of bitmasks."""
 
     languages: list[str]
-    masks: np.ndarray
+    masks: np.ndarray  # one row of all slots for each word
     chance: np.ndarray  # share of unknown n-grams that each language's filter reports all the same
 
     @classmethod
     def build(cls, ngrams: dict[str, np.ndarray]) -> "LanguageFilters":
         """Filters that hold the given n-gram codes of each language."""
         languages = list(ngrams)
-        masks = np.zeros(SLOTS, np.uint64)
-        for bit, codes in enumerate(ngrams.values()):
+        masks = np.zeros((-(-len(languages) // WORD), SLOTS), np.uint64)
+        for n, codes in enumerate(ngrams.values()):
             for slot in _slots(np.asarray(codes, np.uint64)):
-                masks[slot] |= np.uint64(1 << bit)
-        filled = np.array([((masks >> np.uint64(b)) & np.uint64(1)).mean() for b in range(len(languages))])
+                masks[n // WORD, slot] |= np.uint64(1 << n % WORD)
+        filled = np.array([((masks[n // WORD] >> np.uint64(n % WORD)) & np.uint64(1)).mean() for n in range(len(languages))])
         small = np.uint8 if len(languages) <= 8 else np.uint64
         return cls(languages, masks.astype(small), filled ** HASHES)
 
@@ -93,14 +93,17 @@ class LanguageFilters:
         sizes = np.diff(offsets)
         if not self.languages or not len(codes):
             return [UNKNOWN if not n or not self.languages else self.languages[0] for n in sizes], np.zeros(len(sizes))
-        found = None
-        for slot in _slots(codes):
-            found = self.masks[slot] if found is None else found & self.masks[slot]
+        slots = list(_slots(codes))
         known = np.zeros((len(sizes), len(self.languages)))
         filled = np.flatnonzero(sizes)
-        for bit in range(len(self.languages)):
-            hit = (found >> found.dtype.type(bit)) & found.dtype.type(1)
-            known[filled, bit] = np.add.reduceat(hit, offsets[:-1][filled], dtype=np.int64)
+        for n in range(len(self.languages)):
+            if n % WORD == 0:
+                word = self.masks[n // WORD]
+                found = word[slots[0]]
+                for slot in slots[1:]:
+                    found &= word[slot]
+            hit = (found >> found.dtype.type(n % WORD)) & found.dtype.type(1)
+            known[filled, n] = np.add.reduceat(hit, offsets[:-1][filled], dtype=np.int64)
         share = np.maximum(0, (known / np.maximum(sizes, 1)[:, None] - self.chance) / (1 - self.chance))
         best, total = share.argmax(1), share.sum(1)
         score = np.where(total > 0, share.max(1) / np.where(total > 0, total, 1), 0.0)
@@ -115,7 +118,7 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE, ngra
     """
     known = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     languages = [r["lang"] for r in known.groupBy("lang").count()
-                 .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
+                 .orderBy(F.desc("count"), "lang").collect()]
     sample = bounded_sample(known.select("doc_id", "lang", "text"), "doc_id", "lang", per_language)
 
     def codes(batches):
@@ -132,8 +135,8 @@ def learn_languages(documents: DataFrame, per_language: int = PER_LANGUAGE, ngra
     rows = (sample.select("lang", "text").mapInArrow(codes, "lang string, code bigint")
             .groupBy("lang", "code").count()
             .withColumn("rank", F.row_number().over(widest)).filter(F.col("rank") <= ngrams)
-            .select("lang", "code").toPandas())
-    by_language = {k: v["code"].to_numpy(np.int64).view(np.uint64) for k, v in rows.groupby("lang")}
+            .groupBy("lang").agg(F.collect_list("code").alias("codes")).toArrow())
+    by_language = {k.as_py(): v.values.to_numpy().view(np.uint64) for k, v in zip(rows["lang"], rows["codes"])}
     return LanguageFilters.build({k: by_language[k] for k in languages if k in by_language})
 
 

@@ -163,6 +163,16 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert all(r.text == f"own {r.doc_id}" for r in rows if r.doc_id % 3)
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    words = {f"l{n}": ["".join(np.random.default_rng([n, w]).choice(list("abcdefghijklmnop"), 7)) for w in range(20)] for n in range(70)}
+    rows = [(10 * n + i, " ".join(np.random.default_rng(i).permutation(own)), lang)
+            for n, (lang, own) in enumerate(words.items()) for i in range(10)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = language_bloom.identify_languages(documents, language_bloom.learn_languages(documents), "found")
+    assert found.filter("found != lang").count() == 0
+
+
 def test_long_lines_need_fewer_pages(spark):
     passage, notice = invented(1, 60), "Released under the terms of the Example License, version 3."
     shared = [invented(10 + i, 30) for i in range(6)]
