@@ -32,7 +32,6 @@ from pyspark.sql.window import Window
 
 from barsmith.llm.shared import free_memory, read, slices, staged
 from barsmith.llm.shingles import minimum_hashes, shingle_sets
-from barsmith.operators.joins import bounded_broadcast
 
 HALVES = 8  # half keys in each of the two collections
 HASHES = 2  # minimum hashes of a half key
@@ -197,7 +196,7 @@ def confirmed_links(documents: DataFrame, pairs: DataFrame, words: int, per_cent
     """The pairs whose full shingle sets are similar enough."""
     pairs = staged(pairs, "candidate_pairs")
     wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    texts = documents.join(bounded_broadcast(wanted), "doc_id", "left_semi")
+    texts = documents.join(wanted, "doc_id", "left_semi")
 
     def compute(texts):
         sets, bounds = shingle_sets(texts, words)
