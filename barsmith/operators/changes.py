@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.numeric import change_pair
 from barsmith.operators.catalog import is_active
-from barsmith.operators.joins import bounded_broadcast
-from barsmith.operators.ordering import asc_order, desc_order, sum_before, top_n_per_series, with_series_order
+from barsmith.operators.ordering import asc_order, desc_order, month_key, sum_before, top_n_per_series, with_series_order
 from barsmith.schemas import BAR_COLUMNS
 from barsmith.sources.tables import new_table_path, write_and_reload
 
@@ -78,7 +77,7 @@ def close_change_recent(bars: DataFrame) -> DataFrame:
 
 def series_semi_join(series: DataFrame, bars: DataFrame) -> DataFrame:
     """Bars of active catalog series, each once, all columns unchanged."""
-    ids = bounded_broadcast(series.where(is_active(series)).select("series_id").distinct())
+    ids = series.where(is_active(series)).select("series_id").distinct()
     return bars.join(ids, "series_id", "left_semi").select(*BAR_COLUMNS)
 
 
@@ -92,11 +91,45 @@ def bars_ordered(bars: DataFrame) -> DataFrame:
     counts = _keyed(bars).groupBy("series_id").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sum_before(counts, ["series_id"], F.col("_n"), "_off")
     ordered = with_series_order(bars)
-    return (ordered.join(bounded_broadcast(offsets), "series_id")
+    return (ordered.join(offsets, "series_id")
             .select("record_id", "series_id", "ts", "close",
                     (F.col("_off") + F.col("rn_asc")).cast("long").alias("pos")))
 
 
+def _with_pairs(ordered: DataFrame) -> DataFrame:
+    """Bars with the change against ``prev_close``, or with their stored pair where it is undefined."""
+    change, pct = change_pair(F.col("close"), F.col("prev_close"))
+    defined = change.isNotNull() & pct.isNotNull()
+    return ordered.withColumns({
+        "close_change": F.when(defined, change).otherwise(F.col("close_change")),
+        "close_change_pct": F.when(defined, pct).otherwise(F.col("close_change_pct"))})
+
+
+def changes_around(bars: DataFrame, touched: DataFrame) -> DataFrame:
+    """The bars whose change may be outdated after a write into the months ``touched`` (series_id, month).
+
+    These are the bars of the touched months and the first bar after each; they come back with their
+    changes recomputed. No other bar is shuffled: the close before a month's first bar comes from a
+    summary with one row per series and month, which combines inside each map task.
+    """
+    keyed = _keyed(bars).withColumn("month", month_key(F.col("ts")))
+    order = F.struct("ts", "record_id")
+    months = keyed.groupBy("series_id", "month").agg(F.max_by("close", order).alias("_last"),
+                                                     F.min_by("record_id", order).alias("_first"))
+    by_month = Window.partitionBy("series_id").orderBy("month")
+    marks = (months.join(touched.withColumn("_touched", F.lit(True)), ["series_id", "month"], "left")
+             .select("series_id", "month", "_first", F.coalesce("_touched", F.lit(False)).alias("_touched"),
+                     F.lag("_last").over(by_month).alias("_before"),
+                     F.lag("_touched", 1, False).over(by_month).alias("_follows"))
+             .where(F.col("_touched") | F.col("_follows")))
+    in_month = Window.partitionBy("series_id", "month").orderBy(*asc_order())
+    return _with_pairs(
+        keyed.join(marks, ["series_id", "month"])
+        .where(F.col("_touched") | (F.col("record_id") == F.col("_first")))
+        .withColumn("prev_close", F.when(F.row_number().over(in_month) == 1, F.col("_before"))
+                    .otherwise(F.lag("close").over(in_month)))).select(*bars.columns)
+
+
 def refresh_modes(series: DataFrame) -> DataFrame:
     """Active series and their refresh mode: 'full' when never loaded, else 'recent'."""
     return (series.where(is_active(series))
@@ -117,7 +150,7 @@ def _recent_changes(bars: DataFrame, modes: DataFrame) -> DataFrame:
 
 def changes_refresh(series: DataFrame, bars: DataFrame) -> DataFrame:
     """The close-change updates of one run, with the mode that produced each."""
-    modes = bounded_broadcast(refresh_modes(series))
+    modes = refresh_modes(series)
     full = _defined(_full_rows(bars, modes)).select(*CHANGE_OUT).withColumn("mode", F.lit("full"))
     recent = _recent_changes(bars, modes).withColumn("mode", F.lit("recent"))
     return full.unionByName(recent)
@@ -128,36 +161,12 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
 
     Rows of never-loaded active series are recomputed in one pass over their
     history. All other rows are read once: those of active series take their (at
-    most ten) recomputed pairs through a join, the rest pass through untouched.
-    """
-    return apply_refresh(bars, bounded_broadcast(refresh_modes(series)))
-
-
-def apply_refresh(bars: DataFrame, modes: DataFrame, kept_pairs: DataFrame | None = None) -> DataFrame:
-    """Bars with changes refreshed per ``modes`` (series_id, mode 'full' or 'recent').
-
-    Where a fully refreshed bar's change is undefined, its stored pair stays.
-    ``kept_pairs`` (record_id, close_change, close_change_pct) overrides which
-    pair that is: a continuous load passes the pairs stored before it started,
-    so that applying its input in several steps ends where one step would
-    (a bar missing from ``kept_pairs`` keeps NULLs, as a newly inserted bar).
+    most ten) recomputed pairs through a join, the rest pass through untouched. Where a bar's change is
+    undefined, its stored pair stays.
     """
-    defined = F.col("close_change").isNotNull() & F.col("close_change_pct").isNotNull()
+    modes = refresh_modes(series)
     full_ids = modes.where(F.col("mode") == "full").select("series_id")
-    full_src = (bars.join(full_ids, "series_id", "left_semi")
-                .withColumnRenamed("close_change", "_old_cc")
-                .withColumnRenamed("close_change_pct", "_old_ccp"))
-    if kept_pairs is not None:
-        kept = kept_pairs.select("record_id", F.col("close_change").alias("_kept_cc"),
-                                 F.col("close_change_pct").alias("_kept_ccp"))
-        full_src = (full_src.drop("_old_cc", "_old_ccp").join(kept, "record_id", "left")
-                    .withColumnRenamed("_kept_cc", "_old_cc").withColumnRenamed("_kept_ccp", "_old_ccp"))
-    full_new = _with_changes(with_series_order(full_src))
-    full_out = full_new.select(
-        *[F.col(c) for c in BAR_COLUMNS if c not in ("close_change", "close_change_pct")],
-        F.when(defined, F.col("close_change")).otherwise(F.col("_old_cc")).alias("close_change"),
-        F.when(defined, F.col("close_change_pct")).otherwise(F.col("_old_ccp")).alias("close_change_pct"),
-    ).select(*BAR_COLUMNS)
+    full_out = _with_pairs(with_series_order(bars.join(full_ids, "series_id", "left_semi"))).select(*BAR_COLUMNS)
 
     # At most ten rows per series, written once: Spark then knows their size when it joins them.
     updates = write_and_reload(

@@ -1,22 +1,17 @@
-"""Join helpers that keep the big side where it is.
+"""How the operators join small sides with large tables.
 
-``bounded_broadcast`` marks a side for broadcast only after proving it is
-small: it counts at most ``max_rows + 1`` rows, so the check itself costs no
-more than the bound however large the input is. Above the bound the side is
-returned unmarked and Spark plans a shuffle join (which adaptive execution can
-still turn into a broadcast once it has measured the real size).
+No join carries a broadcast hint. Spark broadcasts a side whose size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, and it knows the size of stored tables. Sides that are
+computed from large tables are written first, so that their size is known as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Catalog-sized sides (one row per series or per capture) stay far below this.
-DIMENSION_ROWS = 2_000_000
+from barsmith.sources.tables import new_table_path, write_and_reload
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it provably has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, so that Spark knows its size when it joins it."""
+    return write_and_reload(df, new_table_path(df.sparkSession, "join_side"))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.ids import run_time
 from barsmith.functions.intervals import INTRADAY_MINUTES, feed_interval, route
 from barsmith.operators.catalog import DEFAULT_RUN_TS
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ordering import with_series_order
 from barsmith.operators.runlog import run_outcomes
 
@@ -51,7 +50,7 @@ def run_summary(series: DataFrame, attempts: DataFrame) -> DataFrame:
                   .withColumn("_r", F.row_number().over(last))
                   .where(F.col("_r") == 1)
                   .select("series_id", F.col("status").alias("final_status"), "n_lines"))
-    routes = bounded_broadcast(series.select("series_id", route(F.col("source")).alias("route")))
+    routes = series.select("series_id", route(F.col("source")).alias("route"))
     return (per_series.join(routes, "series_id")
             .groupBy("route", "final_status")
             .agg(F.count(F.lit(1)).alias("n_series"), F.sum("n_lines").cast("long").alias("n_lines")))
@@ -78,8 +77,7 @@ def bar_gaps(series: DataFrame, bars: DataFrame) -> DataFrame:
     a feed code, else a day): minutes or hours, calendar days, weeks or
     calendar months. Bars without time and uncatalogued series are left out.
     """
-    codes = bounded_broadcast(series.select("series_id", feed_interval(F.col("interval")).alias("code"))
-                              .dropDuplicates(["series_id"]))
+    codes = series.select("series_id", feed_interval(F.col("interval")).alias("code")).dropDuplicates(["series_id"])
     timed = bars.where(F.col("ts").isNotNull()).join(codes, "series_id")
     ordered = with_series_order(timed, lag_cols=("ts",))
     steps = interval_steps(F.col("prev_ts"), F.col("ts"), F.col("code"))

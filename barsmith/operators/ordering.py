@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 
 from barsmith.sources.tables import new_table_path, write_and_reload
 
-# Month of a bar, with one key older than every real month for bars without ts.
+# Month key of bars without ts.
 NO_TS_MONTH = dt.date(1, 1, 1)
 
 
-def _month_key(ts: Column) -> Column:
+def month_key(ts: Column) -> Column:
+    """Month of a bar time; bars without one share a key older than every month."""
     return F.coalesce(F.trunc(ts.cast("date"), "MM"), F.lit(NO_TS_MONTH.isoformat()).cast("date"))
 
 
@@ -46,7 +47,7 @@ def with_series_order(bars: DataFrame, lag_cols: tuple[str, ...] = ("close",)) -
     ``prev_<c>`` is the value of the bar just before in the series, NULL for
     the first bar and when that value is NULL (NULLs are not skipped).
     """
-    keyed = bars.where(F.col("series_id").isNotNull()).withColumn("_month", _month_key(F.col("ts")))
+    keyed = bars.where(F.col("series_id").isNotNull()).withColumn("_month", month_key(F.col("ts")))
     in_month = Window.partitionBy("series_id", "_month").orderBy(*asc_order())
     ranked = keyed.withColumn("_rn", F.row_number().over(in_month))
     for c in lag_cols:

@@ -6,11 +6,11 @@ vanish) and converts every price with the close of the rate series on the
 bar's calendar date. The rate join is an exact-date equi-join, never as-of,
 and the rate series themselves are left unconverted.
 
-Plan shape: the catalog is broadcast into the bar scan (inner join, bars are
-never shuffled for it); catalog rows without bars are added back by an anti
+Plan shape: a small catalog is joined inside the bar scan (bars are never
+shuffled for it); catalog rows without bars are added back by an anti
 join against the distinct bar series ids, which aggregate partially to one
-row per series before moving. The rate side is one series' bars, broadcast
-after a bounded size check.
+row per series before moving. The rate side is one series' bars, written
+first so that Spark knows its size.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import calendar_date, month_start
 from barsmith.functions.numeric import change_pair
-from barsmith.operators.joins import DIMENSION_ROWS, bounded_broadcast
+from barsmith.operators.joins import sized
 from barsmith.operators.ticks import bars_from_ticks
 
 # The USD/THB rate series: series 1 is the daily rate used for conversion, series 2 the weekly one.
@@ -37,7 +37,7 @@ def catalog_bars(series: DataFrame, bars: DataFrame, series_cols: list[str],
     """Every catalog row with each of its bars; a catalog row without bars appears once."""
     cat = series.select("series_id", *[c for c in series_cols if c != "series_id"])
     b = bars.where(F.col("series_id").isNotNull()).select("series_id", *bar_cols)
-    matched = b.join(bounded_broadcast(cat), "series_id")
+    matched = b.join(cat, "series_id")
     present = b.select("series_id").distinct()
     lonely = cat.join(present, "series_id", "left_anti")
     for c in bar_cols:
@@ -75,8 +75,7 @@ def attach_fx(rows: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID
     Rows of the excluded (rate) series keep NULL rate columns. With ``fx_rates``, a date with two
     rate bars doubles the row; with ``daily_fx_rates`` each date has one rate.
     """
-    # Materialized once: the size check and the join then read the rate bars, not the bar table.
-    fx = bounded_broadcast(rates(bars, fx_series_id).checkpoint(eager=True), DIMENSION_ROWS)
+    fx = sized(rates(bars, fx_series_id))
     cond = ((calendar_date(F.col("ts")) == F.col("_fx_date"))
             & ~F.col("series_id").isin(*excluded_ids))
     return rows.join(fx, cond, "left").drop("_fx_date")
@@ -153,16 +152,14 @@ def daily_close_report(series: DataFrame, ticks: DataFrame, fx_series_id: int =
     previous-day window per series is bounded by the length of the calendar,
     not by the number of trades.
     """
-    # One row per series and day, far smaller than the ticks: checkpointed once so the rate side's
-    # size check and the final plan read it instead of aggregating the ticks twice.
-    daily = (bars_from_ticks(ticks, series, fixed_code="Day")
-             .select("series_id", F.col("ts").cast("date").alias("day"), "close")
-             .checkpoint(eager=True))
+    # One row per series and day, written once, as it is read twice.
+    daily = sized(bars_from_ticks(ticks, series, fixed_code="Day")
+                  .select("series_id", F.col("ts").cast("date").alias("day"), "close"))
     prev = F.lag("close").over(Window.partitionBy("series_id").orderBy("day"))
     change, pct = change_pair(F.col("close"), prev)
     daily = daily.select("series_id", "day", "close", change.alias("close_change"),
                          pct.alias("close_change_pct"))
-    fx = bounded_broadcast(
+    fx = sized(
         daily.where(F.col("series_id") == F.lit(fx_series_id))
         .select(F.col("day").alias("_fx_day"), F.col("close").alias("usd_thb")))
     cond = (F.col("day") == F.col("_fx_day")) & ~F.col("series_id").isin(*excluded_ids)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.ids import key_id, run_time, ts_text
 from barsmith.operators.catalog import DEFAULT_RETRY_MAX, DEFAULT_RUN_TS, plan_with_keys
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import RUN_LOG
 
 # Log texts, as operators and dashboards search for them.
@@ -46,7 +45,7 @@ def run_outcomes(series: DataFrame, attempts: DataFrame) -> DataFrame:
         "series_id", F.lit(1).alias("line"), F.lit("FAILED").alias("status"),
         unknown_source_message(F.col("source")).alias("message"))
 
-    known = bounded_broadcast(plan.where(F.col("route").isNotNull()).select("series_id", "R"))
+    known = plan.where(F.col("route").isNotNull()).select("series_id", "R")
     tried = (attempts.dropDuplicates(["series_id", "attempt"])
              .join(known, "series_id")
              .where((F.col("attempt") >= 1) & (F.col("attempt") <= F.col("R"))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import month_start
 from barsmith.functions.numeric import change_pair
-from barsmith.operators.joins import bounded_broadcast
+from barsmith.operators.joins import sized
 from barsmith.operators.report import FX_EXCLUDED_IDS, FX_SERIES_ID, attach_fx, daily_fx_rates
 from barsmith.schemas import PRICE_COLUMNS
 
@@ -51,17 +51,15 @@ def market_snapshot(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_S
                     excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS) -> DataFrame:
     """Each catalog series' latest price, its change over a week, a month and a year, and its one-year range."""
     dated, priced = _dated(bars), F.col("close").isNotNull()
-    # One row per series, written once so that the size check and the join don't scan the bars again.
-    latest = (dated.where(priced).groupBy("series_id")
-              .agg(F.max_by(F.struct("ts", "close"), F.struct("ts", "record_id")).alias("last"))
-              .select("series_id", F.col("last.ts").alias("last_ts"), F.col("last.close").alias("last_close"))
-              .checkpoint(eager=True))
+    latest = sized(dated.where(priced).groupBy("series_id")
+                   .agg(F.max_by(F.struct("ts", "close"), F.struct("ts", "record_id")).alias("last"))
+                   .select("series_id", F.col("last.ts").alias("last_ts"), F.col("last.close").alias("last_close")))
 
     def close_before(span: str) -> Column:
         return F.max_by("close", _order_where(priced & (F.col("ts") <= F.col("last_ts") - F.expr(f"INTERVAL {span}"))))
 
     in_year = (F.col("ts") > F.col("last_ts") - F.expr("INTERVAL '1' YEAR")) & (F.col("ts") <= F.col("last_ts"))
-    figures = (dated.join(bounded_broadcast(latest), "series_id")
+    figures = (dated.join(latest, "series_id")
                .groupBy("series_id", "last_ts", "last_close")
                .agg(close_before("'7' DAY").alias("week"),
                     close_before("'1' MONTH").alias("month"),

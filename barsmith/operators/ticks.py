@@ -3,7 +3,7 @@
 Trades are the largest table and heavily skewed (one series may carry a large
 share of them). The build therefore never groups whole series:
 
-1. the catalog (interval per series) is broadcast after a bounded size check,
+1. the catalog (interval per series) is joined first, inside the scan while it is small,
    which also drops trades of uncatalogued series map-side;
 2. repeated deliveries of a trade are removed by a shuffle on tick_id, whose
    values are spread evenly whatever the series;
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import bucket_start
 from barsmith.functions.intervals import feed_interval
-from barsmith.operators.joins import bounded_broadcast
 
 BAR_OUT = ["series_id", "ts", "open", "high", "low", "close", "volume"]
 
@@ -32,7 +31,7 @@ def series_intervals(series: DataFrame, fixed_code: str | None = None) -> DataFr
 
 def priced_ticks(ticks: DataFrame, series: DataFrame, fixed_code: str | None = None) -> DataFrame:
     """Catalogued, priced, de-duplicated ticks with their bar start ``bucket``."""
-    codes = bounded_broadcast(series_intervals(series, fixed_code))
+    codes = series_intervals(series, fixed_code)
     # The bucket is computed before de-duplication so that only fixed-width columns are shuffled.
     return (ticks.where(F.col("price").isNotNull())
             .select("series_id", "tick_id", "ts", "price", "size")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.ids import bar_record_id, run_time
 from barsmith.operators.catalog import DEFAULT_RUN_TS
-from barsmith.operators.joins import bounded_broadcast
+from barsmith.operators.joins import sized
 from barsmith.schemas import BAR_COLUMNS, BATCH_COLUMNS, CHANGE_COLUMNS, PRICE_COLUMNS
 
 VALID_WIDTHS = (6, 8)
@@ -39,7 +39,7 @@ def batch_normalize(bar_batch: DataFrame) -> DataFrame:
 
     Six-field records carry NULL change values whatever was delivered.
     """
-    bad = bounded_broadcast(_bad_series(bar_batch))
+    bad = sized(_bad_series(bar_batch))
     six = F.col("n_fields") == F.lit(6)
     return (bar_batch.join(bad, "series_id", "left_anti")
             .where(F.col("ts").isNotNull())
@@ -50,7 +50,7 @@ def batch_normalize(bar_batch: DataFrame) -> DataFrame:
 
 def batch_rejects(bar_batch: DataFrame) -> DataFrame:
     """Rows batch_normalize drops, with reason 'bad_width' or 'null_ts'."""
-    bad = bounded_broadcast(_bad_series(bar_batch).withColumn("_bad", F.lit(True)))
+    bad = sized(_bad_series(bar_batch).withColumn("_bad", F.lit(True)))
     marked = bar_batch.join(bad, "series_id", "left")
     return (marked.where(F.col("_bad").isNotNull() | F.col("ts").isNull())
             .select("series_id", "seq",

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from barsmith.operators import catalog, changes, export, monitoring, report, runlog, summaries, ticks, upsert
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
-from barsmith.sources.tables import new_table_path, read_path, read_table, write_and_reload, write_bars
+from barsmith.sources.tables import new_table_path, read_path, read_table, table_path, write_and_reload, write_bars
+from barsmith.streaming import chart_stream, feed_stream, tick_stream
+from barsmith.streaming.apply import LoadedTables
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -314,6 +316,41 @@ def chart_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.chart_csv_export(chart_points, new_table_path(spark, "chart_csv"))
 
 
+# Continuous loads
+
+
+def _landed(tables_dir: str, name: str) -> str:
+    """The table's files as a pattern, since Spark streams from a single file only by a pattern."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
+def _feed_load(spark: SparkSession, tables_dir: str) -> LoadedTables:
+    return feed_stream.run_feed_load(spark, _landed(tables_dir, "feed_bars"), new_table_path(spark, "feed_load"),
+                                     *_t(spark, tables_dir, "series", "bars"))
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars after the continuous feed load has read the landed feed."""
+    return _feed_load(spark, tables_dir).bars
+
+
+def ingest_stream_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous feed load's log: one line for each fetch and series that it loaded."""
+    return _feed_load(spark, tables_dir).run_log
+
+
+def chart_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars after the continuous chart load has read the landed captures."""
+    return chart_stream.run_chart_load(spark, _landed(tables_dir, "chart_points"), new_table_path(spark, "chart_load"),
+                                       *_t(spark, tables_dir, "series", "bars")).bars
+
+
+def tick_bars_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OHLCV bars kept current from the landed ticks."""
+    return tick_stream.run_tick_bars(spark, _landed(tables_dir, "ticks"), new_table_path(spark, "tick_load"),
+                                     *_t(spark, tables_dir, "series"))
+
+
 # Whole runs
 
 

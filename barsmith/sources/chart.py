@@ -20,7 +20,6 @@ from barsmith.functions.intervals import CHART
 from barsmith.functions.locators import DEFAULT_CHART_BASE, chart_url
 from barsmith.functions.text import parse_date_label, parse_tooltip
 from barsmith.operators.catalog import INCREMENTAL_DEPTH, plan_with_keys
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.schemas import BATCH_COLUMNS
 
 POINT_KEY = ["url", "interval", "point_idx"]
@@ -79,7 +78,7 @@ def _chosen_points(series: DataFrame, points: DataFrame, base: str,
     positions. ``dense_rank`` with a literal limit is trimmed inside each map
     task before the shuffle, and keeps re-landed copies of a position together.
     """
-    plan = bounded_broadcast(chart_plan(series, base, incremental_depth))
+    plan = chart_plan(series, base, incremental_depth)
     matched = points.join(plan, ["url", "interval"])
     initial = matched.where(F.col("mode") == F.lit("initial"))
     w = Window.partitionBy("series_id").orderBy(F.col("point_idx").desc())

@@ -8,7 +8,7 @@ the load plan allows.
 
 A feed row belongs to every active feed-routed series whose symbol, exchange
 and resolved interval equal its own exactly. The plan side is catalog-sized
-and broadcast after a bounded size check, so the landed rows are matched
+and small enough for Spark to broadcast it, so the landed rows are matched
 map-side. Picking the latest version is a ``row_number() = 1`` window that
 Spark trims inside each map task before the shuffle.
 """
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.intervals import FEED
 from barsmith.functions.numeric import finite_or_null
 from barsmith.operators.catalog import INCREMENTAL_DEPTH, INITIAL_FEED_DEPTH, plan_with_keys
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ordering import top_n_per_series
 from barsmith.schemas import BATCH_COLUMNS, PRICE_COLUMNS
 
@@ -46,7 +45,7 @@ def feed_plan(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
 def match_feed(plan: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Feed rows (with a non-NULL datetime) attached to every plan series of the same key."""
     keyed = feed_rows.where(F.col("datetime").isNotNull())
-    return keyed.join(bounded_broadcast(plan), ["symbol", "exchange", "interval"])
+    return keyed.join(plan, ["symbol", "exchange", "interval"])
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -62,7 +61,7 @@ def feed_latest_n(series: DataFrame, feed_bars: DataFrame, initial_depth: int =
     cols = ["series_id", "datetime", "rn", *PRICE_COLUMNS]
     parts = []
     # One branch per load mode, each with a literal depth so the newest-n cut can run map-side;
-    # the mode filter is applied to the broadcast plan, so each feed row is shuffled by one branch.
+    # the mode filter is applied to the plan, so each feed row is shuffled by one branch.
     for mode, depth in (("initial", initial_depth), ("incremental", incremental_depth)):
         versions = latest_versions(match_feed(plan.where(F.col("mode") == F.lit(mode)), feed_bars))
         parts.append(top_n_per_series(versions, depth, [F.col("datetime").desc()]).select(*cols))

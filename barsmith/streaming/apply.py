@@ -1,85 +1,117 @@
-"""The apply step shared by the continuous bar loads.
+"""What the continuous bar loads do with a micro-batch.
 
-Newly staged rows become a collapsed batch, the batch is upserted into the
-current bars, series that received rows get a full change refresh, and the
-catalog stamp, a log line per such series and the progress record follow, in
-that order. Every write goes to a new version folder.
+Delivered bars are upserted, and close changes are brought up to date: over the whole history of a
+series that the load meets for the first time, and around the written bars of all others. Both give the
+same bars as one upsert of everything delivered, followed by a full refresh of the series that received
+rows, however the deliveries were split.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
-
-from barsmith.functions.ids import key_id, run_time
-from barsmith.operators.catalog import DEFAULT_RUN_TS, mark_success
-from barsmith.operators.changes import apply_refresh
-from barsmith.operators.joins import bounded_broadcast
-from barsmith.operators.runlog import append_run_log
-from barsmith.operators.upsert import upsert_for_refresh
-from barsmith.sources.tables import read_path, write_and_reload, write_bars
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+
+from barsmith.functions.ids import key_id, run_time, ts_text
+from barsmith.operators.catalog import mark_success
+from barsmith.operators.changes import changes_around
+from barsmith.operators.ordering import month_key
+from barsmith.operators.upsert import bars_upsert
+from barsmith.schemas import BAR_COLUMNS, BARS, CHANGE_COLUMNS, PRICE_COLUMNS, SERIES
+from barsmith.sources.tables import new_table_path, write_and_reload
 from barsmith.streaming.staging import StagedLoad
 
-BatchBuilder = Callable[[StagedLoad, DataFrame, "str | None", str], DataFrame]
+# A delivered bar. Of the versions of one bar the last by (fetched_at, seq) is valid.
+DELIVERY = StructType(
+    [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
+    + [StructField(c, DoubleType()) for c in PRICE_COLUMNS]
+    + [StructField("fetched_at", TimestampNTZType()), StructField("seq", LongType())])
+
+# Bars as a load wrote them, with the changes stored before the load: where a change is undefined, these stay.
+LOADED_BARS = StructType([*BARS.fields, *[StructField(f"stored_{c}", DoubleType()) for c in CHANGE_COLUMNS]])
+
+FETCH_LOG = StructType(
+    [StructField("log_id", StringType()), StructField("series_id", StringType()),
+     StructField("fetched_at", TimestampNTZType()), StructField("status", StringType()),
+     StructField("message", StringType()), StructField("created_at", TimestampNTZType())])
+
+
+@dataclass
+class LoadedTables:
+    """The tables after a call of a continuous load."""
+
+    bars: DataFrame
+    series: DataFrame
+    run_log: DataFrame
+
+
+def bar_step(load: StagedLoad, bars: DataFrame, run_ts: dt.datetime):
+    """The apply step that folds delivered bars into ``bars``, the table stored before the load."""
+    order = F.struct("fetched_at", "seq")
+
+    def apply(rows: DataFrame, version: int) -> None:
+        latest = (rows.groupBy("series_id", "ts").agg(F.max_by(F.struct(*PRICE_COLUMNS, "fetched_at", "seq"), order).alias("_row"))
+                  .select("series_id", "ts", "_row.*"))
+        earlier = (load.versions("deliveries", DELIVERY).join(latest.select("series_id", "ts"), ["series_id", "ts"], "left_semi")
+                   .groupBy("series_id", "ts").agg(F.max(order).alias("_earlier")))
+        batch = load.append(latest.join(earlier, ["series_id", "ts"], "left")
+                            .where(F.col("_earlier").isNull() | (order > F.col("_earlier"))).drop("_earlier"),
+                            "deliveries", version)
+        if batch.isEmpty():
+            return
 
+        known = (load.versions("bars", LOADED_BARS).join(batch.select("series_id"), "series_id", "left_semi")
+                 .select("series_id").distinct())
+        kept = [F.col(f"stored_{c}").alias(c) for c in CHANGE_COLUMNS]
+        history = loaded_over(bars, load.newest("bars", LOADED_BARS, ["record_id"]), kept).join(
+            batch.select("series_id"), "series_id", "left_semi")
+        upserted = bars_upsert(history, batch.withColumns({c: F.lit(None).cast("double") for c in CHANGE_COLUMNS}), run_ts)
+        months = batch.select("series_id", month_key(F.col("ts")).alias("month")).unionByName(
+            upserted.join(known, "series_id", "left_anti").select("series_id", month_key(F.col("ts")).alias("month")))
+        upserted = upserted.withColumns({f"stored_{c}": F.col(c) for c in CHANGE_COLUMNS})
+        load.append(changes_around(upserted, months.distinct()), "bars", version)
 
-def stream_log_rows(counts: DataFrame, version: int, run_ts: dt.datetime) -> DataFrame:
-    """One SUCCESS line per series that received rows in an apply, id fixed by (apply, series)."""
+    return apply
+
+
+def loaded_over(bars: DataFrame, loaded: DataFrame, changes: list) -> DataFrame:
+    """``bars`` with the rows that a load wrote in place of the stored ones, or added to them."""
+    others = [c for c in BAR_COLUMNS if c not in CHANGE_COLUMNS]
+    return (bars.select(*BAR_COLUMNS).join(loaded.select("record_id"), "record_id", "left_anti")
+            .unionByName(loaded.select(*others, *changes)).select(*BAR_COLUMNS))
+
+
+def log_fetches(load: StagedLoad, run_ts: dt.datetime) -> DataFrame:
+    """Append one line for each fetch and series that isn't logged yet; returns the whole log.
+
+    Called when all that has landed is applied, so a fetch counts in full, however its rows were split
+    into files and micro-batches. Repeated copies of a row count once. Rows of a fetch that land after
+    it was logged are loaded, but don't change its line.
+    """
     ts = run_time(run_ts)
-    return counts.select(
-        key_id(F.lit("stream"), F.lit(version), F.col("series_id")).alias("log_id"),
-        F.col("series_id").cast("string").alias("series_id"),
-        F.lit("SUCCESS").alias("status"),
-        F.format_string("Inserted %d rows", F.col("n")).alias("message"),
-        ts.alias("created_at"))
-
-
-def apply_pending(load: StagedLoad, staged_schema: StructType, batch_of: BatchBuilder, base_series: DataFrame,
-                  base_bars: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                  quarantine: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
-    """Fold every pending staged file into bars; returns the current bars table.
-
-    ``batch_of(load, new_rows, previous_state, state)`` turns the newly staged
-    rows into a collapsed batch keyed by (series_id, ts); it may read side
-    tables of the previous state folder and write its own into ``state``.
-    Writes, in order: bars, catalog, run log, progress.
+    fetches = (load.staged().groupBy("series_id", "fetched_at").agg(F.count_distinct("seq").alias("n"))
+               .select(key_id(F.lit("fetch"), F.col("series_id"), ts_text(F.col("fetched_at"))).alias("log_id"),
+                       F.col("series_id").cast("string").alias("series_id"), "fetched_at", F.lit("SUCCESS").alias("status"),
+                       F.format_string("Inserted %d rows", F.col("n")).alias("message"), ts.alias("created_at")))
+    logged = load.read("run_log", FETCH_LOG)
+    fetches.join(logged.select("log_id"), "log_id", "left_anti").write.mode("append").parquet(f"{load.root}/run_log")
+    return load.read("run_log", FETCH_LOG)
+
+
+def run_bar_load(spark: SparkSession, stream: DataFrame, state_root: str, series: DataFrame, bars: DataFrame,
+                 run_ts: dt.datetime) -> LoadedTables:
+    """Load everything that has landed and return the tables as they are then.
+
+    ``stream`` holds delivered bars. ``series`` and ``bars`` are the tables stored before the load began.
     """
-    spark = load.spark
-    version, previous = load.current()
-    bars = read_path(spark, f"{previous}/bars", "bars") if previous else base_bars
-    pending = load.pending_files(staged_schema)
-    if not pending:
-        return bars
-    nxt = version + 1
-    state = load.new_state_path(nxt)
-    series = read_path(spark, f"{previous}/series", "series") if previous else base_series
-    new_rows = load.staged_files(staged_schema, pending)
-    batch = write_and_reload(batch_of(load, new_rows, previous, state), f"{state}/batch")
-    upserted = upsert_for_refresh(bars, batch, f"{state}/upserted", run_ts)
-    touched = bounded_broadcast(batch.select("series_id").distinct().withColumn("mode", F.lit("full")))
-    # Undefined changes fall back to the pairs stored before the load began (bars of touched
-    # series only), so the end state does not depend on how the input was split into applies.
-    kept = base_bars.join(touched.select("series_id"), "series_id", "left_semi").select(
-        "record_id", "close_change", "close_change_pct")
-    new_bars = write_bars(apply_refresh(upserted, touched, kept), f"{state}/bars")
-    # Series present in the new rows are stamped and logged, with the rows they delivered, even
-    # when none of their rows was newer than what is stored. Staged rows without a series (chart
-    # points) are counted through the batch.
-    present = new_rows if "series_id" in new_rows.columns else batch
-    counts = present.groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    write_and_reload(mark_success(series, counts.select("series_id"), run_ts), f"{state}/series", "series")
-    log_path = f"{load.root}/run_log"
-    try:
-        existing = read_path(spark, log_path, "run_log")
-    except AnalysisException:
-        existing = None
-    append_run_log(stream_log_rows(counts, nxt, run_ts), existing, log_path)
-    if quarantine is not None:
-        quarantine(new_rows, f"{state}/rejects")
-    load.commit(pending, nxt, state)
-    return new_bars
+    load = StagedLoad(spark, state_root, DELIVERY)
+    load.follow(stream, bar_step(load, bars, run_ts))
+    log = log_fetches(load, run_ts)
+    succeeded = log.where(F.col("created_at") == run_time(run_ts)).select(F.col("series_id").cast("long")).distinct()
+    stamped = write_and_reload(mark_success(series.select(*SERIES.names), succeeded, run_ts),
+                               new_table_path(spark, "series"), "series")
+    loaded = load.newest("bars", LOADED_BARS, ["record_id"])
+    return LoadedTables(loaded_over(bars, loaded, [F.col(c) for c in CHANGE_COLUMNS]), stamped, log)

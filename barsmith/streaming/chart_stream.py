@@ -1,15 +1,9 @@
 """Continuous chart load: landed chart captures upserted into bars as they arrive.
 
-Stream side: capture files are read as a file stream with the declared
-schema and every point is parsed with the native text expressions; parsed
-points, with the first reason a point is unusable, are staged.
-
-Apply side: for every capture (url, interval) in newly staged files, all its
-staged points that pass the checks (no depth cut) become bar rows of each
-active chart-routed series reading that capture (seq is the position, volume
-and changes empty). They are collapsed by bar time, upserted, and the touched
-series get a full change refresh. Points that fail a check are quarantined
-with their reason.
+Capture files are read as a file stream with the declared schema. Every point that is drawn and parses
+becomes a delivered bar of each active chart-routed series that reads the capture, with no depth cut; of
+two points with one date the later position is valid. Points that fail a check go to a quarantine table
+with their reason, through a stream of their own.
 """
 
 from __future__ import annotations
@@ -18,67 +12,42 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
-from barsmith.functions.calendar import midnight
 from barsmith.functions.locators import DEFAULT_CHART_BASE
 from barsmith.operators.catalog import DEFAULT_RUN_TS
-from barsmith.operators.joins import bounded_broadcast
-from barsmith.operators.upsert import batch_collapse
-from barsmith.schemas import CHANGE_COLUMNS, CHART_POINTS, PRICE_COLUMNS
-from barsmith.sources.chart import chart_plan, parsed_points
-from barsmith.streaming.apply import apply_pending
-from barsmith.streaming.staging import StagedLoad
+from barsmith.schemas import CHART_POINTS
+from barsmith.sources.chart import OHLC, chart_plan, chart_point_rejects, points_filter
+from barsmith.streaming.apply import DELIVERY, LoadedTables, run_bar_load
+from barsmith.streaming.staging import landed_files
 
-STAGED_POINTS = StructType(
-    [StructField("url", StringType()), StructField("interval", StringType()),
-     StructField("point_idx", IntegerType()), StructField("ts", TimestampNTZType())]
-    + [StructField(c, DoubleType()) for c in ["open", "high", "low", "close"]]
-    + [StructField("reason", StringType())])
+# Captures carry no time; all count as one fetch, in which positions decide.
+CAPTURE_TIME = "1970-01-01 00:00:00"
 
 
-def chart_stream(spark: SparkSession, landing_dir: str,
+def chart_stream(spark: SparkSession, landing_dir: str, series: DataFrame, base: str = DEFAULT_CHART_BASE,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of parsed chart points with their reject reason (NULL when usable)."""
-    reader = spark.readStream.schema(CHART_POINTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (parsed_points(reader.parquet(landing_dir))
-            .withColumn("ts", midnight(F.col("label_date")))
-            .select(*[f.name for f in STAGED_POINTS.fields]))
-
-
-def capture_batch(series: DataFrame, base: str = DEFAULT_CHART_BASE):
-    """Batch builder: good points of every newly staged capture as collapsed bar rows."""
-    plan = bounded_broadcast(chart_plan(series, base).select("series_id", "url", "interval"))
-
-    def build(load: StagedLoad, new_rows: DataFrame, previous: str | None, state: str) -> DataFrame:
-        captures = bounded_broadcast(new_rows.select("url", "interval").distinct())
-        points = (load.staged_table(STAGED_POINTS).join(captures, ["url", "interval"], "left_semi")
-                  .dropDuplicates(["url", "interval", "point_idx"])
-                  .where(F.col("reason").isNull()))
-        rows = points.join(plan, ["url", "interval"]).select(
-            "series_id", F.col("point_idx").cast("long").alias("seq"), "ts",
-            "open", "high", "low", "close", F.lit(None).cast("double").alias("volume"),
-            *[F.lit(None).cast("double").alias(c) for c in CHANGE_COLUMNS])
-        return batch_collapse(rows).select("series_id", "ts", *PRICE_COLUMNS, *CHANGE_COLUMNS)
-
-    return build
+    """Streaming DataFrame of usable chart points matched to their chart-routed series."""
+    plan = chart_plan(series, base).select("series_id", "url", "interval")
+    points = points_filter(landed_files(spark, landing_dir, CHART_POINTS, max_files_per_trigger))
+    return points.join(plan, ["url", "interval"]).select(
+        "series_id", "ts", *OHLC, F.lit(None).cast("double").alias("volume"),
+        F.lit(CAPTURE_TIME).cast("timestamp_ntz").alias("fetched_at"),
+        F.col("point_idx").cast("long").alias("seq")).select(*DELIVERY.names)
 
 
-def quarantine_rejects(new_rows: DataFrame, path: str) -> None:
-    """Write the newly staged points that fail a check, with their reason."""
-    (new_rows.where(F.col("reason").isNotNull())
-     .select("url", "interval", "point_idx", "reason")
-     .write.mode("errorifexists").parquet(path))
+def quarantine_points(spark: SparkSession, landing_dir: str, root: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the unusable points of newly landed captures to ``rejects`` under ``root``; returns them all."""
+    rejects = chart_point_rejects(landed_files(spark, landing_dir, CHART_POINTS, max_files_per_trigger))
+    (rejects.writeStream.format("parquet").option("checkpointLocation", f"{root}/rejects_checkpoint")
+     .trigger(availableNow=True).start(f"{root}/rejects").awaitTermination())
+    return spark.read.schema(rejects.schema).parquet(f"{root}/rejects")
 
 
 def run_chart_load(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,
                    bars: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, base: str = DEFAULT_CHART_BASE,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage landed capture files not yet staged, apply what is pending, return current bars."""
-    load = StagedLoad(spark, state_root)
-    build = capture_batch(series, base)
-    apply_pending(load, STAGED_POINTS, build, series, bars, run_ts, quarantine_rejects)
-    load.stage(chart_stream(spark, landing_dir, max_files_per_trigger), "chart_stage")
-    return apply_pending(load, STAGED_POINTS, build, series, bars, run_ts, quarantine_rejects)
+                   max_files_per_trigger: int | None = None) -> LoadedTables:
+    """Load every landed capture file not loaded yet; call it again whenever more have landed or after a stop."""
+    quarantine_points(spark, landing_dir, state_root)
+    stream = chart_stream(spark, landing_dir, series, base, max_files_per_trigger)
+    return run_bar_load(spark, stream, state_root, series, bars, run_ts)

@@ -1,98 +1,35 @@
 """Continuous feed load: landed feed files upserted into bars as they arrive.
 
-Stream side: feed files are read as a file stream with the declared schema,
-typed (non-finite values become NULL, rows without a bar time are dropped)
-and matched to every active feed-routed series with the same exact key; the
-catalog side is static and broadcast. Matched rows are staged.
-
-Apply side: for the (series, bar time) keys in newly staged files, the
-latest landed version so far (by fetched_at, then seq; earlier applies keep a
-compact table of the versions they applied) is upserted into the current bars, and every series that received rows
-gets its close changes recomputed over its whole history. Series that
-received rows are stamped and get one log line; quiet series are untouched.
-There is no depth cut: a bar that arrives late is still loaded.
+Feed files are read as a file stream with the declared schema, typed (non-finite values become NULL,
+rows without a bar time are dropped) and matched to every active feed-routed series with the same exact
+key. There is no depth cut: a bar that arrives late is still loaded, and of a bar's versions the one
+fetched last is valid, in whatever order they land.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.catalog import DEFAULT_RUN_TS
-from barsmith.operators.joins import bounded_broadcast
-from barsmith.schemas import CHANGE_COLUMNS, FEED_BARS, PRICE_COLUMNS
+from barsmith.schemas import FEED_BARS
 from barsmith.sources.feed import feed_plan, ohlcv_cast
-from barsmith.sources.tables import write_and_reload
-from barsmith.streaming.apply import apply_pending
-from barsmith.streaming.staging import StagedLoad
-
-STAGED_FEED = StructType(
-    [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
-    + [StructField(c, DoubleType()) for c in PRICE_COLUMNS]
-    + [StructField("fetched_at", TimestampNTZType()), StructField("seq", LongType())])
+from barsmith.streaming.apply import DELIVERY, LoadedTables, run_bar_load
+from barsmith.streaming.staging import landed_files
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of typed feed rows matched to their feed-routed series."""
-    reader = spark.readStream.schema(FEED_BARS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    plan = bounded_broadcast(feed_plan(series).select("series_id", "symbol", "exchange", "interval"))
-    typed = ohlcv_cast(reader.parquet(landing_dir))
-    return typed.join(plan, ["symbol", "exchange", "interval"]).select(*[f.name for f in STAGED_FEED.fields])
-
-
-VERSION_COLUMNS = ["series_id", "ts", "fetched_at", "seq"]
-
-
-def latest_feed_versions(load: StagedLoad, new_rows: DataFrame, previous: str | None, state: str) -> DataFrame:
-    """Collapsed batch of an apply: per (series_id, ts) in the new rows, their latest version by
-    (fetched_at, seq), kept only where it is newer than the version applied before.
-
-    The versions applied so far are kept as a compact table, one row per bar
-    key, beside each bar version; an apply joins it with the touched keys and
-    writes the updated table into ``state``.
-    This keeps the cost of an apply independent of how often bars were
-    re-landed in the past.
-    """
-    w = Window.partitionBy("series_id", "ts").orderBy(F.col("fetched_at").desc(), F.col("seq").desc())
-    newest = write_and_reload(new_rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1)
-                              .drop("_v"), f"{state}/feed_newest")
-    keys = newest.select("series_id", "ts")
-    if previous is None:
-        winners = newest
-        versions = newest.select(*VERSION_COLUMNS)
-    else:
-        applied = load.spark.read.parquet(f"{previous}/feed_versions")
-        before = applied.join(keys, ["series_id", "ts"], "left_semi").select(
-            "series_id", "ts", F.struct("fetched_at", "seq").alias("_before"))
-        winners = (newest.join(before, ["series_id", "ts"], "left")
-                   .where(F.col("_before").isNull() | (F.struct("fetched_at", "seq") > F.col("_before")))
-                   .drop("_before"))
-        winners = write_and_reload(winners, f"{state}/feed_winners")
-        won = winners.select("series_id", "ts")
-        versions = (applied.join(won, ["series_id", "ts"], "left_anti")
-                    .unionByName(winners.select(*VERSION_COLUMNS)))
-    versions.write.parquet(f"{state}/feed_versions")
-    return winners.select("series_id", "ts", *PRICE_COLUMNS,
-                          *[F.lit(None).cast("double").alias(c) for c in CHANGE_COLUMNS])
+    plan = feed_plan(series).select("series_id", "symbol", "exchange", "interval")
+    typed = ohlcv_cast(landed_files(spark, landing_dir, FEED_BARS, max_files_per_trigger))
+    return typed.join(plan, ["symbol", "exchange", "interval"]).select(*DELIVERY.names)
 
 
 def run_feed_load(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,
                   bars: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stage every landed feed file not yet staged, apply what is pending, return current bars.
-
-    Call it again whenever more files have landed (or after a stop): it
-    resumes from the checkpoint and the progress table.
-    """
-    load = StagedLoad(spark, state_root)
-    # Apply anything staged by an earlier, interrupted call before staging more.
-    apply_pending(load, STAGED_FEED, latest_feed_versions, series, bars, run_ts)
-    load.stage(feed_stream(spark, landing_dir, series, max_files_per_trigger), "feed_stage")
-    return apply_pending(load, STAGED_FEED, latest_feed_versions, series, bars, run_ts)
-
+                  max_files_per_trigger: int | None = None) -> LoadedTables:
+    """Load every landed feed file not loaded yet; call it again whenever more have landed or after a stop."""
+    stream = feed_stream(spark, landing_dir, series, max_files_per_trigger)
+    return run_bar_load(spark, stream, state_root, series, bars, run_ts)

@@ -1,123 +1,112 @@
-"""Continuous loads as a staged stream plus an idempotent apply step.
-
-Landed files are read with Structured Streaming and written, typed and keyed,
-to a Parquet staging table by the file sink. The stream's checkpoint and the
-sink's commit log give exactly-once staging: after a stop, a restart picks up
-exactly the landed files not yet staged, and a file is never staged twice.
-
-The apply step then folds staged files into the target table (bars, tick
-bars). Each apply attempt writes its tables into a fresh version folder and
-records which staged files that version has absorbed in a small progress
-table, written only after the version is complete, so a stop at any point is
-recovered by applying the still-pending files again into a new folder (an
-unfinished folder is simply never referenced).
-Every apply is idempotent (upserts by key, recomputations from all staged
-rows of the touched keys), which makes a repeated apply harmless and the end
-result equal to processing everything in one batch.
-
-No Python callback runs inside the stream: the sink is the built-in file sink
-and the apply step is ordinary batch DataFrame code.
+"""Continuous loads: a staging stream, and a step that follows it micro-batch by micro-batch.
+
+Landed files are read with Structured Streaming and written, typed and keyed, to a staging table by
+the built-in file sink. Every staged row carries its micro-batch's ``load`` number, which is a
+partition of the staging table. The stream's checkpoint and the sink's own log stage each landed file
+exactly once, also after a stop.
+
+While the stream runs, ``follow`` hands each finished micro-batch to an apply step. What that step
+changes is appended to the load's tables under a new ``version``; rows of a key replace those of
+earlier versions when a table is read. Nothing is rewritten or deleted, so an apply costs what its
+micro-batch touches, and every version stays readable. A micro-batch is recorded as applied only after
+its rows are written. After a stop in between it is applied again, and the unrecorded rows are replaced
+by equal ones.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-PROGRESS_SCHEMA = StructType([
-    StructField("file", StringType()),
-    StructField("version", IntegerType()),
-    StructField("state_path", StringType()),
-])
+POLL_SECONDS = 0.5
+PROGRESS = StructType([StructField("load", LongType()), StructField("version", LongType())])
 
 
-@dataclass
 class StagedLoad:
-    """Folder layout and bookkeeping of one continuous load under ``root``."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        """The staging stream's checkpoint folder."""
-        return f"{self.root}/checkpoint"
-
-    @property
-    def staged(self) -> str:
-        """The staging table written by the file sink."""
-        return f"{self.root}/staged"
-
-    @property
-    def progress(self) -> str:
-        """The table of staged files each version has absorbed."""
-        return f"{self.root}/progress"
-
-    def new_state_path(self, version: int) -> str:
-        """A fresh folder for the tables of one apply attempt producing ``version``."""
-        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
-
-    def stage(self, stream: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Stage every landed file not yet staged, then stop (``availableNow``).
-
-        ``partition_by`` names staging partition columns (for example the bar's
-        day), so that an apply reads only the partitions it touches.
-        """
-        # A unique name, so that several loads can stage in one session at the same time.
-        writer = stream.writeStream.format("parquet").queryName(f"{name}_{uuid.uuid4().hex[:8]}")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        query = (writer
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True)
-                 .start(self.staged))
-        query.awaitTermination()
-
-    def staged_table(self, schema: StructType) -> DataFrame | None:
-        """All committed staged rows (the sink's log lists only committed files)."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.staged)
-        except AnalysisException:
-            return None
+    """The tables and the progress of one continuous load under ``root``."""
 
-    def staged_files(self, schema: StructType, files: list[str]) -> DataFrame:
-        """Rows of some staged files, partition columns included."""
-        return self.spark.read.schema(schema).option("basePath", self.staged).parquet(*files)
+    def __init__(self, spark: SparkSession, root: str, staged_schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.staged_schema = StructType([*staged_schema.fields, StructField("load", LongType())])
+        self.version = self.read("progress", PROGRESS).agg(F.max("version")).first()[0] or 0
+        """The newest version whose rows count, 0 before the first."""
 
-    def _progress(self) -> DataFrame | None:
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """All rows of one of the load's tables, none when it was never written."""
         try:
-            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
         except AnalysisException:
-            return None
-
-    def current(self) -> tuple[int, str | None]:
-        """Latest committed version number and its state folder (0 and None before the first)."""
-        progress = self._progress()
-        if progress is None:
-            return 0, None
-        row = progress.agg(F.max_by("state_path", "version").alias("p"), F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
-            return 0, None
-        return int(row["v"]), row["p"]
-
-    def pending_files(self, schema: StructType) -> list[str]:
-        """Staged files no committed version has absorbed yet (file names only, no data)."""
-        staged = self.staged_table(schema)
-        if staged is None:
-            return []
-        files = set(staged.inputFiles())
-        progress = self._progress()
-        if progress is not None:
-            done = {r["file"] for r in progress.select("file").distinct().toLocalIterator()}
-            files -= done
-        return sorted(files)
-
-    def commit(self, files: list[str], version: int, state_path: str) -> None:
-        """Record that ``version``, with its tables under ``state_path``, has absorbed ``files``."""
-        rows = [(f, version, state_path) for f in files]
-        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.progress)
+            return self.spark.createDataFrame([], schema)
+
+    def staged(self) -> DataFrame:
+        """All staged rows with their ``load`` number."""
+        return self.read("staged", self.staged_schema)
+
+    def append(self, rows: DataFrame, table: str, version: int) -> DataFrame:
+        """Add ``rows`` to a table as part of ``version``; returns them as written, so that Spark knows their size."""
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/version={version}")
+        return self.read(f"{table}/version={version}", rows.schema)
+
+    def versions(self, table: str, schema: StructType) -> DataFrame:
+        """Rows of all recorded versions of a table, with their ``version``."""
+        with_version = StructType([*schema.fields, StructField("version", LongType())])
+        return self.read(table, with_version).where(F.col("version") <= self.version)
+
+    def newest(self, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+        """The rows that are valid now: those of each key's newest version."""
+        return newest_rows(self.versions(table, schema), schema, keys)
+
+    def pending(self) -> list[int]:
+        """Load numbers that are staged but not applied yet, oldest first."""
+        loads = self.staged().select("load").distinct().join(self.read("progress", PROGRESS), "load", "left_anti")
+        return sorted(row["load"] for row in loads.collect())
+
+    def apply_pending(self, apply: Callable[[DataFrame, int], None]) -> None:
+        """Call ``apply`` with the rows of each pending micro-batch and the version it makes."""
+        for load in self.pending():
+            version = max(self.version + 1, time.time_ns() // 1_000_000)  # never that of an apply that was stopped
+            apply(self.staged().where(F.col("load") == load).drop("load"), version)
+            (self.spark.createDataFrame([(load, version)], PROGRESS).coalesce(1)
+             .write.mode("append").parquet(f"{self.root}/progress"))
+            self.version = version
+
+    def follow(self, stream: DataFrame, apply: Callable[[DataFrame, int], None],
+               partition_by: tuple[str, ...] = ()) -> None:
+        """Stage every landed file not staged yet, and apply each micro-batch as soon as it is complete."""
+        query = (stream.withColumn("load", F.unix_millis(F.current_timestamp()))  # one value for a micro-batch
+                 .writeStream.format("parquet").queryName(f"stage_{uuid.uuid4().hex[:8]}")
+                 .partitionBy("load", *partition_by)
+                 .option("checkpointLocation", f"{self.root}/checkpoint")
+                 .trigger(availableNow=True).start(f"{self.root}/staged"))
+        try:
+            seen, finished = None, False
+            while not finished:
+                finished = query.awaitTermination(POLL_SECONDS)
+                progress = query.lastProgress
+                if finished or (progress is not None and progress["batchId"] != seen):
+                    seen = None if progress is None else progress["batchId"]
+                    self.apply_pending(apply)
+        finally:
+            query.stop()
+
+
+def newest_rows(versions: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
+    """Of rows with a ``version``, each key's newest."""
+    others = [c for c in schema.names if c not in keys]
+    return (versions.groupBy(*keys).agg(F.max_by(F.struct(*others), "version").alias("_row"))
+            .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in schema.names]))
+
+
+def landed_files(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """Landed Parquet files as a stream, at most so many of them in a micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)

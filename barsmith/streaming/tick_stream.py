@@ -1,16 +1,10 @@
 """Continuous tick bars: OHLCV bars kept current from a stream of trades.
 
-Stream side: tick files are read as a file stream with the declared schema;
-priced ticks of catalogued series get their bar start at the series'
-interval (catalog broadcast, static) and are staged.
-
-Apply side: only the (series, bar start) buckets that received ticks in
-newly staged files are rebuilt, each from all of its staged ticks with
-repeated deliveries of a trade counted once; a late tick therefore updates
-its own past bar however late it comes. Rebuilt bars replace their keys in
-the bar table, which is partitioned by month so that only the touched months
-are rewritten; every other bar stays. The rebuild is a partial-combining
-aggregate, so a hot bucket is never gathered on one task.
+Tick files are read as a file stream with the declared schema; priced ticks of catalogued series get
+their bar start at the series' interval and are staged by its month. A micro-batch rebuilds only the
+(series, bar start) buckets that received ticks, each from all of its staged ticks with repeated
+deliveries of a trade counted once, so a late tick updates its own past bar however late it comes. The
+rebuild combines inside each map task, so a hot bucket is never gathered on one task.
 """
 
 from __future__ import annotations
@@ -20,23 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from barsmith.functions.calendar import bucket_start
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.operators.ticks import BAR_OUT, aggregate_bars, series_intervals
 from barsmith.schemas import TICKS
-from barsmith.sources.bar_store import MonthlyStore
-from barsmith.sources.tables import write_and_reload
-from barsmith.streaming.staging import StagedLoad
+from barsmith.sources.tables import new_table_path, write_and_reload
+from barsmith.streaming.staging import StagedLoad, landed_files
 
-# Staged ticks with their bar start, partitioned by the month of the bar start: trades arrive in
-# time order (late ones by minutes or hours), so each micro-batch writes to one or two months and an
-# apply reads only the months it touches.
-STAGED_TICKS = StructType([
-    StructField("series_id", LongType()), StructField("tick_id", LongType()),
-    StructField("ts", TimestampNTZType()), StructField("price", DoubleType()),
-    StructField("size", DoubleType()), StructField("bucket", TimestampNTZType()),
-    StructField("month", DateType())])
-STAGE_PARTITIONS = ["month"]
-# The bar table kept by the continuous tick load.
+# Trades arrive in time order (late ones by minutes or hours), so a micro-batch touches one or two months.
+STAGED_TICKS = StructType([*TICKS.fields, StructField("bucket", TimestampNTZType()), StructField("month", DateType())])
 TICK_BARS = StructType(
     [StructField("series_id", LongType()), StructField("ts", TimestampNTZType())]
     + [StructField(c, DoubleType()) for c in BAR_OUT[2:]])
@@ -45,54 +29,25 @@ TICK_BARS = StructType(
 def tick_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of priced, catalogued ticks with their bar start."""
-    reader = spark.readStream.schema(TICKS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    codes = bounded_broadcast(series_intervals(series))
-    return (reader.parquet(landing_dir).where(F.col("price").isNotNull())
-            .join(codes, "series_id")
+    return (landed_files(spark, landing_dir, TICKS, max_files_per_trigger).where(F.col("price").isNotNull())
+            .join(series_intervals(series), "series_id")
             .withColumn("bucket", bucket_start(F.col("ts"), F.col("_code")))
             .withColumn("month", F.trunc(F.col("bucket").cast("date"), "MM"))
-            .select(*[f.name for f in STAGED_TICKS.fields]))
-
-
-def apply_ticks(load: StagedLoad) -> DataFrame | None:
-    """Rebuild the bars touched by pending staged files; returns the current bar table.
-
-    The bar table is a month store: the first apply creates it in its own
-    state folder, later applies write only the months they touch.
-    """
-    spark = load.spark
-    version, previous = load.current()
-    store = MonthlyStore(spark, f"{previous}/tick_bars", TICK_BARS) if previous else None
-    pending = load.pending_files(STAGED_TICKS)
-    if not pending:
-        return store.read() if store else None
-    # Touched bars, written once so that Spark knows their size when it joins them with the staged
-    # history; only the staged months they fall in are read (one list entry per calendar month).
-    keys = write_and_reload(load.staged_files(STAGED_TICKS, pending).select("series_id", "bucket", "month").distinct(),
-                            f"{load.new_state_path(version + 1)}/touched")
-    months = [r["month"] for r in keys.select("month").distinct().collect()]
-    staged = load.staged_table(STAGED_TICKS).where(F.col("month").isin(months))
-    rebuilt = aggregate_bars(staged.join(keys, ["series_id", "bucket", "month"], "left_semi")
-                             .dropDuplicates(["tick_id"]))
-    if store is None:
-        state = load.new_state_path(version + 1)
-        store = MonthlyStore(spark, f"{state}/tick_bars", TICK_BARS)
-        store.create(rebuilt)
-    else:
-        state = previous
-        kept = store.read(months).join(keys.select("series_id", F.col("bucket").alias("ts")),
-                                       ["series_id", "ts"], "left_anti")
-        store.replace_months(kept.unionByName(rebuilt), months)
-    load.commit(pending, version + 1, state)
-    return store.read()
+            .select(*STAGED_TICKS.names))
 
 
 def run_tick_bars(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,
-                  max_files_per_trigger: int | None = None) -> DataFrame | None:
-    """Stage landed tick files not yet staged, rebuild touched bars, return the bar table."""
-    load = StagedLoad(spark, state_root)
-    apply_ticks(load)
-    load.stage(tick_stream(spark, landing_dir, series, max_files_per_trigger), "tick_stage", STAGE_PARTITIONS)
-    return apply_ticks(load)
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Build bars from every landed tick file not read yet; returns the whole bar table."""
+    load = StagedLoad(spark, state_root, STAGED_TICKS)
+
+    def rebuild(rows: DataFrame, version: int) -> None:
+        # Written once, so that Spark knows its size when it joins the staged ticks with it.
+        keys = write_and_reload(rows.select("series_id", "bucket", "month").distinct(), new_table_path(spark, "touched_bars"))
+        months = [r["month"] for r in keys.select("month").distinct().collect()]  # a few calendar months
+        ticks = (load.staged().where(F.col("month").isin(months))
+                 .join(keys, ["series_id", "bucket", "month"], "left_semi").dropDuplicates(["tick_id"]))
+        load.append(aggregate_bars(ticks), "tick_bars", version)
+
+    load.follow(tick_stream(spark, landing_dir, series, max_files_per_trigger), rebuild, ("month",))
+    return load.newest("tick_bars", TICK_BARS, ["series_id", "ts"])

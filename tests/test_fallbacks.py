@@ -1,11 +1,10 @@
-"""Above their size bounds, operators fall back to shuffle joins with the same results."""
+"""Without small sides, operators fall back to shuffle joins with the same results."""
 
 import contextlib
 import io
 import uuid
 
 from barsmith.operators import upsert
-from barsmith.operators.joins import bounded_broadcast
 from barsmith.sources.tables import read_table, shared_root
 
 
@@ -16,12 +15,6 @@ def _plan(df, extended: bool = False) -> str:
     return out.getvalue()
 
 
-def test_bounded_broadcast_marks_only_small_sides(spark):
-    small = spark.range(5)
-    assert "strategy=broadcast" in _plan(bounded_broadcast(small, 5), extended=True)
-    assert "strategy=broadcast" not in _plan(bounded_broadcast(small, 4), extended=True)
-
-
 def test_upsert_through_shuffle_equals_broadcast(spark, tables_in):
     tables = tables_in("odd")
     bars, bar_batch = read_table(spark, tables, "bars"), read_table(spark, tables, "bar_batch")

@@ -41,6 +41,11 @@ def test_plan_has_no_python_and_no_pair_join(spark, data_root, name):
     assert not [n for n in PAIR_JOINS if n in plan]
 
 
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_no_rows_are_gathered_in_one_partition(spark, data_root, name):
+    assert "SinglePartition" not in _plan(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
+
+
 def test_bar_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.refresh_tail(spark, f"{data_root}/sf0.01"))
     schema_lines = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
