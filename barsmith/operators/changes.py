@@ -166,7 +166,6 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
     """
     modes = refresh_modes(series)
     full_ids = modes.where(F.col("mode") == "full").select("series_id")
-    full_out = _with_pairs(with_series_order(bars.join(full_ids, "series_id", "left_semi"))).select(*BAR_COLUMNS)
 
     # At most ten rows per series, written once: Spark then knows their size when it joins them.
     updates = write_and_reload(
@@ -179,4 +178,13 @@ def changes_apply(series: DataFrame, bars: DataFrame) -> DataFrame:
               .withColumn("close_change_pct",
                           F.when(F.col("_hit"), F.col("_new_ccp")).otherwise(F.col("close_change_pct")))
               .select(*BAR_COLUMNS))
-    return full_out.unionByName(others)
+    return _recomputed(bars, full_ids).unionByName(others)
+
+
+def refreshed(bars: DataFrame, series_ids: DataFrame) -> DataFrame:
+    """The whole bars table with the changes of some series recomputed over their whole history."""
+    return _recomputed(bars, series_ids).unionByName(bars.join(series_ids, "series_id", "left_anti").select(*BAR_COLUMNS))
+
+
+def _recomputed(bars: DataFrame, series_ids: DataFrame) -> DataFrame:
+    return _with_pairs(with_series_order(bars.join(series_ids, "series_id", "left_semi"))).select(*BAR_COLUMNS)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import calendar_date, month_start
@@ -30,6 +30,8 @@ FX_SERIES_ID = 1
 FX_EXCLUDED_IDS = (1, 2)
 
 REPORT_VIEW = "report"
+REPORT_CATALOG = ["name", "symbol", "exchange", "interval", "currency", "unit"]
+REPORT_BARS = ["ts", "open", "high", "low", "close", "close_change", "close_change_pct", "volume"]
 
 
 def catalog_bars(series: DataFrame, bars: DataFrame, series_cols: list[str],
@@ -98,12 +100,14 @@ def price_report(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERI
                  excluded_ids: tuple[int, ...] = FX_EXCLUDED_IDS,
                  rates: Callable[[DataFrame, int], DataFrame] = fx_rates) -> DataFrame:
     """The 23-column report: catalog, bar values, calendar keys and baht conversions."""
-    rows = catalog_bars(series, bars,
-                        ["name", "symbol", "exchange", "interval", "currency", "unit"],
-                        ["ts", "open", "high", "low", "close", "close_change",
-                         "close_change_pct", "volume"])
+    rows = catalog_bars(series, bars, REPORT_CATALOG, REPORT_BARS)
+    return attach_fx(rows, bars, fx_series_id, excluded_ids, rates).select(*report_columns())
+
+
+def report_columns() -> list[Column]:
+    """The report's public columns, from catalog columns, bar columns and ``fx_rate``."""
     rate = F.col("fx_rate")
-    return attach_fx(rows, bars, fx_series_id, excluded_ids, rates).select(
+    return [
         F.col("series_id").alias("ID"),
         F.col("name").alias("Name"),
         F.col("symbol").alias("Symbol"),
@@ -127,7 +131,7 @@ def price_report(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERI
         (F.col("low") * rate).alias("Low_THB"),
         (F.col("close") * rate).alias("Close_THB"),
         (F.col("close_change") * rate).alias("CloseChange_THB"),
-    )
+    ]
 
 
 def report_daily_fx(series: DataFrame, bars: DataFrame, fx_series_id: int = FX_SERIES_ID,

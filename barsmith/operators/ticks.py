@@ -14,11 +14,14 @@ share of them). The build therefore never groups whole series:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import bucket_start
 from barsmith.functions.intervals import feed_interval
+from barsmith.operators.joins import sized
 
 BAR_OUT = ["series_id", "ts", "open", "high", "low", "close", "volume"]
 
@@ -63,3 +66,33 @@ def bars_from_ticks(ticks: DataFrame, series: DataFrame, fixed_code: str | None
     the non-NULL sizes and is NULL when there are none.
     """
     return aggregate_bars(priced_ticks(ticks, series, fixed_code))
+
+
+# From which interval's bars each group of intervals is added up; every bar of the first lies in one of the others.
+ROLL_UPS = {"1": ["3", "5", "15", "30", "45", "1H"], "1H": ["2H", "3H", "4H", "Day"], "Day": ["Week", "Month"]}
+
+
+def interval_bars(ticks: DataFrame, series: DataFrame) -> DataFrame:
+    """OHLCV bars of every catalog series at all feed intervals, with one pass over the ticks.
+
+    Minute bars are built from the ticks and written; longer bars are added up from shorter ones. A bar
+    carries its first and last trade with their time, so bars can be merged in any order.
+    """
+    def merged(rows: DataFrame, first: str, last: str, high: str, low: str, size: str) -> DataFrame:
+        return rows.groupBy("series_id", "interval", "bucket").agg(
+            F.min(first).alias("first"), F.max(last).alias("last"), F.max(high).alias("high"),
+            F.min(low).alias("low"), F.sum(size).alias("volume"))
+
+    trades = (priced_ticks(ticks, series, "1").withColumn("interval", F.lit("1"))
+              .withColumn("trade", F.struct("ts", "tick_id", "price")))
+    levels = {"1": sized(merged(trades, "trade", "trade", "price", "price", "size"))}
+    longer = []
+    for source, codes in ROLL_UPS.items():
+        rows = levels[source].drop("interval").withColumn("interval", F.explode(F.array(*map(F.lit, codes))))
+        level = sized(merged(rows.withColumn("bucket", bucket_start(F.col("bucket"), F.col("interval"))),
+                             "first", "last", "high", "low", "volume"))
+        levels |= {code: level.where(F.col("interval") == code) for code in codes}
+        longer.append(level)
+    bars = reduce(DataFrame.unionByName, longer, levels["1"])
+    return bars.select("series_id", "interval", F.col("bucket").alias("ts"), F.col("first.price").alias("open"),
+                       "high", "low", F.col("last.price").alias("close"), "volume")

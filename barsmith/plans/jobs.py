@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import catalog, changes, export, monitoring, report, runlog, summaries, ticks, upsert
+from barsmith.operators import catalog, changes, export, monitoring, reconcile, report, runlog, summaries, ticks, upsert
+from barsmith.operators import report_changes as changed_report
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
 from barsmith.sources.tables import new_table_path, read_path, read_table, table_path, write_and_reload, write_bars
@@ -174,6 +175,11 @@ def bars_from_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticks.bars_from_ticks(*_t(spark, tables_dir, "ticks", "series"))
 
 
+def interval_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """OHLCV bars of every catalog series at all 13 feed intervals, from one pass over the trades."""
+    return ticks.interval_bars(*_t(spark, tables_dir, "ticks", "series"))
+
+
 def tick_bars_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars built from ticks upserted into the stored bars; written as a new bars table."""
     t, series, bars = _t(spark, tables_dir, "ticks", "series", "bars")
@@ -210,6 +216,12 @@ def report_daily_fx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.report_daily_fx(*_t(spark, tables_dir, "series", "bars"))
 
 
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the report with daily rates that one load run adds, changes or removes."""
+    series, bars = _t(spark, tables_dir, "series", "bars")
+    return changed_report.report_changes(series, bars, ingest_cycle_bars(spark, tables_dir))
+
+
 def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each series' monthly prices, change on the month before and average prices, also in baht."""
     return summaries.monthly_report(*_t(spark, tables_dir, "series", "bars"))
@@ -256,6 +268,17 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.run_summary(*_t(spark, tables_dir, "series", "attempts"))
 
 
+def store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered bars that the store lacks or holds with other values, and whether the next load mends them."""
+    return reconcile.store_reconcile(*_t(spark, tables_dir, "series", "bars", "feed_bars", "chart_points"))
+
+
+def bars_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close the holes in stored histories: how deep each series was read again, and what was missing."""
+    tables = _t(spark, tables_dir, "series", "bars", "feed_bars", "chart_points")
+    return reconcile.bars_backfill(*tables, new_table_path(spark, "bars"))[0]
+
+
 # Sources
 
 

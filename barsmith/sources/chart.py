@@ -70,6 +70,18 @@ def chart_plan(series: DataFrame, base: str = DEFAULT_CHART_BASE,
                     F.col("resolved_interval").alias("interval"), "mode"))
 
 
+def chart_deliveries(series: DataFrame, chart_points: DataFrame, base: str = DEFAULT_CHART_BASE) -> DataFrame:
+    """Every usable point as a bar of each series that reads it, for tables and streams; there is no depth cut.
+
+    Captures carry no time. All count as one fetch, in which positions (``seq``) decide.
+    """
+    plan = chart_plan(series, base).select("series_id", "url", "interval")
+    return points_filter(chart_points).join(plan, ["url", "interval"]).select(
+        "series_id", "ts", *OHLC, F.lit(None).cast("double").alias("volume"),
+        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("point_idx").cast("long").alias("seq"))
+
+
 def _chosen_points(series: DataFrame, points: DataFrame, base: str,
                    incremental_depth: int) -> DataFrame:
     """Points of each chart series' capture that its load mode reads.

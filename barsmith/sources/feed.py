@@ -42,6 +42,13 @@ def feed_plan(series: DataFrame, initial_depth: int = INITIAL_FEED_DEPTH,
                     F.col("resolved_interval").alias("interval"), "mode", "n_bars"))
 
 
+def feed_deliveries(series: DataFrame, feed_bars: DataFrame) -> DataFrame:
+    """Every typed feed row with the series it belongs to, for tables and streams; there is no depth cut."""
+    plan = feed_plan(series).select("series_id", "symbol", "exchange", "interval")
+    return ohlcv_cast(feed_bars).join(plan, ["symbol", "exchange", "interval"]).select(
+        "series_id", "ts", *PRICE_COLUMNS, "fetched_at", "seq")
+
+
 def match_feed(plan: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Feed rows (with a non-NULL datetime) attached to every plan series of the same key."""
     keyed = feed_rows.where(F.col("datetime").isNotNull())

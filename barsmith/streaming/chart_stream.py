@@ -11,30 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsmith.functions.locators import DEFAULT_CHART_BASE
 from barsmith.operators.catalog import DEFAULT_RUN_TS
 from barsmith.schemas import CHART_POINTS
-from barsmith.sources.chart import OHLC, chart_plan, chart_point_rejects, points_filter
-from barsmith.streaming.apply import DELIVERY, LoadedTables, run_bar_load
+from barsmith.sources.chart import chart_deliveries, chart_point_rejects
+from barsmith.streaming.apply import LoadedTables, run_bar_load
 from barsmith.streaming.staging import landed_files
 
-# Captures carry no time; all count as one fetch, in which positions decide.
-CAPTURE_TIME = "1970-01-01 00:00:00"
-
-
-def chart_stream(spark: SparkSession, landing_dir: str, series: DataFrame, base: str = DEFAULT_CHART_BASE,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of usable chart points matched to their chart-routed series."""
-    plan = chart_plan(series, base).select("series_id", "url", "interval")
-    points = points_filter(landed_files(spark, landing_dir, CHART_POINTS, max_files_per_trigger))
-    return points.join(plan, ["url", "interval"]).select(
-        "series_id", "ts", *OHLC, F.lit(None).cast("double").alias("volume"),
-        F.lit(CAPTURE_TIME).cast("timestamp_ntz").alias("fetched_at"),
-        F.col("point_idx").cast("long").alias("seq")).select(*DELIVERY.names)
-
-
 def quarantine_points(spark: SparkSession, landing_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Append the unusable points of newly landed captures to ``rejects`` under ``root``; returns them all."""
@@ -49,5 +33,5 @@ def run_chart_load(spark: SparkSession, landing_dir: str, state_root: str, serie
                    max_files_per_trigger: int | None = None) -> LoadedTables:
     """Load every landed capture file not loaded yet; call it again whenever more have landed or after a stop."""
     quarantine_points(spark, landing_dir, state_root)
-    stream = chart_stream(spark, landing_dir, series, base, max_files_per_trigger)
+    stream = chart_deliveries(series, landed_files(spark, landing_dir, CHART_POINTS, max_files_per_trigger), base)
     return run_bar_load(spark, stream, state_root, series, bars, run_ts)

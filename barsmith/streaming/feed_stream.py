@@ -14,22 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators.catalog import DEFAULT_RUN_TS
 from barsmith.schemas import FEED_BARS
-from barsmith.sources.feed import feed_plan, ohlcv_cast
-from barsmith.streaming.apply import DELIVERY, LoadedTables, run_bar_load
+from barsmith.sources.feed import feed_deliveries
+from barsmith.streaming.apply import LoadedTables, run_bar_load
 from barsmith.streaming.staging import landed_files
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, series: DataFrame,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of typed feed rows matched to their feed-routed series."""
-    plan = feed_plan(series).select("series_id", "symbol", "exchange", "interval")
-    typed = ohlcv_cast(landed_files(spark, landing_dir, FEED_BARS, max_files_per_trigger))
-    return typed.join(plan, ["symbol", "exchange", "interval"]).select(*DELIVERY.names)
-
-
 def run_feed_load(spark: SparkSession, landing_dir: str, state_root: str, series: DataFrame,
                   bars: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS,
                   max_files_per_trigger: int | None = None) -> LoadedTables:
     """Load every landed feed file not loaded yet; call it again whenever more have landed or after a stop."""
-    stream = feed_stream(spark, landing_dir, series, max_files_per_trigger)
+    stream = feed_deliveries(series, landed_files(spark, landing_dir, FEED_BARS, max_files_per_trigger))
     return run_bar_load(spark, stream, state_root, series, bars, run_ts)
