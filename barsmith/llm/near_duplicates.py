@@ -9,11 +9,12 @@ Documents with equal shingle sets are one node from the start, so groups of copi
 each table bucket the members are first compared with a few of them only. Half of these are the most
 central ones, which share most keys with others: the text from which a group was copied is central, so
 the copies meet there. The other half are different members in each of the many tables. Where the
-members of a large bucket are not all in one component by then, those outside its largest component are
-compared with all members of other components. If they are many, blocks of them are compared by their
-minimum hashes first, which leaves out texts that merely share a passage: a pair needs so many equal
-ones that a similar pair falls short once in 10,000 cases. Every link is confirmed on the full shingle
-sets.
+members of a large bucket are not all in one component by then, those outside its largest component may
+still have links that were not seen. Blocks of them and of all members are compared by their minimum
+hashes, where a similar pair falls short of the required number once in 10,000 cases. Texts that may be
+similar form a family, and each pair of a family is compared once on the full shingle sets, unless it is
+connected already. Only connecting links leave a block, so nothing grows with the square of a group but
+the comparisons themselves. Every link is confirmed on the full shingle sets.
 
 Defined results: null and wordless texts have an empty set and are linked with nothing. A text with
 fewer words than a shingle has its whole word sequence as its one shingle. Rows that share an id count
@@ -37,8 +38,8 @@ HALVES = 8  # half keys in each of the two collections
 HASHES = 2  # minimum hashes of a half key
 CENTRES = 4  # central members of a bucket with which the others are compared
 OTHERS = 4  # further members with which they are compared, other ones in each bucket
-OUTSIDERS = 64  # with more members outside its largest component, a bucket is compared in blocks
 BLOCK = 1000  # members on each side of a block, on average
+BLOCK_SHINGLES = 2_000_000  # and their shingles
 SLICE_BYTES = 1_000_000
 
 
@@ -142,69 +143,130 @@ def least_equal(per_cent: int) -> int:
     return count
 
 
-def block_pairs(members: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
-    """Pairs (a, b) of outsiders and members of other components in large buckets, by size and minimum hashes.
+def similar_minima(minima: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
+    """Whether each of the rows ``left`` shares ``enough`` minimum hashes with each of the rows ``right``."""
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for own, others in zip(minima[left].T, minima[right].T):
+        equal += own[:, None] == others
+    return equal >= enough
+
+
+def _minima(block: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(block.num_rows, -1)
+
+
+def possible_links(members: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
+    """Links (a, b) that join all texts of a mixed bucket which may be similar, by their minimum hashes.
 
     Outsiders and members are dealt into blocks, and each pair of blocks is compared by itself, so one
-    bucket is spread over many tasks and only pairs that may be similar leave them.
+    bucket is spread over many tasks. Chains of possibly similar pairs are followed inside the block, which
+    returns one link for each of its members at most.
     """
     enough = least_equal(per_cent)
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, sizes, components = (block.column(c).to_numpy() for c in ("id", "n_shingles", "component"))
-        minima = np.frombuffer(b"".join(block.column("minima").to_pylist()), np.uint16).reshape(len(ids), -1)
-        outsider = block.column("outsider").to_numpy()
-        all_left, right, found = np.flatnonzero(outsider), np.flatnonzero(~outsider), []
-        columns = np.ascontiguousarray(minima[right].T)
-        for first in range(0, len(all_left), 256):
-            left = all_left[first:first + 256]
-            equal = np.zeros((len(left), len(right)), np.uint8)
-            for own, others in zip(minima[left].T, columns):
-                equal += own[:, None] == others
-            i, j = np.nonzero(equal >= enough)
-            i, j = left[i], right[j]
-            wanted = ((components[i] != components[j])
-                      & (100 * np.minimum(sizes[i], sizes[j]) >= per_cent * np.maximum(sizes[i], sizes[j])))
-            found.append(np.stack([ids[i[wanted]], ids[j[wanted]]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pairs.min(0), "b": pairs.max(0)})
+        ids, minima, outsider = block.column("id").to_numpy(), _minima(block), block.column("outsider").to_numpy()
+        left, right = np.flatnonzero(outsider), np.flatnonzero(~outsider)
+        near = similar_minima(minima, left, right, enough)
+        chain, before = ids.copy(), None  # the smallest id that each member reaches
+        while before is None or (chain != before).any():
+            before = chain.copy()
+            for near_by, own, others in ((near, left, right), (near.T, right, left)):
+                for i in np.flatnonzero(near_by.any(1)):
+                    chain[own[i]] = min(chain[own[i]], chain[others[near_by[i]]].min())
+        linked = chain != ids
+        return pa.table({"a": chain[linked], "b": ids[linked]})
 
     rows = members.join(nodes.select("id", "minima"), "id")
     lefts, rights = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("outside", "members"))
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
     own = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
-    columns = ["key", "id", "n_shingles", "component", "minima"]
     outsiders = (rows.filter("component != main")
-                 .select(*columns, F.lit(True).alias("outsider"), own(lefts).alias("left"), every(rights).alias("right")))
-    others = rows.select(*columns, F.lit(False).alias("outsider"), every(lefts).alias("left"), own(rights).alias("right"))
+                 .select("key", "id", "minima", F.lit(True).alias("outsider"), own(lefts).alias("left"), every(rights).alias("right")))
+    others = rows.select("key", "id", "minima", F.lit(False).alias("outsider"), every(lefts).alias("left"), own(rights).alias("right"))
     return (outsiders.unionByName(others).groupBy("key", "left", "right")
             .applyInArrow(compare, "a bigint, b bigint").distinct())
 
 
-def remaining_pairs(keys: DataFrame, found: DataFrame, nodes: DataFrame, per_cent: int) -> DataFrame:
-    """What ``leading_members`` leaves uncompared in large buckets: outsiders with all members of other components."""
+def family_links(families: DataFrame, per_cent: int) -> DataFrame:
+    """Links (a, b) between similar texts of a family, confirmed on their full shingle sets.
+
+    ``families`` holds id, family, component, minima and shingles. A large family is dealt into blocks, and
+    each pair of its members meets in one block only. Members that are connected already aren't compared,
+    so a block returns fewer links than it has members.
+    """
+    enough = least_equal(per_cent)
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, minima, part = block.column("id").to_numpy(), _minima(block), block.column("own").to_numpy()
+        group, links = block.column("component").to_numpy().copy(), []
+        lists = block.column("shingles").chunk(0)
+        sets, at = np.asarray(lists.flatten()).view(np.uint64), np.asarray(lists.offsets, np.int64)
+        at = at - at[0]
+        sizes = np.diff(at)
+        left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
+        for first in range(0, len(left), 256):
+            rows = left[first:first + 256]
+            for i, near in zip(rows, similar_minima(minima, rows, right, enough)):
+                others = right[near]
+                small, large = np.minimum(sizes[i], sizes[others]), np.maximum(sizes[i], sizes[others])
+                others = others[(group[others] != group[i]) & (100 * small >= per_cent * large)]
+                if not len(others):
+                    continue
+                own, joined = sets[at[i]:at[i + 1]], np.concatenate([sets[at[j]:at[j + 1]] for j in others])
+                place = np.minimum(np.searchsorted(own, joined), len(own) - 1)
+                common = np.add.reduceat((own[place] == joined).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+                for j in others[100 * common >= per_cent * (sizes[i] + sizes[others] - common)]:
+                    if group[i] != group[j]:
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    blocks = families.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES))
+                                            .cast("int").alias("blocks"))
+    dealt = (families.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "id", "component", "minima", "shingles")
+            .groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint"))
+
+
+def remaining_links(documents: DataFrame, keys: DataFrame, found: DataFrame, nodes: DataFrame, words: int,
+                    per_cent: int) -> DataFrame:
+    """Links that the comparison with ``leading_members`` leaves out in large buckets.
+
+    Texts that may be similar, directly or over others, form a family; its members are compared with each other.
+    """
     large = staged(keys.groupBy("key").count().filter(F.col("count") > CENTRES + 1).select("key"), "large_buckets")
     known = (keys.drop("component").join(large, "key", "left_semi").join(found, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
     members = mixed_buckets(staged(known, "large_bucket_members"))
-    few = members.filter(F.col("outside") <= OUTSIDERS)
-    return (bucket_pairs(few, few.filter("component != main"), per_cent)
-            .union(block_pairs(members.filter(F.col("outside") > OUTSIDERS), nodes, per_cent)).distinct())
+    families = staged(connected(possible_links(members, nodes, per_cent)).withColumnRenamed("component", "family"), "families")
+    families = staged(families.join(full_sets(documents, families.select("id"), words), "id")
+                      .join(nodes.select("id", "minima"), "id").join(found, "id", "left")
+                      .withColumn("component", F.coalesce("component", "id")), "family_members")
+    return family_links(families, per_cent)
 
 
-def confirmed_links(documents: DataFrame, pairs: DataFrame, words: int, per_cent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = staged(pairs, "candidate_pairs")
-    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    texts = documents.join(wanted, "doc_id", "left_semi")
-
+def full_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents with these ids."""
     def compute(texts):
         sets, bounds = shingle_sets(texts, words)
         return [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(sets.view(np.int64)))]
 
-    sets = staged(_per_slice(texts, "doc_id bigint, shingles array<bigint>", compute), "candidate_sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    texts = documents.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    return _per_slice(texts, "id bigint, shingles array<bigint>", compute)
+
+
+def confirmed_links(documents: DataFrame, pairs: DataFrame, words: int, per_cent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    pairs = staged(pairs, "candidate_pairs")
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
+    sets = staged(full_sets(documents, wanted, words), "candidate_sets")
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b") - common).alias("all"))
             .filter(100 * F.col("common") >= per_cent * F.col("all")).select("a", "b"))
@@ -260,8 +322,7 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, per_cent: in
     repeated = named.groupBy("doc_id").agg(F.count_distinct("node").alias("n")).filter("n > 1")
     links = links.union(own.join(repeated.select(F.col("doc_id").alias("b")), "b", "left_semi").select("a", "b"))
     found = staged(connected(links), "components")
-    rest = remaining_pairs(keys, found, nodes, per_cent)
-    further = staged(confirmed_links(documents, rest, words, per_cent), "further_links")
+    further = staged(remaining_links(documents, keys, found, nodes, words, per_cent), "further_links")
     if not further.isEmpty():
         found = staged(connected(further.union(found.select("component", "id"))), "components")
     return (named.join(found.withColumnRenamed("id", "node"), "node", "left")
