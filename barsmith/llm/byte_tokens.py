@@ -13,12 +13,15 @@ import sys
 from array import array
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from barsmith.llm.wordwise import LONG_WORD, WordwiseEncoder
+from barsmith.llm.wordwise import LONG_WORD, WordwiseEncoder, first_words
 
 FILE_NAME = "byte_bpe_50k.json"
-SLICE_BYTES = 6_000_000  # text encoded at once; a longer single document is encoded alone
+SLICE_BYTES = 3_000_000  # text encoded at once; a longer single document is encoded alone
 
 _BORDER = re.compile(r"(?= \S)")
 _WHITE_SPACE = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace())
@@ -56,14 +59,28 @@ class ByteTokenizer(WordwiseEncoder):
         from tokenizers import Tokenizer
 
         super().__init__(max_words)
-        self._model = Tokenizer.from_file(path).model
+        library = Tokenizer.from_file(path)
+        self._model = library.model
+        # Texts that the tokenizer's file gives an id of their own, wherever they stand.
+        self._added = {t.content: array("I", [i]).tobytes() for i, t in library.get_added_tokens_decoder().items()}
+        self._at_added = re.compile(f"({'|'.join(map(re.escape, self._added)) or '(?!)'})")
         self._letters = _ByteLetters()
         self._pieces: dict[str, bytes] = {}  # ids of what the split pattern finds
 
     def forget(self) -> None:
-        self._pieces = {}
+        self._pieces = first_words(self._pieces)
         super().forget()
 
+    def unsplit(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for added in self._added:
+            found |= np.asarray(pc.match_substring(texts, added))
+        return np.flatnonzero(found)
+
+    def whole(self, text: str) -> bytes:
+        return b"".join(self._added.get(part) or super(ByteTokenizer, self).whole(part)
+                        for part in self._at_added.split(text) if part)
+
     def is_irregular(self, word: str) -> bool:
         return word[:1] in _WHITE_SPACE  # so is an empty word: white space behind a space is one run
 

@@ -213,8 +213,11 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         lambda batches: packed_pieces(rows(batches), limits), PIECES)
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits(), end_id: int = END_ID) -> DataFrame:
-    """Tokenise and pack ``documents`` (doc_id, text) in one pass; every id bears loss."""
+def pack_documents(documents: DataFrame, tokenizer: str, limits: Limits = Limits(segments=2048), end_id: int = END_ID) -> DataFrame:
+    """Tokenise and pack ``documents`` (doc_id, text) in one pass; every id bears loss.
+
+    A null text counts as empty, and holds the end id only.
+    """
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
         lambda batches: packed_pieces(tokenized(batches, tokenizer, end_id), limits), PIECES)
 

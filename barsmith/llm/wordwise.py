@@ -7,6 +7,8 @@ bounded cache, has only unseen ones encoded and gathers the results with Arrow.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,12 @@ import pyarrow.compute as pc
 from barsmith.llm.shared import free_memory
 
 LONG_WORD = 40  # longer words are rare and aren't remembered
+KEPT_WORDS = 50_000  # remembered from task to task, about 10 MB
+
+
+def first_words(known: dict[str, bytes]) -> dict[str, bytes]:
+    """The words that were met first, which are the most common ones."""
+    return dict(islice(known.items(), KEPT_WORDS))
 
 
 class WordwiseEncoder:
@@ -30,6 +38,10 @@ class WordwiseEncoder:
         self._words: dict[str, bytes] = {}  # results for a word with a separator before it
         self._older: dict[str, bytes] = {}  # the same for words that were seen longer ago
 
+    def unsplit(self, texts: pa.Array) -> np.ndarray:
+        """Numbers of the texts that only ``whole`` encodes rightly."""
+        return np.zeros(0, np.int64)
+
     def is_irregular(self, word: str) -> bool:
         """Whether the separator before ``word`` is no word border, so that its text needs ``split``."""
         raise NotImplementedError
@@ -47,8 +59,8 @@ class WordwiseEncoder:
         raise NotImplementedError
 
     def forget(self) -> None:
-        """Free the remembered words; called at the end of a task, as its worker process lives on."""
-        self._words, self._older = {}, {}
+        """Keep only the most common words; called at the end of a task, as its worker process lives on."""
+        self._words, self._older = first_words(self._words or self._older), {}
         free_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +78,11 @@ class WordwiseEncoder:
         heads = first[:-1]
 
         odd = [i for i, w in enumerate(distinct) if self.is_irregular(w)]
-        irregular = np.zeros(0, np.int64)
+        irregular = self.unsplit(texts)
         if odd:
             at_odd = np.isin(codes, odd)
             at_odd[heads] = False
-            irregular = np.unique(np.searchsorted(first, np.flatnonzero(at_odd), side="right") - 1)
+            irregular = np.union1d(irregular, np.searchsorted(first, np.flatnonzero(at_odd), side="right") - 1)
 
         table = self.lookup(distinct)
         empty = len(table)
@@ -80,7 +92,7 @@ class WordwiseEncoder:
         whole = set(irregular.tolist())
         starts = [distinct[c] if i not in whole else "" for i, c in enumerate(codes[heads].tolist())]
         codes[heads] = len(table) + np.arange(len(heads))
-        table += [self._whole(texts[i].as_py()) if i in whole else self.encode_start(w) if w else b""
+        table += [self.whole(texts[i].as_py()) if i in whole else self.encode_start(w) if w else b""
                   for i, w in enumerate(starts)]
 
         size = 4 * self.width
@@ -91,7 +103,8 @@ class WordwiseEncoder:
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])
         return flat, ends[first]
 
-    def _whole(self, text: str) -> bytes:
+    def whole(self, text: str) -> bytes:
+        """Tokens of one text."""
         start, words = self.split(text)
         return (self.encode_start(start) if start else b"") + b"".join(self.lookup(words))
 

@@ -23,7 +23,7 @@ def invented(seed: int, words: int) -> str:
     return " ".join(np.random.default_rng(seed).choice(WORDS, words))
 
 
-ODD_TEXTS = [None, "", " ", "\n\n", "a", "a  b ", "  a", "x\n y\t z  ", "'s don't 12 ½!! é漢字 \U0001F600", "<s> <|endoftext|>",
+ODD_TEXTS = [None, "", " ", "\n\n", "a", "a  b ", "  a", "x\n y\t z  ", "'s don't 12 ½!! é漢字 \U0001F600", "<s> <|endoftext|> a<|endoftext|> b<|endoftext|><|endoftext|>c <|endoftext",
              "▁a ▁", invented(1, 40), invented(1, 40), invented(2, 60_000), "a b c " * 500]
 
 
@@ -42,7 +42,6 @@ def test_byte_ids_equal_the_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(default_tokenizer())
-    library.encode_special_tokens = True
     ids, at = ByteTokenizer(default_tokenizer()).encode(pa.array(ODD_TEXTS))
     for i, text in enumerate(ODD_TEXTS):
         assert ids[at[i]:at[i + 1]].tolist() == library.encode(text or "", add_special_tokens=False).ids
@@ -98,6 +97,14 @@ def test_packing_keeps_limits_and_every_id(spark, odd, empty):
     assert vector_packing.pack_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_short_documents_fill_their_sequences(spark):
+    short = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("one two three four five six seven eight nine").alias("text"))
+    sizes = vector_packing.pack_documents(short.coalesce(1), default_tokenizer()).groupBy("sequence_id").agg(
+        F.sum("length").alias("n")).collect()
+    space = sum(r.n if r.n & (r.n - 1) == 0 else 2048 for r in sizes)
+    assert sum(r.n for r in sizes) == 50_000 and 50_000 / space >= 0.95
+
+
 def shingles(text, n=5):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
@@ -139,8 +146,8 @@ def test_crowded_buckets_compare_all_similar_texts(spark):
     nodes = near_duplicates.signatures(documents, 5).withColumnRenamed("doc_id", "id")
     keys = nodes.select(F.lit(1).cast("bigint").alias("key"), "id", "n_shingles", F.lit(1).alias("central"))
     keys = keys.withColumn("component", F.col("id"))
-    found = near_duplicates.remaining_pairs(keys, keys.select("id", "component").limit(0), nodes, 80)
-    assert {(r.a, r.b) for r in found.collect()} == {(2 * i, 2 * i + 1) for i in range(100)}
+    found = near_duplicates.remaining_links(documents, keys, keys.select("id", "component").limit(0), nodes, 5, 80)
+    assert {tuple(sorted(r)) for r in found.collect()} == {(2 * i, 2 * i + 1) for i in range(100)}
 
 
 def test_site_lines(spark, odd, empty):
