@@ -6,9 +6,8 @@ give 64 tables from 32 hashes instead of 256. Two texts of similarity 0.8 share
 keys and miss all of them once in 2,000 cases; at 0.85 it is once in 20,000, at 0.9 once in 300,000.
 
 Documents with equal shingle sets are one node from the start, so groups of copies cost one row. In
-each table bucket the members are first compared with a few of them only. Half of these are the most
-central ones, which share most keys with others: the text from which a group was copied is central, so
-the copies meet there. The other half are different members in each of the many tables. Where the
+each table bucket the members are first compared with the two most central ones only, which share most
+keys with others: the text from which a group was copied is central, so the copies meet there. Where the
 members of a large bucket are not all in one component by then, those outside its largest component may
 still have links that were not seen. Blocks of them and of all members are compared by their minimum
 hashes, where a similar pair falls short of the required number once in 10,000 cases. Texts that may be
@@ -36,8 +35,7 @@ from barsmith.llm.shingles import minimum_hashes, shingle_sets
 
 HALVES = 8  # half keys in each of the two collections
 HASHES = 2  # minimum hashes of a half key
-CENTRES = 4  # central members of a bucket with which the others are compared
-OTHERS = 4  # further members with which they are compared, other ones in each bucket
+CENTRES = 2  # central members of a bucket with which the others are compared first
 BLOCK = 1000  # members on each side of a block, on average
 BLOCK_SHINGLES = 2_000_000  # and their shingles
 SLICE_BYTES = 1_000_000
@@ -112,12 +110,9 @@ def bucket_pairs(keys: DataFrame, centres: DataFrame, per_cent: int) -> DataFram
 
 
 def leading_members(keys: DataFrame) -> DataFrame:
-    """The members of each bucket with which all others are compared at first."""
-    def leading(count: int, *order) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(*order, "id"))
-        return keys.withColumn("rank", rank).filter(F.col("rank") <= count).drop("rank")
-
-    return leading(CENTRES, F.desc("central")).union(leading(OTHERS, F.xxhash64("key", "id")))
+    """The most central members of each bucket, with which all others are compared at first."""
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("central"), "id"))
+    return keys.withColumn("rank", rank).filter(F.col("rank") <= CENTRES).drop("rank")
 
 
 def mixed_buckets(keys: DataFrame) -> DataFrame:
