@@ -21,11 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm.byte_tokens import SLICE_BYTES, byte_tokenizer, default_tokenizer
+from barsmith.llm.byte_tokens import byte_tokenizer, default_tokenizer
 from barsmith.llm.shared import read, slices
 from barsmith.sources.tables import new_table_path
 
 END_ID = 2
+SLICE_BYTES = 6_000_000  # text encoded at once; a longer single document is encoded alone
 
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding where a dictionary doesn't pay

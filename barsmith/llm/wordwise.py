@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from barsmith.llm.shared import free_memory
 
 LONG_WORD = 40  # longer words are rare and aren't remembered
-KEPT_WORDS = 50_000  # remembered from task to task, about 10 MB
+KEPT_WORDS = 100_000  # remembered from task to task, about 20 MB
 
 
 def first_words(known: dict[str, bytes]) -> dict[str, bytes]:
