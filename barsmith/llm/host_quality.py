@@ -21,6 +21,7 @@ from barsmith.llm.shared import read, staged
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # per cent of the words that may lie in repeated windows
 WINDOW = 8
+LARGEST_WEIGHT = 1e6  # texts that the prior weighs where hosts don't differ
 MOST_FAILURES = 0.5  # shrunken failure rate up to which a host is accepted
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -76,17 +77,36 @@ def measure(documents: DataFrame) -> DataFrame:
         repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"))
 
 
-def host_verdicts(documents: DataFrame, most_failures: float = MOST_FAILURES) -> DataFrame:
-    """``host``, ``failure_rate`` (shrunken) and ``host_kept`` from rows of host and ``failed``.
+def fit_prior(hosts: DataFrame) -> tuple[float, float]:
+    """Mean of the hosts' true failure rates, and how many texts the prior weighs.
 
-    The prior has the mean m and the variance v of the hosts' rates, which gives it the weight of
-    m(1 - m)/v - 1 texts. Hosts that don't differ get one common rate.
+    Hosts' rates differ by chance even where their true rates are equal. What they differ beyond that
+    gives the correlation of two texts of one host, whose inverse less one is the prior's weight. At
+    first each text counts the same; then a host counts by what its rate tells, so that one large host
+    doesn't decide alone.
     """
+    correlation = 0.0
+    for _ in range(3):
+        w = F.col("n") / (1 + correlation * (F.col("n") - 1))
+        rate = F.col("failures") / F.col("n")
+        sums = {"w": w, "w2": w * w, "wn": w / F.col("n"), "w2n": w * w / F.col("n"), "wp": w * rate, "wp2": w * rate * rate}
+        s = hosts.agg(*[F.sum(c).alias(name) for name, c in sums.items()]).first()
+        if not s["w"]:
+            return 0.0, LARGEST_WEIGHT
+        mean = s["wp"] / s["w"]
+        spread = mean * (1 - mean)
+        all_of_it, by_chance = s["w"] - s["w2"] / s["w"], s["wn"] - s["w2n"] / s["w"]
+        if spread <= 0 or all_of_it - by_chance <= 1e-9 * s["w"]:
+            return mean, LARGEST_WEIGHT
+        found = ((s["wp2"] - s["w"] * mean * mean) / spread - by_chance) / (all_of_it - by_chance)
+        correlation = min(0.5, max(1 / (LARGEST_WEIGHT + 1), found))
+    return mean, 1 / correlation - 1
+
+
+def host_verdicts(documents: DataFrame, most_failures: float = MOST_FAILURES) -> DataFrame:
+    """``host``, ``failure_rate`` (shrunken) and ``host_kept`` from rows of host and ``failed``."""
     hosts = staged(documents.groupBy("host").agg(F.count("*").alias("n"), F.count_if("failed").alias("failures")), "hosts")
-    rate = F.col("failures") / F.col("n")
-    prior = hosts.agg(F.avg(rate).alias("mean"), F.var_pop(rate).alias("variance")).first()
-    mean, variance = prior["mean"] or 0.0, prior["variance"] or 0.0
-    weight = min(1e6, max(1.0, mean * (1 - mean) / variance - 1 if variance else 1e6))
+    mean, weight = fit_prior(hosts)
     shrunken = (F.col("failures") + weight * mean) / (F.col("n") + weight)
     return hosts.select("host", shrunken.alias("failure_rate"), (shrunken <= most_failures).alias("host_kept"))
 
