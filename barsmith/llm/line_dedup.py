@@ -3,7 +3,8 @@
 For each site, the pages that hold a line are counted and divided by the site's page total. A line
 above the boilerplate ratio (menus, notices) is dropped from all pages of that site, and stays wherever
 it is rare. The longer a line, the less likely it recurs by chance, so for lines of more than 20
-characters (licences, pasted passages) the ratio falls with the square of the length. As near copies of
+characters (licences, pasted passages) the ratio falls with the square of the length, down to one page
+in 1,000: a quotation on a few pages of a large site stays. As near copies of
 a text share long lines too, this lower ratio counts only pages that differ in their longest other line.
 Copies of a page count as one page, both for its lines and in the site's
 total; otherwise a text with many copies would lose all its lines on all of them. Everything runs as
@@ -25,6 +26,7 @@ from barsmith.llm.shared import read, staged
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5  # on fewer pages a line is no boilerplate, however small the site
+MIN_RATIO = 0.001  # the ratio never falls lower, however long the line
 SHORT = 20  # characters of a line up to which the ratio holds in full
 MIN_CONTEXTS = 3  # the same for longer lines, in pages with different longest other lines
 
@@ -56,7 +58,7 @@ def site_boilerplate(pages: DataFrame, site: Column, max_ratio: float = MAX_RATI
     frequent = staged(counts.filter((F.col("pages") >= min_pages) | (F.col("contexts") >= MIN_CONTEXTS) | F.col("key").isNull()),
                       "site_lines")
     totals = frequent.filter(F.col("key").isNull()).select("site", F.col("pages").alias("total"))
-    lower = max_ratio * F.pow(SHORT / F.col("size"), F.lit(2))
+    lower = F.greatest(F.lit(min(MIN_RATIO, max_ratio)), max_ratio * F.pow(SHORT / F.col("size"), F.lit(2)))
     often = (F.col("pages") >= min_pages) & (F.col("pages") > max_ratio * F.col("total"))
     long = (F.col("size") > SHORT) & (F.col("contexts") >= MIN_CONTEXTS) & (F.col("contexts") > lower * F.col("total"))
     return (frequent.filter(F.col("key").isNotNull()).join(totals, "site").filter(often | long)
@@ -76,7 +78,10 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", max_ratio: floa
                    "site_boilerplate")
     site = F.coalesce(F.col(f"page.`{site_col}`"), F.lit(""))
     lines = F.split("page.text", "\n")
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("boilerplate.keys", _line_key(x)), F.lit(False)))
+    # Only the few keys that a page shares with its site are searched for each line.
+    shared = F.array_compact(F.array_intersect(F.transform(lines, _line_key), "boilerplate.keys"))
+    kept = F.transform(F.array(shared), lambda keys: F.filter(
+        lines, lambda x: ~F.coalesce(F.array_contains(keys, _line_key(x)), F.lit(False))))[0]
     dropped = F.when(F.col("boilerplate.keys").isNotNull() & F.col("page.text").isNotNull(),
                      F.size(lines) - F.size(kept)).otherwise(0)
     columns["text"] = F.when(F.col("boilerplate.keys").isNull(), F.col("page.text")).otherwise(F.array_join(kept, "\n"))

@@ -191,6 +191,26 @@ def test_long_lines_need_fewer_pages(spark):
     assert {r.doc_id: r.n_lines_dropped for r in rows if r.n_lines_dropped} == {1000 + i: 2 for i in range(4)}
 
 
+def test_a_quotation_on_few_pages_of_a_large_site_stays(spark):
+    quotation = invented(1, 30)
+    pages = [(i, f"{invented(100 + i, 12)}\n{quotation if i < 3 else i}", "a") for i in range(5000)]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id bigint, text string, source string"))
+    assert rows.filter("n_lines_dropped > 0").count() == 0
+
+
+def test_equal_hosts_are_all_kept_and_bad_ones_rejected(spark):
+    # Made-up verdicts: every host fails at the same rate of 20 %, one of them holding a third of all rows.
+    failed = np.random.default_rng(3).random(30_000) < 0.2
+    rows = [(f"host{i // 4}" if i < 20_000 else "large", bool(f)) for i, f in enumerate(failed)]
+    equal = host_quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean"))
+    assert equal.filter("NOT host_kept").count() == 0
+    # Half of the hosts fail at 5 %, half at 95 %.
+    rows = [(f"host{h}", bool(f)) for h in range(200)
+            for f in np.random.default_rng(h).random(20) < (0.05 if h % 2 else 0.95)]
+    for row in host_quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect():
+        assert row.host_kept == (int(row.host[4:]) % 2 == 1)
+
+
 def test_repeated_words_and_host_verdicts(spark, odd, empty):
     def covered(text):
         words, at, places = re.findall(r"[^\x20\x09-\x0D]+", text or ""), {}, set()
