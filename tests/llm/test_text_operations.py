@@ -251,14 +251,24 @@ def test_neighbours_match_brute_force(spark):
 
 
 def test_index_finds_the_exact_nearest_examples():
-    texts = [invented(i, 6) for i in range(300)]
+    texts = [invented(i, 6 + i % 9) for i in range(300)] + ["", invented(5, 11), "unknown"]
     terms = {w: i for i, w in enumerate(WORDS)}
-    index = toxicity_neighbours.NeighbourIndex.build(terms, np.linspace(1, 3, len(WORDS)), texts, np.zeros(300), np.arange(300))
-    for query in range(20):
-        vector = index.weights[:, query]
-        used = np.flatnonzero(vector)
-        cosines = vector @ index.weights
-        assert np.allclose(index.nearest(used, vector[used], 15)[1], np.sort(cosines)[::-1][:15])
+    weights = np.linspace(1, 3, len(WORDS))
+    index = toxicity_neighbours.NeighbourIndex.build(terms, weights, texts, np.zeros(len(texts)), np.arange(len(texts)))
+    plain = np.array([[(1 + np.log(t.split().count(w))) * weights[terms[w]] if w in t.split() else 0 for w in WORDS]
+                      for t in texts])
+    plain /= np.maximum(np.linalg.norm(plain, axis=1, keepdims=True), 1e-12)
+    for query in range(40):
+        used = np.flatnonzero(plain[query])
+        numbers, cosines = index.nearest(used, plain[query, used], 15)
+        assert np.allclose(cosines, np.sort(plain @ plain[query])[::-1][:15])
+        assert np.allclose(plain[index.example_ids[numbers]] @ plain[query], cosines)
+
+
+def test_every_term_of_the_examples_is_indexed():
+    texts, toxic = ["one word", "another word", "third thing"], np.array([1, 0, 0])
+    assert toxicity_neighbours.term_weights(texts, toxic).keys() == {
+        "one", "word", "another", "anot*", "third", "thir*", "thing", "thin*"}
 
 
 @pytest.mark.parametrize("name", ["quality", "toxic", "language"])
