@@ -33,7 +33,7 @@ CLEAR = 3.3  # standard errors between the labels; chance gives one term in 1,00
 UNCLEAR_WEIGHT = 0.1
 STEM = 4  # letters of a word beginning
 NEIGHBOURS = 15
-BLOCK = 32  # examples
+BLOCK = 128  # examples
 ACCEPT = 0.3
 SLICE_BYTES = 4_000_000
 
