@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barsmith.operators import catalog, changes, export, monitoring, reconcile, report, runlog, summaries, ticks, upsert
+from barsmith.operators import (catalog, changes, export, history, merge, monitoring, reconcile, report, runlog, summaries,
+                                ticks, upsert)
 from barsmith.operators import report_changes as changed_report
 from barsmith.plans import cycle
 from barsmith.sources import adapters, chart, feed
@@ -279,9 +280,19 @@ def bars_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.bars_backfill(*tables, new_table_path(spark, "bars"))[0]
 
 
+def series_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bars after series registered twice under one key were merged; the merged catalog is written too."""
+    return merge.series_merge(*_t(spark, tables_dir, "series", "bars"), new_table_path(spark, "series_merge")).bars
+
+
 # Sources
 
 
+def bar_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each feed bar with the time it was valid."""
+    return history.bar_history(*_t(spark, tables_dir, "series", "feed_bars"))
+
+
 def feed_latest_n(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed series' newest landed bars, as many as its load depth allows."""
     return feed.feed_latest_n(*_t(spark, tables_dir, "series", "feed_bars"))

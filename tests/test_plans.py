@@ -22,6 +22,7 @@ PLAN_JOBS = [
     "feed_latest_n", "ohlcv_cast", "feed_ingest", "chart_latest_n", "parse_date_labels",
     "parse_tooltips", "points_filter", "chart_point_rejects", "chart_ingest", "multi_source_ingest",
     "series_freshness", "run_summary", "bar_gaps", "report_daily_fx", "monthly_report", "market_snapshot",
+    "bar_history",
 ]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 PAIR_JOINS = ["BroadcastNestedLoopJoin", "CartesianProduct"]
