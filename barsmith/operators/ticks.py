@@ -14,14 +14,11 @@ share of them). The build therefore never groups whole series:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.calendar import bucket_start
-from barsmith.functions.intervals import feed_interval
-from barsmith.operators.joins import sized
+from barsmith.functions.intervals import INTRADAY_MINUTES, feed_interval
 
 BAR_OUT = ["series_id", "ts", "open", "high", "low", "close", "volume"]
 
@@ -68,31 +65,46 @@ def bars_from_ticks(ticks: DataFrame, series: DataFrame, fixed_code: str | None
     return aggregate_bars(priced_ticks(ticks, series, fixed_code))
 
 
-# From which interval's bars each group of intervals is added up; every bar of the first lies in one of the others.
-ROLL_UPS = {"1": ["3", "5", "15", "30", "45", "1H"], "1H": ["2H", "3H", "4H", "Day"], "Day": ["Week", "Month"]}
+# Intervals whose bars lie within one day; weeks and months are added up from days.
+WITHIN_DAY = [*INTRADAY_MINUTES, "Day"]
+# A trade adds about five bars over all intervals, so its tasks get a quarter of a shuffle partition's usual rows.
+TASKS_PER_PARTITION = 4
 
 
 def interval_bars(ticks: DataFrame, series: DataFrame) -> DataFrame:
-    """OHLCV bars of every catalog series at all feed intervals, with one pass over the ticks.
+    """OHLCV bars of every catalog series at all feed intervals.
 
-    Minute bars are built from the ticks and written; longer bars are added up from shorter ones. A bar
-    carries its first and last trade with their time, so bars can be merged in any order.
+    Each trade is shuffled once, to the task that holds its series' day. Copies of a trade meet there, and so
+    do the parts of every bar up to a day, so longer bars are added up from minute bars without moving
+    anything again. Only day bars travel further, to their weeks and months.
     """
-    def merged(rows: DataFrame, first: str, last: str, high: str, low: str, size: str) -> DataFrame:
-        return rows.groupBy("series_id", "interval", "bucket").agg(
-            F.min(first).alias("first"), F.max(last).alias("last"), F.max(high).alias("high"),
-            F.min(low).alias("low"), F.sum(size).alias("volume"))
-
-    trades = (priced_ticks(ticks, series, "1").withColumn("interval", F.lit("1"))
-              .withColumn("trade", F.struct("ts", "tick_id", "price")))
-    levels = {"1": sized(merged(trades, "trade", "trade", "price", "price", "size"))}
-    longer = []
-    for source, codes in ROLL_UPS.items():
-        rows = levels[source].drop("interval").withColumn("interval", F.explode(F.array(*map(F.lit, codes))))
-        level = sized(merged(rows.withColumn("bucket", bucket_start(F.col("bucket"), F.col("interval"))),
-                             "first", "last", "high", "low", "volume"))
-        levels |= {code: level.where(F.col("interval") == code) for code in codes}
-        longer.append(level)
-    bars = reduce(DataFrame.unionByName, longer, levels["1"])
-    return bars.select("series_id", "interval", F.col("bucket").alias("ts"), F.col("first.price").alias("open"),
-                       "high", "low", F.col("last.price").alias("close"), "volume")
+    tasks = TASKS_PER_PARTITION * int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    trades = (ticks.where(F.col("price").isNotNull())
+              .select("series_id", "tick_id", "ts", "price", "size", F.col("ts").cast("date").alias("day"))
+              .join(series.select("series_id"), "series_id", "left_semi")
+              .repartition(tasks, "series_id", "day")
+              .dropDuplicates(["series_id", "day", "tick_id"]))
+    minutes = _first_to_last(trades.withColumn("order", F.struct("ts", "tick_id")),
+                             ["series_id", "day", bucket_start(F.col("ts"), F.lit("1")).alias("minute")],
+                             "order", "price", "price", "price", "price", "size")
+    short = _rolled_up(minutes, "minute", WITHIN_DAY, ["series_id", "day"])
+    days = _rolled_up(minutes, "minute", ["Day"], ["series_id", "day"])
+    return short.unionByName(_rolled_up(days, "ts", ["Week", "Month"], ["series_id"]))
+
+
+def _first_to_last(rows: DataFrame, keys: list, order: str, first: str, high: str, low: str, last: str,
+                   size: str) -> DataFrame:
+    """One bar for each key; opens and closes are those of the first and last row by ``order``."""
+    return rows.groupBy(*keys).agg(
+        F.min_by(first, order).alias("open"), F.max(high).alias("high"), F.min(low).alias("low"),
+        F.max_by(last, order).alias("close"), F.sum(size).alias("volume"))
+
+
+def _rolled_up(bars: DataFrame, start: str, codes: list[str], keys: list[str]) -> DataFrame:
+    """Bars at the intervals ``codes``, added up from shorter bars that begin at ``start``."""
+    slots = F.array(*[F.struct(F.lit(c).alias("interval"), bucket_start(F.col(start), F.lit(c)).alias("bucket"))
+                      for c in codes])
+    rows = bars.select(*keys, F.col(start).alias("start"), "open", "high", "low", "close", "volume",
+                       F.inline(slots))
+    return (_first_to_last(rows, [*keys, "interval", "bucket"], "start", "open", "high", "low", "close", "volume")
+            .select("series_id", "interval", F.col("bucket").alias("ts"), "open", "high", "low", "close", "volume"))

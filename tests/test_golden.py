@@ -8,7 +8,7 @@ from barsmith.functions.numeric import round6
 from barsmith.operators import catalog, changes, report, runlog, summaries, upsert
 from barsmith.schemas import ATTEMPTS, BAR_BATCH_LANDED, BARS, CHART_POINTS, SERIES, TICKS
 from barsmith.sources import chart
-from barsmith.operators.ticks import bars_from_ticks
+from barsmith.operators.ticks import bars_from_ticks, interval_bars
 
 D = dt.datetime
 
@@ -269,6 +269,25 @@ def test_bars_from_ticks_dedup_late_and_buckets(spark):
     }
 
 
+def test_interval_bars_add_up_across_days_and_months(spark):
+    # Made-up trades for the test: one delivered twice, one late, two at the same time, one unpriced.
+    series = series_rows(spark)
+    ticks = spark.createDataFrame([
+        (4, 1, D(2024, 1, 31, 9, 10), 10.0, 1.0), (4, 3, D(2024, 1, 31, 9, 10), 12.0, 2.0),
+        (4, 3, D(2024, 1, 31, 9, 10), 12.0, 2.0), (4, 2, D(2024, 1, 31, 9, 10), 14.0, None),
+        (4, 4, D(2024, 2, 1, 0, 0), 11.0, None), (4, 5, D(2024, 1, 30, 23, 59), 9.0, 4.0),
+        (4, 6, D(2024, 2, 1, 0, 1), None, 5.0), (99, 7, D(2024, 1, 31), 1.0, 1.0),
+    ], TICKS)
+    rows = interval_bars(ticks, series).collect()
+    got = {(r.interval, str(r.ts)): (r.open, r.high, r.low, r.close, r.volume) for r in rows}
+    assert len(rows) == len(got) == 11 * 3 + 1 + 2 and {r.series_id for r in rows} == {4}
+    assert got["1", "2024-01-31 09:10:00"] == got["Day", "2024-01-31 00:00:00"] == (10.0, 14.0, 10.0, 12.0, 3.0)
+    assert got["45", "2024-01-31 09:00:00"] == got["4H", "2024-01-31 08:00:00"] == (10.0, 14.0, 10.0, 12.0, 3.0)
+    assert got["Week", "2024-01-29 00:00:00"] == (9.0, 14.0, 9.0, 11.0, 7.0)
+    assert got["Month", "2024-01-01 00:00:00"] == (9.0, 14.0, 9.0, 12.0, 7.0)
+    assert got["Month", "2024-02-01 00:00:00"] == (11.0, 11.0, 11.0, 11.0, None)
+
+
 def test_csv_export_text_and_round_trip(spark):
     import glob
     import uuid

@@ -22,7 +22,7 @@ PLAN_JOBS = [
     "feed_latest_n", "ohlcv_cast", "feed_ingest", "chart_latest_n", "parse_date_labels",
     "parse_tooltips", "points_filter", "chart_point_rejects", "chart_ingest", "multi_source_ingest",
     "series_freshness", "run_summary", "bar_gaps", "report_daily_fx", "monthly_report", "market_snapshot",
-    "bar_history",
+    "bar_history", "interval_bars",
 ]
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 PAIR_JOINS = ["BroadcastNestedLoopJoin", "CartesianProduct"]
@@ -74,6 +74,18 @@ def test_change_refresh_scans_the_bars_three_times_at_most(spark, tables_in):
     assert 1 <= len(bar_scans) <= 3
 
 
+def test_bars_of_all_intervals_shuffle_each_trade_once(spark, tables_in):
+    tables = tables_in("sf0.01")
+    bars = jobs.interval_bars(spark, tables)
+    bars.collect()
+    plan = _plan(bars)
+    scans = [line for line in plan.splitlines() if line.startswith("Location")]
+    assert scans and all(tables in line for line in scans)  # no bars are written and read back
+    steps = plan.split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange \(", steps)) == 2  # trades to their day, day bars to their week or month
+    assert "ReusedExchange" in steps
+
+
 @pytest.mark.parametrize("partitions", ["1", "7"])
 def test_sums_before_each_row_follow_the_order(spark, partitions):
     rows = [(f"k{i:03d}", i % 5) for i in range(200)]
