@@ -102,7 +102,7 @@ class ByteTokenizer(WordwiseEncoder):
     def encode_words(self, words: list[str]) -> list[bytes]:
         if len(self._pieces) > self._max_words:
             self._pieces = {}
-        known, pieces, out = self._words, self._pieces, []
+        known, pieces, tokenize, out = self._words, self._pieces, self._model.tokenize, []
         for word in words:
             letters = word.rstrip(_MARKS)
             if not letters.isalpha():
@@ -110,7 +110,8 @@ class ByteTokenizer(WordwiseEncoder):
                 continue
             ids = known.get(letters)
             if ids is None:
-                ids = self._encode_piece(" " + letters)
+                shown = letters if letters.isascii() else letters.translate(self._letters)
+                ids = array("I", [t.id for t in tokenize("Ġ" + shown)]).tobytes()
                 if len(letters) <= LONG_WORD:
                     known[letters] = ids
             if len(letters) < len(word):

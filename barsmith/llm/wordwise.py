@@ -74,7 +74,7 @@ class WordwiseEncoder:
         first = first - first[0]
         words = parts.flatten().dictionary_encode()
         codes = np.array(words.indices, dtype=np.int64)
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         heads = first[:-1]
 
         odd = [i for i, w in enumerate(distinct) if self.is_irregular(w)]
@@ -115,13 +115,12 @@ class WordwiseEncoder:
         known, older = self._words, self._older
         found = list(map(known.get, words))
         missing = []
-        for i, tokens in enumerate(found):
+        for i in [i for i, tokens in enumerate(found) if tokens is None]:
+            found[i] = tokens = older.get(words[i])
             if tokens is None:
-                found[i] = tokens = older.get(words[i])
-                if tokens is None:
-                    missing.append(i)
-                else:
-                    known[words[i]] = tokens
+                missing.append(i)
+            else:
+                known[words[i]] = tokens
         if missing:
             new = [words[i] for i in missing]
             for i, word, tokens in zip(missing, new, self.encode_words(new)):
